@@ -28,17 +28,27 @@ def rejected_count(rejected: DataFrame) -> DataFrame:
 
 
 def trade_metrics(valid: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One row: total, active, expired and rejected; total adds trades to rejected versions."""
-    return (
-        status_counts(valid)
-        .crossJoin(rejected_count(rejected))
-        .select(
-            (F.col("active") + F.col("expired") + F.col("rejected")).alias("total"),
-            "active",
-            "expired",
-            "rejected",
+    """One row: total, active, expired and rejected; total adds trades to rejected versions.
+
+    Both tables are reduced to three flags and aggregated together in one pass.
+    """
+    flags = valid.select(
+        (F.col("trade_status") == S.ACTIVE).alias("is_active"),
+        (F.col("trade_status") == S.EXPIRED).alias("is_expired"),
+        F.lit(False).alias("is_rejected"),
+    ).unionByName(
+        rejected.select(
+            F.lit(False).alias("is_active"), F.lit(False).alias("is_expired"), F.lit(True).alias("is_rejected")
         )
     )
+    counts = flags.agg(
+        F.count_if("is_active").cast("bigint").alias("active"),
+        F.count_if("is_expired").cast("bigint").alias("expired"),
+        F.count_if("is_rejected").cast("bigint").alias("rejected"),
+    )
+    return counts.select(
+        (F.col("active") + F.col("expired") + F.col("rejected")).alias("total"), "active", "expired", "rejected"
+    )
 
 
 def status_breakdown(metrics: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ from ledgerloom.operators.accept import accept_valid, annotate_batch, log_reject
 from ledgerloom.operators.checks import DataCheckError, check_suite, failed_checks
 from ledgerloom.operators.cleanse import stage_batch
 from ledgerloom.operators.merge import keyed_upsert
+from ledgerloom.operators.metrics import trade_metrics
 from ledgerloom.plans.store import Commit, LayerStore
 from ledgerloom.sources.landing import scan_landing, select_loads
 
@@ -81,6 +82,40 @@ def _step(hook: StepHook | None, name: str) -> None:
         hook(name)
 
 
+def write_landing_load(
+    store: LayerStore, head: Commit, seq: int, params: RunParams, landing: Landing
+) -> None:
+    """Append the run's newly landed files to raw as load ``seq`` and record their names."""
+    loads = select_loads(
+        landing.landed_files, store.ledger(head), params.etl_date, params.started_at, params.lookback
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    store.write_load(seq, scan_landing(loads, landing.file_lines), loads)
+    loads.unpersist()
+
+
+def ingest(store: LayerStore, params: RunParams, landing: Landing) -> Commit:
+    """Load step alone: append the run's new landing files to raw and commit (layers unchanged)."""
+    head = store.head()
+    if head is None:
+        raise ValueError(f"store {store.root} has no initial commit")
+    seq = head.seq + 1
+    write_landing_load(store, head, seq, params, landing)
+    return store.commit(
+        Commit(
+            seq=seq,
+            label=params.label,
+            etl_date=params.etl_date,
+            as_of=params.as_of,
+            now=params.now,
+            base_raw=head.base_raw,
+            base_ledger=head.base_ledger,
+            staged=head.staged,
+            valid=head.valid,
+            rejected=head.rejected,
+        )
+    )
+
+
 def run_batch(
     store: LayerStore,
     params: RunParams,
@@ -98,20 +133,14 @@ def run_batch(
     check fails; the tables stay written either way.  ``on_step`` is called
     after each write with the step's name.
     """
-    spark = store.spark
-    head = store.head()
+    head = store.latest()
     if head is None:
         raise ValueError(f"store {store.root} has no initial commit")
     seq = head.seq + 1
     E, A, N = params.etl_date, params.as_of, params.now
 
     if landing is not None:
-        loads = select_loads(
-            landing.landed_files, store.ledger(head), E, params.started_at, params.lookback
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        rows = scan_landing(loads, landing.file_lines)
-        store.write_load(seq, rows, loads)
-        loads.unpersist()
+        write_landing_load(store, head, seq, params, landing)
         _step(on_step, "raw")
     raw = store.raw(Commit(seq=seq, base_raw=head.base_raw))
 
@@ -135,25 +164,39 @@ def run_batch(
     annotated.unpersist()
     batch.unpersist()
 
-    commit = store.commit(
-        Commit(
-            seq=seq,
-            label=params.label,
-            etl_date=E,
-            as_of=A,
-            now=N,
-            base_raw=head.base_raw,
-            base_ledger=head.base_ledger,
-            staged=staged_path,
-            valid=valid_path,
-            rejected=rejected_path,
-        )
+    # Checks and dashboard figures run on the written tables, before the commit
+    # that publishes them; a failed check still commits (it does not undo the writes).
+    written = {
+        S.STAGED_TABLE: store.staged_at(staged_path),
+        S.VALID_TABLE: store.valid_at(valid_path),
+        S.REJECTED_TABLE: store.rejected_at(rejected_path),
+    }
+    checks = check_suite(written).collect()
+    metrics = trade_metrics(written[S.VALID_TABLE], written[S.REJECTED_TABLE]).first()
+    result = RunResult(
+        store.commit(
+            Commit(
+                seq=seq,
+                label=params.label,
+                etl_date=E,
+                as_of=A,
+                now=N,
+                base_raw=head.base_raw,
+                base_ledger=head.base_ledger,
+                staged=staged_path,
+                valid=valid_path,
+                rejected=rejected_path,
+                checks_failed=sum(1 for r in checks if r["failures"] > 0),
+                total=metrics["total"],
+                active=metrics["active"],
+                expired=metrics["expired"],
+                rejected_count=metrics["rejected"],
+            )
+        ),
+        checks,
     )
+    store.write_checks(seq, checks)
     _step(on_step, "commit")
-
-    checks_df = check_suite(store.layers(commit))
-    checks_df.write.mode("overwrite").parquet(store.path("checks", f"seq={seq}"))
-    result = RunResult(commit, spark.read.parquet(store.path("checks", f"seq={seq}")).collect())
     if result.failed:
         text = ", ".join(
             f"{r['table_name']}.{r['column_name']} {r['check_name']}={r['failures']}" for r in result.failed

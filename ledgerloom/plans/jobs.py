@@ -21,7 +21,9 @@ from ledgerloom.operators import checks as chk
 from ledgerloom.operators import cleanse as cln
 from ledgerloom.operators import merge as mrg
 from ledgerloom.operators import metrics as met
+from ledgerloom.operators import profiling as prof
 from ledgerloom.plans.daily import RunParams
+from ledgerloom.sources import landing as lnd
 from ledgerloom.sources.tables import TradeInputs
 
 
@@ -210,3 +212,199 @@ def status_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def layer_stats(spark: SparkSession, root: str) -> DataFrame:
     return met.layer_stats(TradeInputs(spark, root).layers())
+
+
+# -- feed and layer analytics ----------------------------------------------
+
+
+def currency_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned feed currencies that would reach the valid layer and fail its check."""
+    return prof.currency_violations(TradeInputs(spark, root).raw)
+
+
+def valid_rejected_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Trades both accepted and logged as rejected."""
+    inputs = TradeInputs(spark, root)
+    return prof.valid_rejected_overlap(inputs.valid, inputs.rejected)
+
+
+def trade_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Every trade version traced across raw, staged, valid and rejected."""
+    inputs = TradeInputs(spark, root)
+    return prof.trade_lineage(inputs.raw, inputs.staged, inputs.valid, inputs.rejected)
+
+
+def counterparty_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Active notional and trades per counterparty and currency."""
+    return prof.counterparty_exposure(TradeInputs(spark, root).valid)
+
+
+def execution_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of days between execution and batch date."""
+    return prof.execution_lag(TradeInputs(spark, root).raw)
+
+
+def version_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Staged trades with missing versions below their highest."""
+    return prof.version_gaps(TradeInputs(spark, root).staged)
+
+
+def approx_distinct_trades_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct trades per batch date."""
+    return prof.approx_distinct_trades_per_day(TradeInputs(spark, root).raw)
+
+
+def approx_notional_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate notional percentiles per currency of the valid layer."""
+    return prof.approx_notional_quantiles(TradeInputs(spark, root).valid)
+
+
+def approx_counterparty_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched raw record counts per cleaned counterparty."""
+    return prof.approx_counterparty_rows(TradeInputs(spark, root).raw)
+
+
+def expiring_soon(spark: SparkSession, root: str, as_of: dt.date | None = None, horizon_days: int = 30) -> DataFrame:
+    """Active trades maturing within the horizon after the business date."""
+    inputs = TradeInputs(spark, root)
+    a = as_of if as_of is not None else first_run(inputs).as_of
+    return prof.expiring_soon(inputs.valid, a, horizon_days)
+
+
+def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejections per batch date and reason kind."""
+    return prof.rejection_summary(TradeInputs(spark, root).rejected)
+
+
+def raw_field_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, blank and unreadable values per raw field and batch date."""
+    return prof.raw_field_quality(TradeInputs(spark, root).raw)
+
+
+def daily_feed_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Files, records, trades and versions per batch date."""
+    return prof.daily_feed_volume(TradeInputs(spark, root).raw)
+
+
+def duplicate_deliveries(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Trade versions delivered more than once and their distinct payloads."""
+    inputs = TradeInputs(spark, root)
+    p = first_run(inputs)
+    a = as_of if as_of is not None else p.as_of
+    return prof.duplicate_deliveries(cln.clean_trades(inputs.raw, a, p.now))
+
+
+def conflicting_resends(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Same-day re-sends of a trade version with disagreeing payloads."""
+    inputs = TradeInputs(spark, root)
+    p = first_run(inputs)
+    a = as_of if as_of is not None else p.as_of
+    return prof.conflicting_resends(cln.clean_trades(inputs.raw, a, p.now))
+
+
+def out_of_order_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Versions delivered after a higher version of the trade on an earlier day."""
+    return prof.out_of_order_versions(TradeInputs(spark, root).raw)
+
+
+def amendment_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Each trade's delivery history in the feed."""
+    return prof.amendment_activity(TradeInputs(spark, root).raw)
+
+
+def top_resent_trades(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The trades with the most raw deliveries."""
+    return prof.top_resent_trades(TradeInputs(spark, root).raw, k)
+
+
+def maturity_ladder(spark: SparkSession, root: str) -> DataFrame:
+    """Active trades and notional by maturity month and currency."""
+    return prof.maturity_ladder(TradeInputs(spark, root).valid)
+
+
+# -- landing ---------------------------------------------------------------
+def file_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed file's batch date from its name."""
+    return lnd.file_dates(TradeInputs(spark, root).landed_files)
+
+
+def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed file parsed by position into raw text rows."""
+    inputs = TradeInputs(spark, root)
+    return lnd.scan_landing(inputs.landed_files, inputs.file_lines)
+
+
+def window_file_select(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """Rows of the landed files named for a run's batch date or the day before (no ledger)."""
+    inputs = TradeInputs(spark, root)
+    p = _params(inputs, params)
+    files = lnd.window_arrivals(inputs.landed_files, p.etl_date, p.lookback)
+    return lnd.scan_landing(files, inputs.file_lines)
+
+
+def tolerant_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: rows kept, short and long rows, skipped blank lines."""
+    inputs = TradeInputs(spark, root)
+    return lnd.tolerant_load_stats(inputs.landed_files, inputs.file_lines)
+
+
+def load_once(spark: SparkSession, root: str) -> DataFrame:
+    """Landed arrivals to load when each file name loads once ever."""
+    inputs = TradeInputs(spark, root)
+    return lnd.load_once(inputs.landed_files, lnd.ledger_from_raw(inputs.raw)).select("file_id", "file_name")
+
+
+def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed file with its date, sizes and load state."""
+    inputs = TradeInputs(spark, root)
+    return lnd.landing_inventory(inputs.landed_files, inputs.file_lines, inputs.raw)
+
+
+def ingest_rows(inputs: TradeInputs, p: RunParams) -> DataFrame:
+    """Rows a run appends to raw from the landing (visible at its start, window, load-once)."""
+    loads = lnd.select_loads(
+        inputs.landed_files, lnd.ledger_from_raw(inputs.raw), p.etl_date, p.started_at, p.lookback
+    )
+    return lnd.scan_landing(loads, inputs.file_lines)
+
+
+def batch_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each scheduled batch date's exact daily file exists."""
+    inputs = TradeInputs(spark, root)
+    return lnd.batch_presence(inputs.run_schedule, inputs.raw, inputs.landed_files, inputs.file_lines)
+
+
+def run_outcome(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """Active, expired and rejected counts after one run, computed without writing any table.
+
+    Stages the run's window, accepts and rejects against the stored layers and
+    returns the dashboard's three (status, count) rows for the resulting state.
+    """
+    inputs = TradeInputs(spark, root)
+    p = _params(inputs, params)
+    annotated = _annotated(inputs, p)
+    valid = acc.accept_valid(annotated, inputs.valid, p.as_of, p.now)
+    rejected = acc.log_rejections(annotated, inputs.rejected, p.now)
+    return met.status_breakdown(met.trade_metrics(valid, rejected))
+
+
+def state_diff(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    """Each trade's change in the valid layer over one run: inserted, replaced, expired or unchanged."""
+    inputs = TradeInputs(spark, root)
+    p = _params(inputs, params)
+    annotated = _annotated(inputs, p)
+    replaced = acc.latest_version(annotated, p.as_of, p.now).select(
+        "trade_id", F.lit(True).alias("is_replaced")
+    )
+    after = acc.accept_valid(annotated, inputs.valid, p.as_of, p.now)
+    before = inputs.valid.select(
+        "trade_id", F.col("version").alias("old_version"), F.col("trade_status").alias("old_status")
+    )
+    j = after.join(before, "trade_id", "left").join(replaced, "trade_id", "left")
+    change = (
+        F.when(F.col("old_version").isNull() & F.col("old_status").isNull(), "inserted")
+        .when(F.col("is_replaced").isNotNull(), "replaced")
+        .when((F.col("old_status") == S.ACTIVE) & (F.col("trade_status") == S.EXPIRED), "expired")
+        .otherwise("unchanged")
+    )
+    return j.select("trade_id", change.alias("change"), "old_version", F.col("version").alias("new_version"))

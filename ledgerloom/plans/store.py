@@ -45,6 +45,19 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("valid", T.StringType()),
         T.StructField("rejected", T.StringType()),
         T.StructField("checks_failed", T.LongType()),
+        T.StructField("total", T.LongType()),
+        T.StructField("active", T.LongType()),
+        T.StructField("expired", T.LongType()),
+        T.StructField("rejected_count", T.LongType()),
+    ]
+)
+
+CHECK_RESULT_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("check_name", T.StringType()),
+        T.StructField("failures", T.LongType()),
     ]
 )
 
@@ -71,6 +84,10 @@ class Commit:
     valid: str | None = None
     rejected: str | None = None
     checks_failed: int | None = None
+    total: int | None = None
+    active: int | None = None
+    expired: int | None = None
+    rejected_count: int | None = None
 
     def as_row(self) -> dict:
         return {f: getattr(self, f) for f in COMMIT_SCHEMA.fieldNames()}
@@ -94,8 +111,12 @@ class LayerStore:
         except AnalysisException:
             return empty_table(self.spark, COMMIT_SCHEMA)
 
+    def latest(self) -> Commit | None:
+        """The latest commit this writer knows of (read from storage the first time)."""
+        return self._head if self._head is not None else self.head()
+
     def head(self) -> Commit | None:
-        """The latest commit, or None for an empty store."""
+        """The latest commit, read from storage, or None for an empty store."""
         rows = self.commits().orderBy(F.col("seq").desc()).limit(1).collect()
         self._head = Commit(**rows[0].asDict()) if rows else None
         return self._head
@@ -138,6 +159,11 @@ class LayerStore:
         loads = self._partitioned("raw", S.RAW_SCHEMA, head.seq)
         return base.unionByName(loads) if loads is not None else base
 
+    def loaded_rows(self, head: Commit) -> DataFrame:
+        """Only the rows appended by committed loads (not the stored raw table)."""
+        loads = self._partitioned("raw", S.RAW_SCHEMA, head.seq)
+        return loads if loads is not None else empty_table(self.spark, S.RAW_SCHEMA)
+
     def ledger(self, head: Commit) -> DataFrame:
         """Every file name loaded so far."""
         loads = self._partitioned("ledger", LEDGER_SCHEMA, head.seq)
@@ -151,6 +177,30 @@ class LayerStore:
             return None
         return df.where(F.col("load_seq") <= F.lit(upto)).select(*schema.fieldNames())
 
+    def staged_at(self, path: str | None) -> DataFrame:
+        return self._layer(path, S.STAGED_SCHEMA)
+
+    def valid_at(self, path: str | None) -> DataFrame:
+        return self._layer(path, S.VALID_SCHEMA)
+
+    def rejected_at(self, path: str | None) -> DataFrame:
+        return self._layer(path, S.REJECTED_SCHEMA)
+
+    def checks(self) -> DataFrame:
+        """Data-check results of every run, with its ``seq``."""
+        full = T.StructType(CHECK_RESULT_SCHEMA.fields + [T.StructField("seq", T.LongType())])
+        try:
+            return self.spark.read.schema(full).parquet(self.path("checks"))
+        except AnalysisException:
+            return empty_table(self.spark, full)
+
+    def write_checks(self, seq: int, rows: list) -> None:
+        """Keep a run's check results beside its tables."""
+        data = [tuple(r[f] for f in CHECK_RESULT_SCHEMA.fieldNames()) for r in rows]
+        self.spark.createDataFrame(data, CHECK_RESULT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            self.path("checks", f"seq={seq}")
+        )
+
     def staged(self, head: Commit) -> DataFrame:
         return self._layer(head.staged, S.STAGED_SCHEMA)
 
