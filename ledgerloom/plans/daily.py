@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -155,17 +154,12 @@ def run_batch(
     valid_new = accept_valid(annotated, valid_prev, A, N)
     rejected_new = log_rejections(annotated, rejected_prev, N)
 
-    # The three layer writes depend only on the persisted batch, so they run as
-    # concurrent Spark jobs; the cluster is busy with all three at once.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        futures = [
-            pool.submit(store.write_layer, "staged", seq, staged_new, S.STAGED_COLUMNS),
-            pool.submit(store.write_layer, "valid", seq, valid_new, S.VALID_COLUMNS),
-            pool.submit(store.write_layer, "rejected", seq, rejected_new, S.REJECTED_COLUMNS),
-        ]
-        staged_path, valid_path, rejected_path = [f.result() for f in futures]
-    for name in ("staged", "valid", "rejected"):
-        _step(on_step, name)
+    staged_path = store.write_layer("staged", seq, staged_new, S.STAGED_COLUMNS)
+    _step(on_step, "staged")
+    valid_path = store.write_layer("valid", seq, valid_new, S.VALID_COLUMNS)
+    _step(on_step, "valid")
+    rejected_path = store.write_layer("rejected", seq, rejected_new, S.REJECTED_COLUMNS)
+    _step(on_step, "rejected")
     annotated.unpersist()
     batch.unpersist()
 
@@ -176,10 +170,8 @@ def run_batch(
         S.VALID_TABLE: store.valid_at(valid_path),
         S.REJECTED_TABLE: store.rejected_at(rejected_path),
     }
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        checks_f = pool.submit(lambda: check_suite(written).collect())
-        metrics_f = pool.submit(lambda: trade_metrics(written[S.VALID_TABLE], written[S.REJECTED_TABLE]).first())
-        checks, metrics = checks_f.result(), metrics_f.result()
+    checks = check_suite(written).collect()
+    metrics = trade_metrics(written[S.VALID_TABLE], written[S.REJECTED_TABLE]).first()
     result = RunResult(
         store.commit(
             Commit(
