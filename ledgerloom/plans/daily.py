@@ -27,10 +27,11 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from ledgerloom import schemas as S
 from ledgerloom.operators.accept import accept_valid, annotate_batch, log_rejections
-from ledgerloom.operators.checks import DataCheckError, check_suite, failed_checks
+from ledgerloom.operators.checks import CHECKS, DataCheckError, check_suite, failed_checks
 from ledgerloom.operators.cleanse import stage_batch
 from ledgerloom.operators.merge import keyed_upsert
 from ledgerloom.operators.metrics import trade_metrics
@@ -84,13 +85,51 @@ def _step(hook: StepHook | None, name: str) -> None:
 
 def write_landing_load(
     store: LayerStore, head: Commit, seq: int, params: RunParams, landing: Landing
-) -> None:
-    """Append the run's newly landed files to raw as load ``seq`` and record their names."""
+) -> list[dict]:
+    """Append the run's newly landed files to raw as load ``seq``; return the files loaded.
+
+    The list of files (one entry per landed file, not per record) is small and
+    goes into the run's commit as its part of the load ledger.
+    """
     loads = select_loads(
         landing.landed_files, store.ledger(head), params.etl_date, params.started_at, params.lookback
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    store.write_load(seq, scan_landing(loads, landing.file_lines), loads)
-    loads.unpersist()
+    ).select("file_id", "file_name")
+    files = [{"file_name": r["file_name"], "file_id": r["file_id"]} for r in loads.collect()]
+    chosen = store.spark.createDataFrame(
+        [(f["file_id"], f["file_name"]) for f in files], "file_id bigint, file_name string"
+    )
+    store.write_load(seq, scan_landing(chosen, landing.file_lines))
+    return files
+
+
+def run_summary(written: dict[str, DataFrame]) -> tuple[list[dict], dict]:
+    """Data-check results and dashboard counts of freshly written layers, in one Spark job."""
+    metrics = trade_metrics(written[S.VALID_TABLE], written[S.REJECTED_TABLE]).selectExpr(
+        "stack(4, 'total', total, 'active', active, 'expired', expired, 'rejected', rejected)"
+        " as (column_name, failures)"
+    )
+    rows = (
+        check_suite(written)
+        .unionByName(
+            metrics.select(
+                F.lit(SUMMARY_TABLE).alias("table_name"),
+                "column_name",
+                F.lit("count").alias("check_name"),
+                "failures",
+            )
+        )
+        .collect()
+    )
+    order = {(t, c, k): i for i, (t, c, k, _) in enumerate(CHECKS)}
+    checks = sorted(
+        (r.asDict() for r in rows if r["table_name"] != SUMMARY_TABLE),
+        key=lambda r: order[(r["table_name"], r["column_name"], r["check_name"])],
+    )
+    counts = {r["column_name"]: r["failures"] for r in rows if r["table_name"] == SUMMARY_TABLE}
+    return checks, counts
+
+
+SUMMARY_TABLE = "_dashboard"
 
 
 def ingest(store: LayerStore, params: RunParams, landing: Landing) -> Commit:
@@ -99,7 +138,7 @@ def ingest(store: LayerStore, params: RunParams, landing: Landing) -> Commit:
     if head is None:
         raise ValueError(f"store {store.root} has no initial commit")
     seq = head.seq + 1
-    write_landing_load(store, head, seq, params, landing)
+    loaded = write_landing_load(store, head, seq, params, landing)
     return store.commit(
         Commit(
             seq=seq,
@@ -112,6 +151,7 @@ def ingest(store: LayerStore, params: RunParams, landing: Landing) -> Commit:
             staged=head.staged,
             valid=head.valid,
             rejected=head.rejected,
+            loaded=loaded,
         )
     )
 
@@ -139,8 +179,9 @@ def run_batch(
     seq = head.seq + 1
     E, A, N = params.etl_date, params.as_of, params.now
 
+    loaded: list[dict] = []
     if landing is not None:
-        write_landing_load(store, head, seq, params, landing)
+        loaded = write_landing_load(store, head, seq, params, landing)
         _step(on_step, "raw")
     raw = store.raw(Commit(seq=seq, base_raw=head.base_raw))
 
@@ -170,8 +211,7 @@ def run_batch(
         S.VALID_TABLE: store.valid_at(valid_path),
         S.REJECTED_TABLE: store.rejected_at(rejected_path),
     }
-    checks = check_suite(written).collect()
-    metrics = trade_metrics(written[S.VALID_TABLE], written[S.REJECTED_TABLE]).first()
+    checks, metrics = run_summary(written)
     result = RunResult(
         store.commit(
             Commit(
@@ -185,7 +225,8 @@ def run_batch(
                 staged=staged_path,
                 valid=valid_path,
                 rejected=rejected_path,
-                checks_failed=sum(1 for r in checks if r["failures"] > 0),
+                loaded=loaded,
+                checks=checks,
                 total=metrics["total"],
                 active=metrics["active"],
                 expired=metrics["expired"],
@@ -194,7 +235,6 @@ def run_batch(
         ),
         checks,
     )
-    store.write_checks(seq, checks)
     _step(on_step, "commit")
     if result.failed:
         text = ", ".join(

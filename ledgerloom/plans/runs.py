@@ -167,7 +167,7 @@ def resume_after_failure(spark: SparkSession, root: str, params: RunParams | Non
     first_name = loads.agg(F.min("file_name")).first()[0]
     if first_name is not None:
         part = loads.where(F.col("file_name") == first_name)
-        store.write_load(seq, lnd.scan_landing(part, landing.file_lines), part)
+        store.write_load(seq, lnd.scan_landing(part, landing.file_lines))
 
     def stop_after_valid(step: str) -> None:
         if step == "valid":
@@ -236,7 +236,7 @@ def status_history(store: LayerStore) -> DataFrame:
     head = store.head()
     commits = store.commits().where(F.col("seq") <= head.seq).select("seq", "valid").collect()
     parts = [
-        store._layer(c["valid"], S.VALID_SCHEMA).select(F.lit(c["seq"]).cast("bigint").alias("seq"), "trade_id", "trade_status")
+        store.valid_at(c["valid"]).select(F.lit(c["seq"]).cast("bigint").alias("seq"), "trade_id", "trade_status")
         for c in sorted(commits, key=lambda c: c["seq"])
     ]
     out = parts[0]

@@ -9,14 +9,16 @@ commit is simply repeated, overwriting its own uncommitted folders.
 Layout under the store root::
 
     raw/load_seq=<n>/etl_date=<d>/      rows appended by run n (raw is append-only)
-    ledger/load_seq=<n>/                 file names loaded by run n
+    ledger/load_seq=0/                   names already loaded into the stored raw table
     staged/seq=<n>/  valid/seq=<n>/  rejected/seq=<n>/
-    checks/seq=<n>/                      data-check results of run n
     commits/seq=<n>/                     one JSON record per committed run
 
-Commit 0 points at the stored input tables.  This is a single-writer output
-convention (one run at a time), not a storage engine: everything is written
-and read with Spark's own Parquet and JSON sources.
+A commit record names the run's table folders and carries what the run
+learned on the way: the file names it loaded (the load ledger), its data-check
+results and its dashboard counts.  Commit 0 points at the stored input tables.
+This is a single-writer output convention (one run at a time), not a storage
+engine: everything is written and read with Spark's own Parquet and JSON
+sources.
 """
 
 from __future__ import annotations
@@ -32,6 +34,22 @@ from pyspark.sql.utils import AnalysisException
 from ledgerloom import schemas as S
 from ledgerloom.sources.tables import empty_table, read_table
 
+LEDGER_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("file_id", T.LongType()),
+    ]
+)
+
+CHECK_RESULT_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("check_name", T.StringType()),
+        T.StructField("failures", T.LongType()),
+    ]
+)
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -44,7 +62,8 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("staged", T.StringType()),
         T.StructField("valid", T.StringType()),
         T.StructField("rejected", T.StringType()),
-        T.StructField("checks_failed", T.LongType()),
+        T.StructField("loaded", T.ArrayType(LEDGER_SCHEMA)),
+        T.StructField("checks", T.ArrayType(CHECK_RESULT_SCHEMA)),
         T.StructField("total", T.LongType()),
         T.StructField("active", T.LongType()),
         T.StructField("expired", T.LongType()),
@@ -52,22 +71,6 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
-CHECK_RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("check_name", T.StringType()),
-        T.StructField("failures", T.LongType()),
-    ]
-)
-
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("file_id", T.LongType()),
-    ]
-)
-
 
 @dataclass(frozen=True)
 class Commit:
@@ -83,7 +86,8 @@ class Commit:
     staged: str | None = None
     valid: str | None = None
     rejected: str | None = None
-    checks_failed: int | None = None
+    loaded: list | None = None
+    checks: list | None = None
     total: int | None = None
     active: int | None = None
     expired: int | None = None
@@ -92,6 +96,10 @@ class Commit:
     def as_row(self) -> dict:
         return {f: getattr(self, f) for f in COMMIT_SCHEMA.fieldNames()}
 
+    @property
+    def checks_failed(self) -> int:
+        return sum(1 for c in self.checks or [] if c["failures"] > 0)
+
 
 @dataclass
 class LayerStore:
@@ -128,10 +136,10 @@ class LayerStore:
         self._head = c
         return c
 
-    def initialize(self, raw: str, staged: str | None, valid: str | None, rejected: str | None) -> Commit:
+    def initialize(self, raw: str | None, staged: str | None, valid: str | None, rejected: str | None) -> Commit:
         """Create commit 0 from stored tables (paths, or None for an empty layer).
 
-        The names already loaded into the stored raw table form ledger entry 0.
+        The names already loaded into the stored raw table form the base ledger.
         """
         head = self.head()
         if head is not None:
@@ -154,28 +162,38 @@ class LayerStore:
         return read_table(self.spark, path, schema) if path else empty_table(self.spark, schema)
 
     def raw(self, head: Commit) -> DataFrame:
-        """Stored raw rows plus every committed load."""
+        """Stored raw rows plus every load up to ``head.seq``."""
         base = self._layer(head.base_raw, S.RAW_SCHEMA)
-        loads = self._partitioned("raw", S.RAW_SCHEMA, head.seq)
+        loads = self._loads(head.seq)
         return base.unionByName(loads) if loads is not None else base
 
     def loaded_rows(self, head: Commit) -> DataFrame:
         """Only the rows appended by committed loads (not the stored raw table)."""
-        loads = self._partitioned("raw", S.RAW_SCHEMA, head.seq)
+        loads = self._loads(head.seq)
         return loads if loads is not None else empty_table(self.spark, S.RAW_SCHEMA)
 
-    def ledger(self, head: Commit) -> DataFrame:
-        """Every file name loaded so far."""
-        loads = self._partitioned("ledger", LEDGER_SCHEMA, head.seq)
-        return loads if loads is not None else empty_table(self.spark, LEDGER_SCHEMA)
-
-    def _partitioned(self, name: str, schema: T.StructType, upto: int) -> DataFrame | None:
-        full = T.StructType(schema.fields + [T.StructField("load_seq", T.LongType())])
+    def _loads(self, upto: int) -> DataFrame | None:
+        full = T.StructType(S.RAW_SCHEMA.fields + [T.StructField("load_seq", T.LongType())])
         try:
-            df = self.spark.read.schema(full).parquet(self.path(name))
+            df = self.spark.read.schema(full).parquet(self.path("raw"))
         except AnalysisException:
             return None
-        return df.where(F.col("load_seq") <= F.lit(upto)).select(*schema.fieldNames())
+        return df.where(F.col("load_seq") <= F.lit(upto)).select(*S.RAW_COLUMNS)
+
+    def ledger(self, head: Commit) -> DataFrame:
+        """Every file name loaded so far: the stored raw table's names and each commit's loads."""
+        base = self._layer(head.base_ledger, LEDGER_SCHEMA)
+        loaded = (
+            self.commits()
+            .where(F.col("seq") <= F.lit(head.seq))
+            .select(F.explode("loaded").alias("f"))
+            .select("f.file_name", "f.file_id")
+        )
+        return base.unionByName(loaded)
+
+    def checks(self) -> DataFrame:
+        """Data-check results of every committed run, with its ``seq``."""
+        return self.commits().select("seq", F.explode("checks").alias("c")).select("seq", "c.*")
 
     def staged_at(self, path: str | None) -> DataFrame:
         return self._layer(path, S.STAGED_SCHEMA)
@@ -186,21 +204,6 @@ class LayerStore:
     def rejected_at(self, path: str | None) -> DataFrame:
         return self._layer(path, S.REJECTED_SCHEMA)
 
-    def checks(self) -> DataFrame:
-        """Data-check results of every run, with its ``seq``."""
-        full = T.StructType(CHECK_RESULT_SCHEMA.fields + [T.StructField("seq", T.LongType())])
-        try:
-            return self.spark.read.schema(full).parquet(self.path("checks"))
-        except AnalysisException:
-            return empty_table(self.spark, full)
-
-    def write_checks(self, seq: int, rows: list) -> None:
-        """Keep a run's check results beside its tables."""
-        data = [tuple(r[f] for f in CHECK_RESULT_SCHEMA.fieldNames()) for r in rows]
-        self.spark.createDataFrame(data, CHECK_RESULT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            self.path("checks", f"seq={seq}")
-        )
-
     def staged(self, head: Commit) -> DataFrame:
         return self._layer(head.staged, S.STAGED_SCHEMA)
 
@@ -219,18 +222,15 @@ class LayerStore:
         }
 
     # -- writers -----------------------------------------------------------
-    def write_load(self, seq: int, rows: DataFrame, loaded: DataFrame) -> None:
-        """Write a run's raw rows (partitioned by etl_date) and the names it loaded.
+    def write_load(self, seq: int, rows: DataFrame) -> None:
+        """Write a run's raw rows, partitioned by etl_date, as load ``seq``.
 
-        Both folders belong to run ``seq`` and are overwritten whole if the run
-        is repeated before its commit.
+        The folder belongs to run ``seq`` and is overwritten whole if the run is
+        repeated before its commit; the loaded names go into that commit.
         """
         rows.select(*S.RAW_COLUMNS).write.mode("overwrite").partitionBy("etl_date").parquet(
             self.path("raw", f"load_seq={seq}")
         )
-        loaded.select("file_name", "file_id").write.mode("overwrite").parquet(
-            self.path("ledger", f"load_seq={seq}")
-        )
 
     def write_layer(self, name: str, seq: int, df: DataFrame, columns) -> str:
         """Write a full new version of a keyed layer and return its folder."""
