@@ -30,10 +30,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas as S
-from ledgerloom.operators.accept import accept_valid, annotate_batch, log_rejections
+from ledgerloom.operators.accept import annotate_batch, latest_version, rejections
 from ledgerloom.operators.checks import CHECKS, DataCheckError, check_suite, failed_checks
 from ledgerloom.operators.cleanse import stage_batch
-from ledgerloom.operators.merge import keyed_upsert
 from ledgerloom.operators.metrics import trade_metrics
 from ledgerloom.plans.store import Commit, LayerStore
 from ledgerloom.sources.landing import scan_landing, select_loads
@@ -140,19 +139,7 @@ def ingest(store: LayerStore, params: RunParams, landing: Landing) -> Commit:
     seq = head.seq + 1
     loaded = write_landing_load(store, head, seq, params, landing)
     return store.commit(
-        Commit(
-            seq=seq,
-            label=params.label,
-            etl_date=params.etl_date,
-            as_of=params.as_of,
-            now=params.now,
-            base_raw=head.base_raw,
-            base_ledger=head.base_ledger,
-            staged=head.staged,
-            valid=head.valid,
-            rejected=head.rejected,
-            loaded=loaded,
-        )
+        head.carry(seq=seq, label=params.label, etl_date=params.etl_date, as_of=params.as_of, now=params.now, loaded=loaded)
     )
 
 
@@ -186,45 +173,47 @@ def run_batch(
     raw = store.raw(Commit(seq=seq, base_raw=head.base_raw))
 
     batch = stage_batch(raw, E, A, N, params.lookback).persist(StorageLevel.MEMORY_AND_DISK)
-    staged_prev = None if full_refresh else store.staged(head)
-    valid_prev = None if full_refresh else store.valid(head)
-    rejected_prev = None if full_refresh else store.rejected(head)
-
-    staged_new = batch if staged_prev is None else keyed_upsert(staged_prev, batch, S.STAGED_KEY)
+    prior = (lambda name: None) if full_refresh else head.layer_state
+    valid_prev = None if full_refresh else store.layer("valid", head.layer_state("valid"))
     annotated = annotate_batch(batch, valid_prev).persist(StorageLevel.MEMORY_AND_DISK)
-    valid_new = accept_valid(annotated, valid_prev, A, N)
-    rejected_new = log_rejections(annotated, rejected_prev, N)
 
-    staged_path = store.write_layer("staged", seq, staged_new, S.STAGED_COLUMNS)
+    # Each keyed layer takes this run's rows by upsert; only the etl_date
+    # partitions holding new or replaced rows are rewritten.  Expiry of the
+    # untouched rows is applied when the valid layer is read.
+    staged_parts = store.upsert_layer("staged", seq, prior("staged"), batch, S.STAGED_KEY)
     _step(on_step, "staged")
-    valid_path = store.write_layer("valid", seq, valid_new, S.VALID_COLUMNS)
+    kept = latest_version(annotated, A, N).withColumn("_written_seq", F.lit(seq).cast("bigint"))
+    valid_parts = store.upsert_layer("valid", seq, prior("valid"), kept, S.VALID_KEY)
     _step(on_step, "valid")
-    rejected_path = store.write_layer("rejected", seq, rejected_new, S.REJECTED_COLUMNS)
+    rejected_parts = store.upsert_layer("rejected", seq, prior("rejected"), rejections(annotated, N), S.REJECTED_KEY)
     _step(on_step, "rejected")
     annotated.unpersist()
     batch.unpersist()
 
     # Checks and dashboard figures run on the written tables, before the commit
     # that publishes them; a failed check still commits (it does not undo the writes).
+    sweeps = [] if full_refresh else store.sweeps(head.seq)
     written = {
-        S.STAGED_TABLE: store.staged_at(staged_path),
-        S.VALID_TABLE: store.valid_at(valid_path),
-        S.REJECTED_TABLE: store.rejected_at(rejected_path),
+        S.STAGED_TABLE: store.layer("staged", (None, staged_parts)),
+        S.VALID_TABLE: store.valid_view(store.layer("valid", (None, valid_parts)), sweeps + [(seq, A)]),
+        S.REJECTED_TABLE: store.layer("rejected", (None, rejected_parts)),
     }
     checks, metrics = run_summary(written)
     result = RunResult(
         store.commit(
-            Commit(
+            head.carry(
                 seq=seq,
                 label=params.label,
                 etl_date=E,
                 as_of=A,
                 now=N,
-                base_raw=head.base_raw,
-                base_ledger=head.base_ledger,
-                staged=staged_path,
-                valid=valid_path,
-                rejected=rejected_path,
+                staged=None,
+                valid=None,
+                rejected=None,
+                staged_parts=staged_parts,
+                valid_parts=valid_parts,
+                rejected_parts=rejected_parts,
+                swept_as_of=A,
                 loaded=loaded,
                 checks=checks,
                 total=metrics["total"],

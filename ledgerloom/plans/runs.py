@@ -234,10 +234,10 @@ def run_metrics_history(spark: SparkSession, root: str) -> DataFrame:
 def status_history(store: LayerStore) -> DataFrame:
     """(seq, trade_id, trade_status) of every committed valid snapshot, commit 0 included."""
     head = store.head()
-    commits = store.commits().where(F.col("seq") <= head.seq).select("seq", "valid").collect()
+    commits = [Commit(**r.asDict()) for r in store.commits().where(F.col("seq") <= head.seq).collect()]
     parts = [
-        store.valid_at(c["valid"]).select(F.lit(c["seq"]).cast("bigint").alias("seq"), "trade_id", "trade_status")
-        for c in sorted(commits, key=lambda c: c["seq"])
+        store.valid(c).select(F.lit(c.seq).cast("bigint").alias("seq"), "trade_id", "trade_status")
+        for c in sorted(commits, key=lambda c: c.seq)
     ]
     out = parts[0]
     for p in parts[1:]:

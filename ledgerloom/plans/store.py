@@ -50,6 +50,24 @@ CHECK_RESULT_SCHEMA = T.StructType(
     ]
 )
 
+# Keyed layers as stored: valid keeps the run that wrote each row, for the expiry sweep.
+STORED_SCHEMAS = {
+    "staged": S.STAGED_SCHEMA,
+    "valid": T.StructType(S.VALID_SCHEMA.fields + [T.StructField("_written_seq", T.LongType())]),
+    "rejected": S.REJECTED_SCHEMA,
+}
+LAYER_SCHEMAS = {"staged": S.STAGED_SCHEMA, "valid": S.VALID_SCHEMA, "rejected": S.REJECTED_SCHEMA}
+
+# Partition name of rows without a batch date.
+NO_DATE = "none"
+
+
+def _unescape(p: str) -> str:
+    from urllib.parse import unquote
+
+    return unquote(p)
+
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -62,6 +80,10 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("staged", T.StringType()),
         T.StructField("valid", T.StringType()),
         T.StructField("rejected", T.StringType()),
+        T.StructField("staged_parts", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("valid_parts", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("rejected_parts", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("swept_as_of", T.DateType()),
         T.StructField("loaded", T.ArrayType(LEDGER_SCHEMA)),
         T.StructField("checks", T.ArrayType(CHECK_RESULT_SCHEMA)),
         T.StructField("total", T.LongType()),
@@ -86,6 +108,10 @@ class Commit:
     staged: str | None = None
     valid: str | None = None
     rejected: str | None = None
+    staged_parts: dict | None = None
+    valid_parts: dict | None = None
+    rejected_parts: dict | None = None
+    swept_as_of: dt.date | None = None
     loaded: list | None = None
     checks: list | None = None
     total: int | None = None
@@ -96,6 +122,16 @@ class Commit:
     def as_row(self) -> dict:
         return {f: getattr(self, f) for f in COMMIT_SCHEMA.fieldNames()}
 
+    def layer_state(self, name: str) -> tuple[str | None, dict | None]:
+        """A layer's stored form: a single stored table (path) or partition folders by etl_date."""
+        return getattr(self, name), getattr(self, f"{name}_parts")
+
+    def carry(self, **changes) -> "Commit":
+        """The next commit: this one's layers and base tables, with the given changes."""
+        keep = {f: getattr(self, f) for f in ("base_raw", "base_ledger", "staged", "valid", "rejected", "staged_parts", "valid_parts", "rejected_parts")}
+        keep.update(changes)
+        return Commit(**keep)
+
     @property
     def checks_failed(self) -> int:
         return sum(1 for c in self.checks or [] if c["failures"] > 0)
@@ -195,23 +231,66 @@ class LayerStore:
         """Data-check results of every committed run, with its ``seq``."""
         return self.commits().select("seq", F.explode("checks").alias("c")).select("seq", "c.*")
 
-    def staged_at(self, path: str | None) -> DataFrame:
-        return self._layer(path, S.STAGED_SCHEMA)
-
-    def valid_at(self, path: str | None) -> DataFrame:
-        return self._layer(path, S.VALID_SCHEMA)
-
-    def rejected_at(self, path: str | None) -> DataFrame:
-        return self._layer(path, S.REJECTED_SCHEMA)
+    def layer(self, name: str, state: tuple[str | None, dict | None]) -> DataFrame:
+        """A keyed layer as stored (valid keeps its ``_written_seq`` column)."""
+        schema = STORED_SCHEMAS[name]
+        path, parts = state
+        if parts is not None:
+            if not parts:
+                return empty_table(self.spark, schema)
+            return self.spark.read.schema(schema).parquet(*sorted(parts.values())).select(*schema.fieldNames())
+        if path:
+            df = read_table(self.spark, path, LAYER_SCHEMAS[name])
+            return df.withColumn("_written_seq", F.lit(0).cast("bigint")) if name == "valid" else df
+        return empty_table(self.spark, schema)
+
+    def sweeps(self, upto: int, pending: tuple[int, dt.date] | None = None) -> list[tuple[int, dt.date]]:
+        """(seq, business date) of every run up to ``upto`` that swept the valid layer."""
+        rows = (
+            self.commits()
+            .where((F.col("seq") <= F.lit(upto)) & F.col("swept_as_of").isNotNull())
+            .select("seq", "swept_as_of")
+            .collect()
+        )
+        out = [(r["seq"], r["swept_as_of"]) for r in rows]
+        if pending is not None:
+            out.append(pending)
+        return sorted(out)
+
+    def valid_view(self, stored: DataFrame, sweeps: list[tuple[int, dt.date]]) -> DataFrame:
+        """The valid layer with every expiry sweep applied.
+
+        A run marks EXPIRED every trade maturing before its business date.  A
+        stored row already carries the sweep of the run that wrote it; the
+        later sweeps are applied here, from one small row per run (the latest
+        business date of the runs after each writer), so no run rewrites the
+        trades it only expires.
+        """
+        if not sweeps:
+            return stored.select(*S.VALID_COLUMNS)
+        later: list[tuple[int, dt.date | None]] = []
+        best: dt.date | None = None
+        seqs = sorted({0, *[q for q, _ in sweeps]})
+        by_seq = dict(sweeps)
+        for q in reversed(seqs):
+            later.append((q, best))
+            if q in by_seq:
+                best = by_seq[q] if best is None else max(best, by_seq[q])
+        table = self.spark.createDataFrame(later, "_written_seq bigint, _expire_before date")
+        v = stored.join(F.broadcast(table), "_written_seq", "left")
+        return v.withColumn(
+            "trade_status",
+            F.when(F.col("maturity_date") < F.col("_expire_before"), F.lit(S.EXPIRED)).otherwise(F.col("trade_status")),
+        ).select(*S.VALID_COLUMNS)
 
     def staged(self, head: Commit) -> DataFrame:
-        return self._layer(head.staged, S.STAGED_SCHEMA)
+        return self.layer("staged", head.layer_state("staged"))
 
     def valid(self, head: Commit) -> DataFrame:
-        return self._layer(head.valid, S.VALID_SCHEMA)
+        return self.valid_view(self.layer("valid", head.layer_state("valid")), self.sweeps(head.seq))
 
     def rejected(self, head: Commit) -> DataFrame:
-        return self._layer(head.rejected, S.REJECTED_SCHEMA)
+        return self.layer("rejected", head.layer_state("rejected"))
 
     def layers(self, head: Commit) -> dict[str, DataFrame]:
         return {
@@ -232,8 +311,51 @@ class LayerStore:
             self.path("raw", f"load_seq={seq}")
         )
 
-    def write_layer(self, name: str, seq: int, df: DataFrame, columns) -> str:
-        """Write a full new version of a keyed layer and return its folder."""
-        out = self.path(name, f"seq={seq}")
-        df.select(*columns).write.mode("overwrite").parquet(out)
-        return out
+    def upsert_layer(
+        self,
+        name: str,
+        seq: int,
+        state: tuple[str | None, dict | None] | None,
+        new: DataFrame,
+        keys: tuple[str, ...],
+    ) -> dict:
+        """Upsert ``new`` into a keyed layer, rewriting only the etl_date partitions it touches.
+
+        Touched partitions are those of the new rows and those holding a row
+        whose key is replaced, found from the key columns alone.  They are
+        rewritten in one job as run ``seq``'s folders; every other partition
+        folder carries over unchanged.  ``state`` None replaces the layer.
+        Returns the new partition map.
+        """
+        schema = STORED_SCHEMAS[name]
+        new = new.select(*schema.fieldNames())
+        new_keys = new.select(*keys).distinct()
+        part = F.coalesce(F.col("etl_date").cast("string"), F.lit(NO_DATE))
+        parts: dict = {}
+        if state is None:
+            out = new
+        else:
+            old = self.layer(name, state)
+            _, old_parts = state
+            if old_parts is None:
+                out = old.join(new_keys, list(keys), "left_anti").unionByName(new)
+            else:
+                parts = dict(old_parts)
+                hit = old.select(*keys, "etl_date").join(new_keys, list(keys), "left_semi").select(part.alias("p"))
+                touched = {r["p"] for r in hit.union(new.select(part.alias("p"))).distinct().collect()}
+                for p in touched:
+                    parts.pop(p, None)
+                touched_paths = [old_parts[p] for p in touched if p in old_parts]
+                keep = (
+                    self.spark.read.schema(schema).parquet(*touched_paths).select(*schema.fieldNames())
+                    if touched_paths
+                    else empty_table(self.spark, schema)
+                )
+                out = keep.join(new_keys, list(keys), "left_anti").unionByName(new)
+        folder = self.path(name, f"seq={seq}")
+        out.withColumn("_part", part).write.mode("overwrite").partitionBy("_part").parquet(folder)
+        listing = T.StructType(schema.fields + [T.StructField("_part", T.StringType())])
+        for f in self.spark.read.schema(listing).parquet(folder).inputFiles():
+            p = f.rsplit("/_part=", 1)[1].split("/", 1)[0]
+            parts[_unescape(p)] = f"{folder}/_part={p}"
+        return parts
