@@ -101,6 +101,21 @@ def write_landing_load(
     return files
 
 
+def touched_partitions(store: LayerStore, upserts: dict) -> dict[str, set]:
+    """Partitions each layer's upsert rewrites, for all layers in one Spark job."""
+    frames = [store.touched(name, state, df, keys) for name, (state, df, keys) in upserts.items()]
+    frames = [f for f in frames if f is not None]
+    if not frames:
+        return {}
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    out: dict[str, set] = {name: set() for name, (state, _, _) in upserts.items() if state is not None and state[1] is not None}
+    for r in union.collect():
+        out[r["layer"]].add(r["p"])
+    return out
+
+
 def run_summary(written: dict[str, DataFrame]) -> tuple[list[dict], dict]:
     """Data-check results and dashboard counts of freshly written layers, in one Spark job."""
     metrics = trade_metrics(written[S.VALID_TABLE], written[S.REJECTED_TABLE]).selectExpr(
@@ -180,13 +195,18 @@ def run_batch(
     # Each keyed layer takes this run's rows by upsert; only the etl_date
     # partitions holding new or replaced rows are rewritten.  Expiry of the
     # untouched rows is applied when the valid layer is read.
-    staged_parts = store.upsert_layer("staged", seq, prior("staged"), batch, S.STAGED_KEY)
-    _step(on_step, "staged")
     kept = latest_version(annotated, A, N).withColumn("_written_seq", F.lit(seq).cast("bigint"))
-    valid_parts = store.upsert_layer("valid", seq, prior("valid"), kept, S.VALID_KEY)
-    _step(on_step, "valid")
-    rejected_parts = store.upsert_layer("rejected", seq, prior("rejected"), rejections(annotated, N), S.REJECTED_KEY)
-    _step(on_step, "rejected")
+    upserts = {
+        "staged": (batch, S.STAGED_KEY),
+        "valid": (kept, S.VALID_KEY),
+        "rejected": (rejections(annotated, N), S.REJECTED_KEY),
+    }
+    touched = touched_partitions(store, {n: (prior(n), df, k) for n, (df, k) in upserts.items()})
+    written_parts = {}
+    for name, (df, keys) in upserts.items():
+        written_parts[name] = store.upsert_layer(name, seq, prior(name), df, keys, touched.get(name))
+        _step(on_step, name)
+    staged_parts, valid_parts, rejected_parts = (written_parts[n] for n in ("staged", "valid", "rejected"))
     annotated.unpersist()
     batch.unpersist()
 

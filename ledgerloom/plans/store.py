@@ -1,21 +1,29 @@
 """Committed versions of the pipeline's layer tables under one folder.
 
 Plain Parquet cannot be updated in place and a table being read cannot be
-overwritten, so every run writes its keyed tables as new folders and then
-records a commit.  Readers only ever open folders named by the latest
-commit, so they never see a half-written table; a run that stops before its
-commit is simply repeated, overwriting its own uncommitted folders.
+overwritten, so every run writes the parts of its keyed tables that change as
+new folders and then records a commit.  Readers only ever open folders named
+by the latest commit, so they never see a half-written table; a run that
+stops before its commit is simply repeated, overwriting its own uncommitted
+folders.
 
 Layout under the store root::
 
     raw/load_seq=<n>/etl_date=<d>/      rows appended by run n (raw is append-only)
     ledger/load_seq=0/                   names already loaded into the stored raw table
-    staged/seq=<n>/  valid/seq=<n>/  rejected/seq=<n>/
+    staged/seq=<n>/_part=<yyyy-MM>/      the months of a keyed layer that run n rewrote
+    valid/seq=<n>/_part=<yyyy-MM>/       (likewise; rows keep the run that wrote them)
+    rejected/seq=<n>/_part=<yyyy-MM>/
     commits/seq=<n>/                     one JSON record per committed run
 
-A commit record names the run's table folders and carries what the run
-learned on the way: the file names it loaded (the load ledger), its data-check
-results and its dashboard counts.  Commit 0 points at the stored input tables.
+A keyed layer is partitioned by the month of ``etl_date``.  A run's upsert
+rewrites only the months holding its new rows or the rows they replace; the
+commit maps every month to the folder holding its current rows.  The expiry
+sweep is not written at all: the valid layer applies it when read (see
+``valid_view``).  A commit record also carries what the run learned on the
+way: the file names it loaded (the load ledger), its data-check results and
+its dashboard counts.  Commit 0 points at the stored input tables, which the
+first run splits into months.
 This is a single-writer output convention (one run at a time), not a storage
 engine: everything is written and read with Spark's own Parquet and JSON
 sources.
@@ -62,6 +70,16 @@ LAYER_SCHEMAS = {"staged": S.STAGED_SCHEMA, "valid": S.VALID_SCHEMA, "rejected":
 NO_DATE = "none"
 
 
+def partition_of(etl_date: str = "etl_date"):
+    """Partition of a keyed-layer row: the month of its batch date.
+
+    A run adds rows of two batch dates and replaces mostly recent ones, so it
+    rewrites about one month of each layer instead of the whole history, while
+    the number of folders stays small enough to list cheaply.
+    """
+    return F.coalesce(F.date_format(F.col(etl_date), "yyyy-MM"), F.lit(NO_DATE))
+
+
 def _unescape(p: str) -> str:
     from urllib.parse import unquote
 
@@ -144,6 +162,7 @@ class LayerStore:
     spark: SparkSession
     root: str
     _head: Commit | None = field(default=None, repr=False)
+    _known: list | None = field(default=None, repr=False)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -157,18 +176,30 @@ class LayerStore:
 
     def latest(self) -> Commit | None:
         """The latest commit this writer knows of (read from storage the first time)."""
-        return self._head if self._head is not None else self.head()
+        if self._known is None:
+            return self.head()
+        return self._head
 
     def head(self) -> Commit | None:
-        """The latest commit, read from storage, or None for an empty store."""
-        rows = self.commits().orderBy(F.col("seq").desc()).limit(1).collect()
-        self._head = Commit(**rows[0].asDict()) if rows else None
+        """The latest commit, read from storage, or None for an empty store.
+
+        The commit records are small (one per run) and are kept in memory until
+        the next call, so a run does not re-read them.
+        """
+        self._known = sorted((Commit(**r.asDict()) for r in self.commits().collect()), key=lambda c: c.seq)
+        self._head = self._known[-1] if self._known else None
         return self._head
 
+    def known_commits(self) -> list:
+        if self._known is None:
+            self.head()
+        return self._known
+
     def commit(self, c: Commit) -> Commit:
         """Record a commit; its folders become visible to readers only now."""
         df = self.spark.createDataFrame([c.as_row()], COMMIT_SCHEMA).drop("seq")
         df.coalesce(1).write.mode("overwrite").json(self.path("commits", f"seq={c.seq}"))
+        self._known = [k for k in self.known_commits() if k.seq < c.seq] + [c]
         self._head = c
         return c
 
@@ -218,14 +249,11 @@ class LayerStore:
 
     def ledger(self, head: Commit) -> DataFrame:
         """Every file name loaded so far: the stored raw table's names and each commit's loads."""
-        base = self._layer(head.base_ledger, LEDGER_SCHEMA)
-        loaded = (
-            self.commits()
-            .where(F.col("seq") <= F.lit(head.seq))
-            .select(F.explode("loaded").alias("f"))
-            .select("f.file_name", "f.file_id")
-        )
-        return base.unionByName(loaded)
+        base = read_table(self.spark, head.base_ledger, LEDGER_SCHEMA) if head.base_ledger else empty_table(self.spark, LEDGER_SCHEMA)
+        names = [
+            (f["file_name"], f["file_id"]) for c in self.known_commits() if c.seq <= head.seq for f in (c.loaded or [])
+        ]
+        return base.unionByName(self.spark.createDataFrame(names, LEDGER_SCHEMA)) if names else base
 
     def checks(self) -> DataFrame:
         """Data-check results of every committed run, with its ``seq``."""
@@ -246,13 +274,7 @@ class LayerStore:
 
     def sweeps(self, upto: int, pending: tuple[int, dt.date] | None = None) -> list[tuple[int, dt.date]]:
         """(seq, business date) of every run up to ``upto`` that swept the valid layer."""
-        rows = (
-            self.commits()
-            .where((F.col("seq") <= F.lit(upto)) & F.col("swept_as_of").isNotNull())
-            .select("seq", "swept_as_of")
-            .collect()
-        )
-        out = [(r["seq"], r["swept_as_of"]) for r in rows]
+        out = [(c.seq, c.swept_as_of) for c in self.known_commits() if c.seq <= upto and c.swept_as_of is not None]
         if pending is not None:
             out.append(pending)
         return sorted(out)
@@ -311,6 +333,20 @@ class LayerStore:
             self.path("raw", f"load_seq={seq}")
         )
 
+    def touched(self, name: str, state, new: DataFrame, keys: tuple[str, ...]) -> DataFrame | None:
+        """Partitions an upsert of ``new`` rewrites: those of the new rows and of rows it replaces.
+
+        Only the key columns and ``etl_date`` of the stored layer are read.
+        None when the layer is not partitioned yet (or is being replaced).
+        """
+        if state is None or state[1] is None:
+            return None
+        part = partition_of()
+        new_keys = new.select(*keys).distinct()
+        old = self.layer(name, state).select(*keys, "etl_date")
+        hit = old.join(new_keys, list(keys), "left_semi").select(part.alias("p"))
+        return hit.unionByName(new.select(part.alias("p"))).distinct().select(F.lit(name).alias("layer"), "p")
+
     def upsert_layer(
         self,
         name: str,
@@ -318,42 +354,43 @@ class LayerStore:
         state: tuple[str | None, dict | None] | None,
         new: DataFrame,
         keys: tuple[str, ...],
+        touched: set | None = None,
     ) -> dict:
-        """Upsert ``new`` into a keyed layer, rewriting only the etl_date partitions it touches.
+        """Upsert ``new`` into a keyed layer, rewriting only the partitions it touches.
 
         Touched partitions are those of the new rows and those holding a row
-        whose key is replaced, found from the key columns alone.  They are
-        rewritten in one job as run ``seq``'s folders; every other partition
-        folder carries over unchanged.  ``state`` None replaces the layer.
-        Returns the new partition map.
+        whose key is replaced (``touched``, computed here when not given).
+        They are rewritten in one job as run ``seq``'s folders; every other
+        partition folder carries over unchanged.  ``state`` None replaces the
+        layer.  Returns the new partition map.
         """
         schema = STORED_SCHEMAS[name]
         new = new.select(*schema.fieldNames())
         new_keys = new.select(*keys).distinct()
-        part = F.coalesce(F.col("etl_date").cast("string"), F.lit(NO_DATE))
+        part = partition_of()
         parts: dict = {}
         if state is None:
             out = new
+        elif state[1] is None:
+            out = self.layer(name, state).join(new_keys, list(keys), "left_anti").unionByName(new)
         else:
-            old = self.layer(name, state)
-            _, old_parts = state
-            if old_parts is None:
-                out = old.join(new_keys, list(keys), "left_anti").unionByName(new)
-            else:
-                parts = dict(old_parts)
-                hit = old.select(*keys, "etl_date").join(new_keys, list(keys), "left_semi").select(part.alias("p"))
-                touched = {r["p"] for r in hit.union(new.select(part.alias("p"))).distinct().collect()}
-                for p in touched:
-                    parts.pop(p, None)
-                touched_paths = [old_parts[p] for p in touched if p in old_parts]
-                keep = (
-                    self.spark.read.schema(schema).parquet(*touched_paths).select(*schema.fieldNames())
-                    if touched_paths
-                    else empty_table(self.spark, schema)
-                )
-                out = keep.join(new_keys, list(keys), "left_anti").unionByName(new)
+            if touched is None:
+                touched = {r["p"] for r in self.touched(name, state, new, keys).collect()}
+            old_parts = state[1]
+            parts = {p: path for p, path in old_parts.items() if p not in touched}
+            touched_paths = [old_parts[p] for p in touched if p in old_parts]
+            keep = (
+                self.spark.read.schema(schema).parquet(*touched_paths).select(*schema.fieldNames())
+                if touched_paths
+                else empty_table(self.spark, schema)
+            )
+            out = keep.join(new_keys, list(keys), "left_anti").unionByName(new)
         folder = self.path(name, f"seq={seq}")
-        out.withColumn("_part", part).write.mode("overwrite").partitionBy("_part").parquet(folder)
+        # Rebalance lets adaptive execution split a large month across tasks and
+        # merge small ones, so each folder gets a few well-sized files.
+        out.withColumn("_part", part).hint("rebalance", "_part").write.mode("overwrite").partitionBy(
+            "_part"
+        ).parquet(folder)
         listing = T.StructType(schema.fields + [T.StructField("_part", T.StringType())])
         for f in self.spark.read.schema(listing).parquet(folder).inputFiles():
             p = f.rsplit("/_part=", 1)[1].split("/", 1)[0]
