@@ -37,6 +37,7 @@ def duck_replay(spark, root):
     con.register("landing_rows_df", rows)
     con.execute("CREATE TABLE landing_rows AS SELECT * FROM landing_rows_df")
     con.execute("CREATE TABLE ledger AS SELECT DISTINCT source_file AS file_name FROM raw_trades WHERE source_file IS NOT NULL")
+    metrics = {}
     for p in scheduled_runs(inputs):
         d0, d1 = p.etl_date - dt.timedelta(days=1), p.etl_date
         t = p.started_at.strftime("%Y-%m-%d %H:%M:%S.%f")
@@ -62,6 +63,8 @@ def duck_replay(spark, root):
             con.execute(f"CREATE OR REPLACE TABLE next_{name} AS {sql.replace(R.PARAMS_CTE, lit)}")
         for name in ("staged", "valid", "rejected"):
             con.execute(f"CREATE OR REPLACE TABLE {name}_trades AS SELECT * FROM next_{name}")
+        metrics[int(p.label)] = tuple(con.sql(R.TRADE_METRICS_SQL).fetchall()[0])
+    con.metrics = metrics
     return con
 
 
@@ -79,3 +82,17 @@ def test_replay_matches_step_by_step_sql(spark, folder):
     store = runs.replay(spark, root)
     raw_rows = store.raw(store.head()).count()
     assert raw_rows == con.sql("SELECT count(*) FROM raw_trades").fetchall()[0][0]
+    history = {r["run_id"]: (r["total"], r["active"], r["expired"], r["rejected"]) for r in runs.run_metrics_history(spark, root).collect()}
+    assert history == con.metrics
+
+
+@pytest.mark.parametrize("folder", ["sf0.001"])
+def test_late_arrival_report_agrees_with_the_replay(spark, folder):
+    root = data_dir(folder)
+    store = runs.replay(spark, root)
+    loaded_by = {}
+    for c in store.known_commits():
+        for f in c.loaded or []:
+            loaded_by.setdefault(f["file_name"], int(c.label))
+    report = runs.late_arrival_replay(spark, root).where("loaded_by_run is not null").collect()
+    assert {r["file_name"]: r["loaded_by_run"] for r in report} == loaded_by
