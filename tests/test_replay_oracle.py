@@ -64,8 +64,7 @@ def duck_replay(spark, root):
         for name in ("staged", "valid", "rejected"):
             con.execute(f"CREATE OR REPLACE TABLE {name}_trades AS SELECT * FROM next_{name}")
         metrics[int(p.label)] = tuple(con.sql(R.TRADE_METRICS_SQL).fetchall()[0])
-    con.metrics = metrics
-    return con
+    return con, metrics
 
 
 def bag(rows):
@@ -75,7 +74,7 @@ def bag(rows):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_replay_matches_step_by_step_sql(spark, folder):
     root = data_dir(folder)
-    con = duck_replay(spark, root)
+    con, metrics = duck_replay(spark, root)
     assert bag(runs.replay_run_schedule(spark, root).collect()) == bag(con.sql("SELECT * FROM valid_trades").fetchall())
     assert bag(runs.replay_rejected_log(spark, root).collect()) == bag(con.sql("SELECT * FROM rejected_trades").fetchall())
     assert bag(runs.replay_staged_layer(spark, root).collect()) == bag(con.sql("SELECT * FROM staged_trades").fetchall())
@@ -83,7 +82,7 @@ def test_replay_matches_step_by_step_sql(spark, folder):
     raw_rows = store.raw(store.head()).count()
     assert raw_rows == con.sql("SELECT count(*) FROM raw_trades").fetchall()[0][0]
     history = {r["run_id"]: (r["total"], r["active"], r["expired"], r["rejected"]) for r in runs.run_metrics_history(spark, root).collect()}
-    assert history == con.metrics
+    assert history == metrics
 
 
 @pytest.mark.parametrize("folder", ["sf0.001"])
