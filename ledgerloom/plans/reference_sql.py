@@ -335,3 +335,17 @@ FROM (SELECT DISTINCT etl_date FROM run_schedule WHERE etl_date IS NOT NULL) d
 LEFT JOIN names n ON n.file_name IN ('trades_' || strftime(d.etl_date, '%Y-%m-%d') || '.csv',
                                      'trades_' || strftime(d.etl_date, '%Y-%m-%d') || '.csv.gz')
 GROUP BY d.etl_date"""
+
+RUN_OUTCOME_SQL = f"""{_RUN}, {ANNOTATED_CTE}, {KEPT_CTE}, {NEW_REJECTIONS_CTE}, after_valid AS (
+  SELECT CASE WHEN maturity_date < p.a THEN 'EXPIRED' ELSE trade_status END AS trade_status FROM (
+    SELECT {VALID_COLS} FROM valid_trades v WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.trade_id = v.trade_id)
+    UNION ALL SELECT {VALID_COLS} FROM kept
+  ), p
+), after_rejected AS (
+  SELECT trade_id FROM rejected_trades r
+  WHERE NOT EXISTS (SELECT 1 FROM new_rejections n WHERE n.trade_id = r.trade_id AND n.version = r.version)
+  UNION ALL SELECT trade_id FROM new_rejections
+)
+SELECT 'Active' AS status, (SELECT count(*) FROM after_valid WHERE trade_status = 'ACTIVE') AS count
+UNION ALL SELECT 'Expired', (SELECT count(*) FROM after_valid WHERE trade_status = 'EXPIRED')
+UNION ALL SELECT 'Rejected', (SELECT count(*) FROM after_rejected)"""

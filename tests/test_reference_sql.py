@@ -60,6 +60,7 @@ PAIRS = {
     "file_date": R.FILE_DATE_SQL,
     "load_once": R.LOAD_ONCE_SQL,
     "batch_presence": R.BATCH_PRESENCE_SQL,
+    "run_outcome": R.RUN_OUTCOME_SQL,
 }
 
 
