@@ -35,7 +35,7 @@ from ledgerloom.operators.checks import CHECKS, DataCheckError, check_suite, fai
 from ledgerloom.operators.cleanse import stage_batch
 from ledgerloom.operators.metrics import trade_metrics
 from ledgerloom.plans.store import Commit, LayerStore
-from ledgerloom.sources.landing import scan_landing, select_loads
+from ledgerloom.sources.landing import batch_presence, scan_landing, select_loads, visible_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +70,24 @@ class RunResult:
         return failed_checks(self.checks)
 
 
+class MissingBatchFile(RuntimeError):
+    """Raised when a run requires its exact daily file and it has not arrived."""
+
+
+def require_daily_file(store: LayerStore, head: Commit, params: RunParams, landing: Landing) -> None:
+    """Fail the run when ``trades_<etl_date>.csv`` (or ``.gz``) was neither loaded nor landed with content.
+
+    Only arrivals visible at the run's start count; a zero-byte file counts as missing.
+    """
+    spark = store.spark
+    dates = spark.createDataFrame([(params.etl_date,)], "etl_date date")
+    visible = visible_arrivals(landing.landed_files, params.started_at)
+    raw_names = store.ledger(head).select(F.col("file_name").alias("source_file"))
+    present = batch_presence(dates, raw_names, visible, landing.file_lines).first()
+    if present is None or not present["present"]:
+        raise MissingBatchFile(f"no daily file for {params.etl_date}")
+
+
 class RunStopped(RuntimeError):
     """Raised by a step hook to stop a run part way (used to exercise recovery)."""
 
@@ -165,6 +183,7 @@ def run_batch(
     *,
     full_refresh: bool = False,
     strict: bool = False,
+    require_file: bool = False,
     on_step: StepHook | None = None,
 ) -> RunResult:
     """Run one batch date against the store's latest commit and commit the result.
@@ -172,8 +191,9 @@ def run_batch(
     ``landing`` None skips ingestion (the run stages what raw already holds).
     ``full_refresh`` rebuilds staged, valid and rejected from the window alone,
     with no stored version guard.  ``strict`` raises ``DataCheckError`` when a
-    check fails; the tables stay written either way.  ``on_step`` is called
-    after each write with the step's name.
+    check fails; the tables stay written either way.  ``require_file`` fails
+    the run before any write when its exact daily file is missing.
+    ``on_step`` is called after each write with the step's name.
     """
     head = store.latest()
     if head is None:
@@ -181,6 +201,10 @@ def run_batch(
     seq = head.seq + 1
     E, A, N = params.etl_date, params.as_of, params.now
 
+    if require_file:
+        if landing is None:
+            raise ValueError("require_file needs the landing")
+        require_daily_file(store, head, params, landing)
     loaded: list[dict] = []
     if landing is not None:
         loaded = write_landing_load(store, head, seq, params, landing)

@@ -153,3 +153,16 @@ def test_rerun_changes_nothing(spark, three_runs):
     after = {name: sorted(map(tuple, df.collect())) for name, df in store.layers(res.commit).items() if name != S.RAW_TABLE}
     assert store.raw(res.commit).count() == raw_before
     assert before == after
+
+
+def test_a_missing_daily_file_fails_the_run_before_any_write(spark, tmp_path):
+    from ledgerloom.plans.daily import MissingBatchFile
+
+    store = LayerStore(spark, str(tmp_path / "missing"))
+    store.initialize(raw=None, staged=None, valid=None, rejected=None)
+    land = landing(spark)
+    with pytest.raises(MissingBatchFile):
+        run_batch(store, params(17), land, require_file=True)
+    assert store.head().seq == 0
+    res = run_batch(store, params(14), land, require_file=True)
+    assert res.commit.seq == 1
