@@ -166,3 +166,16 @@ def test_a_missing_daily_file_fails_the_run_before_any_write(spark, tmp_path):
     assert store.head().seq == 0
     res = run_batch(store, params(14), land, require_file=True)
     assert res.commit.seq == 1
+
+
+def test_versions_never_decrease_and_rejections_never_vanish(three_runs):
+    store, _, _ = three_runs
+    commits = sorted(store.known_commits(), key=lambda c: c.seq)
+    prev_versions: dict = {}
+    prev_rejected: set = set()
+    for c in commits:
+        versions = {r["trade_id"]: r["version"] for r in store.valid(c).collect()}
+        rejected = {(r["trade_id"], r["version"]) for r in store.rejected(c).collect()}
+        assert all(versions.get(t, -1) >= v for t, v in prev_versions.items()), c.seq
+        assert prev_rejected <= rejected, c.seq
+        prev_versions, prev_rejected = versions, rejected
