@@ -112,8 +112,6 @@ def write_landing_load(
         landing.landed_files, store.ledger(head), params.etl_date, params.started_at, params.lookback
     ).select("file_id", "file_name")
     files = [{"file_name": r["file_name"], "file_id": r["file_id"]} for r in loads.collect()]
-    if not files:
-        return files
     chosen = store.spark.createDataFrame(
         [(f["file_id"], f["file_name"]) for f in files], "file_id bigint, file_name string"
     )
