@@ -335,9 +335,12 @@ def csv_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_file_select(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
-    """Rows of the landed files named for a run's batch date or the day before (no ledger)."""
+    """Rows of the landed files named for a run's batch date or the day before (no ledger).
+
+    Defaults to the latest scheduled run, whose window the landing serves.
+    """
     inputs = TradeInputs(spark, root)
-    p = _params(inputs, params)
+    p = params if params is not None else scheduled_runs(inputs)[-1]
     files = lnd.window_arrivals(inputs.landed_files, p.etl_date, p.lookback)
     return lnd.scan_landing(files, inputs.file_lines)
 

@@ -91,3 +91,33 @@ def test_files_on_storage_match_line_parsing(spark, tmp_path):
         ("B", "2", "CP", "1.00", "USD", "2027-01-01", "2026-08-14", dt.date(2026, 8, 15), "trades_2026-08-15_late.csv.gz"),
     ]
     assert read_feed_files(spark, str(tmp_path)).count() == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_window_selection_and_ingest_follow_their_rules(spark, folder):
+    import datetime as dt
+
+    from ledgerloom.plans import runs
+    from ledgerloom.plans.jobs import scheduled_runs
+    from ledgerloom.sources.tables import TradeInputs
+
+    root = data_dir(folder)
+    inputs = TradeInputs(spark, root)
+    p = scheduled_runs(inputs)[-1]
+    wanted = [f"trades_{p.etl_date - dt.timedelta(days=1)}", f"trades_{p.etl_date}"]
+    files = inputs.landed_files.collect()
+    in_window = {f["file_id"] for f in files if any(w in f["file_name"] for w in wanted)}
+    lines = [(r["file_id"], r["line_no"], r["text"]) for r in inputs.file_lines.dropDuplicates(["file_id", "line_no"]).collect()]
+    want = python_scan([(f["file_id"], f["file_name"]) for f in files if f["file_id"] in in_window], lines)
+    got = sorted((tuple(r) for r in jobs.window_file_select(spark, root).collect()), key=repr)
+    assert got == want
+
+    loaded = {r["source_file"] for r in inputs.raw.select("source_file").distinct().collect()}
+    t = p.started_at.replace(tzinfo=dt.timezone.utc)
+    visible = sorted((f for f in files if f["arrived_at"].astimezone(dt.timezone.utc) <= t), key=lambda f: (f["arrived_at"], f["file_id"]))
+    first = {}
+    for f in visible:
+        first.setdefault(f["file_name"], f)
+    chosen = [(f["file_id"], f["file_name"]) for f in first.values() if f["file_id"] in in_window and f["file_name"] not in loaded]
+    got = sorted((tuple(r) for r in runs.ingest_landing(spark, root).collect()), key=repr)
+    assert got == python_scan(chosen, lines)
