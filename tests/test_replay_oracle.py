@@ -27,43 +27,55 @@ def literal_params(p) -> str:
     )
 
 
-def duck_replay(spark, root):
+def duck_replay(spark, root, run_list=None, ingest=True, base_raw=True):
+    """Replay runs step by step in DuckDB; returns the connection and per-run dashboard counts.
+
+    ``run_list`` defaults to run_schedule; ``ingest`` False stages what raw holds;
+    ``base_raw`` False starts from an empty raw table.
+    """
     inputs = TradeInputs(spark, root)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ("raw_trades", "staged_trades", "valid_trades", "rejected_trades", "landed_files"):
         con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    if not base_raw:
+        con.execute("DELETE FROM raw_trades")
     rows = lnd.parse_records(lnd.data_lines(inputs.file_lines)).select("file_id", "line_no", *lnd.S.FEED_FIELDS).toPandas()
     con.register("landing_rows_df", rows)
     con.execute("CREATE TABLE landing_rows AS SELECT * FROM landing_rows_df")
     con.execute("CREATE TABLE ledger AS SELECT DISTINCT source_file AS file_name FROM raw_trades WHERE source_file IS NOT NULL")
     metrics = {}
-    for p in scheduled_runs(inputs):
+    for p in run_list if run_list is not None else scheduled_runs(inputs):
         d0, d1 = p.etl_date - dt.timedelta(days=1), p.etl_date
-        t = p.started_at.strftime("%Y-%m-%d %H:%M:%S.%f")
-        con.execute(
-            f"""CREATE OR REPLACE TABLE loads AS
-            SELECT file_id, file_name FROM (
-              SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY arrived_at, file_id) AS rn
-              FROM landed_files WHERE arrived_at <= TIMESTAMPTZ '{t}+00'
-            ) WHERE rn = 1
-              AND (contains(file_name, 'trades_{d0}') OR contains(file_name, 'trades_{d1}'))
-              AND file_name NOT IN (SELECT file_name FROM ledger)"""
-        )
-        con.execute(
-            """INSERT INTO raw_trades
-            SELECT r.trade_id, r.version, r.counterparty, r.notional, r.currency, r.maturity_date, r.execution_date,
-              CAST(try_strptime(nullif(regexp_extract(l.file_name, 'trades_([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), ''), '%Y-%m-%d') AS DATE),
-              l.file_name
-            FROM landing_rows r JOIN loads l USING (file_id)"""
+        visible = (
+            f"WHERE arrived_at <= TIMESTAMPTZ '{p.started_at.strftime('%Y-%m-%d %H:%M:%S.%f')}+00'"
+            if p.started_at is not None
+            else ""
         )
-        con.execute("INSERT INTO ledger SELECT file_name FROM loads")
+        if ingest:
+            con.execute(
+                f"""CREATE OR REPLACE TABLE loads AS
+                SELECT file_id, file_name FROM (
+                  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY arrived_at, file_id) AS rn
+                  FROM landed_files {visible}
+                ) WHERE rn = 1
+                  AND (contains(file_name, 'trades_{d0}') OR contains(file_name, 'trades_{d1}'))
+                  AND file_name NOT IN (SELECT file_name FROM ledger)"""
+            )
+            con.execute(
+                """INSERT INTO raw_trades
+                SELECT r.trade_id, r.version, r.counterparty, r.notional, r.currency, r.maturity_date, r.execution_date,
+                  CAST(try_strptime(nullif(regexp_extract(l.file_name, 'trades_([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), ''), '%Y-%m-%d') AS DATE),
+                  l.file_name
+                FROM landing_rows r JOIN loads l USING (file_id)"""
+            )
+            con.execute("INSERT INTO ledger SELECT file_name FROM loads")
         lit = literal_params(p)
         for name, sql in (("staged", R.STAGE_WINDOW_SQL), ("valid", R.ACCEPT_VALID_SQL), ("rejected", R.LOG_REJECTIONS_SQL)):
             con.execute(f"CREATE OR REPLACE TABLE next_{name} AS {sql.replace(R.PARAMS_CTE, lit)}")
         for name in ("staged", "valid", "rejected"):
             con.execute(f"CREATE OR REPLACE TABLE {name}_trades AS SELECT * FROM next_{name}")
-        metrics[int(p.label)] = tuple(con.sql(R.TRADE_METRICS_SQL).fetchall()[0])
+        metrics[p.label] = tuple(con.sql(R.TRADE_METRICS_SQL).fetchall()[0])
     return con, metrics
 
 
@@ -81,7 +93,7 @@ def test_replay_matches_step_by_step_sql(spark, folder):
     store = runs.replay(spark, root)
     raw_rows = store.raw(store.head()).count()
     assert raw_rows == con.sql("SELECT count(*) FROM raw_trades").fetchall()[0][0]
-    history = {r["run_id"]: (r["total"], r["active"], r["expired"], r["rejected"]) for r in runs.run_metrics_history(spark, root).collect()}
+    history = {str(r["run_id"]): (r["total"], r["active"], r["expired"], r["rejected"]) for r in runs.run_metrics_history(spark, root).collect()}
     assert history == metrics
 
 
@@ -95,3 +107,17 @@ def test_late_arrival_report_agrees_with_the_replay(spark, folder):
             loaded_by.setdefault(f["file_name"], int(c.label))
     report = runs.late_arrival_replay(spark, root).where("loaded_by_run is not null").collect()
     assert {r["file_name"]: r["loaded_by_run"] for r in report} == loaded_by
+
+
+def test_catch_up_range_matches_step_by_step_sql(spark):
+    from ledgerloom.plans.daily import RunParams
+
+    root = data_dir("sf0.001")
+    dates = sorted({r.etl_date for r in scheduled_runs(TradeInputs(spark, root))})
+    first, last = dates[0], dates[-1]
+    run_list = [
+        RunParams(d, d, dt.datetime.combine(d, dt.time(23, 59, 59)), None, label=d.isoformat())
+        for d in (first + dt.timedelta(days=i) for i in range((last - first).days + 1))
+    ]
+    con, _ = duck_replay(spark, root, run_list)
+    assert bag(runs.catch_up_range(spark, root).collect()) == bag(con.sql("SELECT * FROM valid_trades").fetchall())
