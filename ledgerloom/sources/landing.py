@@ -2,7 +2,7 @@
 
 Feed files are parsed line by line with Spark's own CSV parser (``from_csv``),
 so a landing of any size is parsed in parallel across executors with no file
-staging and no driver work.  The rules are those of reading the files with
+staging and no work on the Spark driver.  The rules are those of reading the files with
 ``header`` and standard quoting:
 
 * the first line of every file is a header and is skipped, whatever it holds;
