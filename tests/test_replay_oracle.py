@@ -27,7 +27,7 @@ def literal_params(p) -> str:
     )
 
 
-def duck_replay(spark, root, run_list=None, ingest=True, base_raw=True):
+def duck_replay(spark, root, run_list=None, ingest=True, base_raw=True, empty_layers=False):
     """Replay runs step by step in DuckDB; returns the connection and per-run dashboard counts.
 
     ``run_list`` defaults to run_schedule; ``ingest`` False stages what raw holds;
@@ -40,6 +40,9 @@ def duck_replay(spark, root, run_list=None, ingest=True, base_raw=True):
         con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     if not base_raw:
         con.execute("DELETE FROM raw_trades")
+    if empty_layers:
+        for t in ("staged_trades", "valid_trades", "rejected_trades"):
+            con.execute(f"DELETE FROM {t}")
     rows = lnd.parse_records(lnd.data_lines(inputs.file_lines)).select("file_id", "line_no", *lnd.S.FEED_FIELDS).toPandas()
     con.register("landing_rows_df", rows)
     con.execute("CREATE TABLE landing_rows AS SELECT * FROM landing_rows_df")
@@ -121,3 +124,30 @@ def test_catch_up_range_matches_step_by_step_sql(spark):
     ]
     con, _ = duck_replay(spark, root, run_list)
     assert bag(runs.catch_up_range(spark, root).collect()) == bag(con.sql("SELECT * FROM valid_trades").fetchall())
+
+
+def test_single_runs_match_step_by_step_sql(spark):
+    from ledgerloom.plans.daily import RunParams
+
+    root = data_dir("sf0.001")
+    schedule = scheduled_runs(TradeInputs(spark, root))
+    first, last = schedule[0], schedule[-1]
+    valid = "SELECT * FROM valid_trades"
+
+    con, _ = duck_replay(spark, root, [first])
+    assert bag(runs.daily_run(spark, root).collect()) == bag(con.sql(valid).fetchall())
+
+    con, _ = duck_replay(spark, root, [first], ingest=False, empty_layers=True)
+    assert bag(runs.full_refresh(spark, root).collect()) == bag(con.sql(valid).fetchall())
+
+    dates = sorted({r.etl_date for r in schedule})
+    later_run = next(r for r in schedule if r.etl_date == dates[1])
+    later = RunParams(later_run.etl_date, later_run.as_of, later_run.now, None, label="later")
+    earlier = RunParams(dates[0], later.as_of, later.now + dt.timedelta(hours=1), None, label="backfill")
+    con, _ = duck_replay(spark, root, [later, earlier], ingest=False)
+    assert bag(runs.backfill_date(spark, root).collect()) == bag(con.sql(valid).fetchall())
+
+    con, _ = duck_replay(spark, root, [last])
+    counts = {r["table_name"]: r["row_count"] for r in runs.resume_after_failure(spark, root).collect()}
+    for t in ("raw_trades", "staged_trades", "valid_trades", "rejected_trades"):
+        assert counts[t] == con.sql(f"SELECT count(*) FROM {t}").fetchall()[0][0], t
