@@ -349,3 +349,44 @@ RUN_OUTCOME_SQL = f"""{_RUN}, {ANNOTATED_CTE}, {KEPT_CTE}, {NEW_REJECTIONS_CTE},
 SELECT 'Active' AS status, (SELECT count(*) FROM after_valid WHERE trade_status = 'ACTIVE') AS count
 UNION ALL SELECT 'Expired', (SELECT count(*) FROM after_valid WHERE trade_status = 'EXPIRED')
 UNION ALL SELECT 'Rejected', (SELECT count(*) FROM after_rejected)"""
+
+LANDING_INVENTORY_SQL = """WITH lines AS (
+  SELECT DISTINCT ON (file_id, line_no) file_id, line_no, text FROM file_lines
+), sizes AS (
+  SELECT file_id, count(*) AS line_count,
+    count(*) FILTER (WHERE line_no > 1 AND regexp_replace(text, '\\r$', '') <> '') AS data_rows
+  FROM lines GROUP BY file_id
+)
+SELECT f.file_id, f.file_name,
+  CAST(try_strptime(nullif(regexp_extract(f.file_name, 'trades_([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), ''), '%Y-%m-%d') AS DATE) AS name_date,
+  coalesce(s.line_count, 0) AS line_count, coalesce(s.data_rows, 0) AS data_rows,
+  row_number() OVER (PARTITION BY f.file_name ORDER BY f.arrived_at, f.file_id) = 1 AS first_arrival,
+  f.file_name IN (SELECT source_file FROM raw_trades WHERE source_file IS NOT NULL) AS already_loaded
+FROM landed_files f LEFT JOIN sizes s USING (file_id)"""
+
+STATE_DIFF_SQL = f"""{_RUN}, {ANNOTATED_CTE}, {KEPT_CTE}, after AS (
+  SELECT trade_id, version FROM valid_trades v WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.trade_id = v.trade_id)
+  UNION ALL SELECT trade_id, version FROM kept
+)
+SELECT a.trade_id,
+  CASE
+    WHEN b.trade_id IS NULL THEN 'inserted'
+    WHEN k.trade_id IS NOT NULL THEN 'replaced'
+    WHEN b.trade_status = 'ACTIVE' AND b.maturity_date < p.a THEN 'expired'
+    ELSE 'unchanged'
+  END AS change,
+  b.version AS old_version, a.version AS new_version
+FROM after a CROSS JOIN p
+LEFT JOIN valid_trades b ON b.trade_id = a.trade_id
+LEFT JOIN kept k ON k.trade_id = a.trade_id"""
+
+STREAM_FEED_COUNTS_SQL = f"""SELECT etl_date, {_text('currency', 'USD')} AS currency, count(*) AS rows
+FROM raw_trades GROUP BY ALL"""
+
+STREAM_VALIDITY_COUNTS_SQL = f"""SELECT etl_date,
+  CASE WHEN m IS NULL THEN 'INVALID_MATURITY_DATE' WHEN m < e THEN 'MATURITY_BEFORE_EXECUTION' ELSE 'PASSES' END AS outcome,
+  count(*) AS rows
+FROM (SELECT etl_date, {_date('maturity_date')} AS m, coalesce({_date('execution_date')}, etl_date) AS e FROM raw_trades)
+GROUP BY ALL"""
+
+STREAM_LATEST_DELIVERY_SQL = DEDUP_LATEST_DELIVERY_SQL

@@ -61,6 +61,8 @@ PAIRS = {
     "load_once": R.LOAD_ONCE_SQL,
     "batch_presence": R.BATCH_PRESENCE_SQL,
     "run_outcome": R.RUN_OUTCOME_SQL,
+    "landing_inventory": R.LANDING_INVENTORY_SQL,
+    "state_diff": R.STATE_DIFF_SQL,
 }
 
 
