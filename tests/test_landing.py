@@ -121,3 +121,38 @@ def test_window_selection_and_ingest_follow_their_rules(spark, folder):
     chosen = [(f["file_id"], f["file_name"]) for f in first.values() if f["file_id"] in in_window and f["file_name"] not in loaded]
     got = sorted((tuple(r) for r in runs.ingest_landing(spark, root).collect()), key=repr)
     assert got == python_scan(chosen, lines)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_tolerant_load_counts_match_python_reading(spark, folder):
+    from ledgerloom.sources.tables import TradeInputs
+
+    root = data_dir(folder)
+    inputs = TradeInputs(spark, root)
+    want = {r["file_id"]: [0, 0, 0, 0] for r in inputs.landed_files.collect()}
+    for r in inputs.file_lines.dropDuplicates(["file_id", "line_no"]).collect():
+        if r["line_no"] == 1 or r["file_id"] not in want:
+            continue
+        text = r["text"][:-1] if r["text"].endswith("\r") else r["text"]
+        c = want[r["file_id"]]
+        if text == "":
+            c[3] += 1
+            continue
+        n = len(next(csv.reader([text])))
+        c[0] += 1
+        c[1] += n < 7
+        c[2] += n > 7
+    got = {r["file_id"]: [r["data_rows"], r["short_rows"], r["long_rows"], r["blank_lines"]] for r in jobs.tolerant_load(spark, root).collect()}
+    assert got == want
+
+
+def test_raw_append_keeps_raw_and_adds_the_load(spark):
+    from ledgerloom.plans import runs
+
+    root = data_dir("sf0.001")
+    from ledgerloom.sources.tables import TradeInputs
+
+    raw = TradeInputs(spark, root).raw
+    added = runs.ingest_landing(spark, root)
+    got = sorted((tuple(r) for r in runs.raw_append(spark, root).collect()), key=repr)
+    assert got == sorted((tuple(r) for r in raw.unionByName(added).collect()), key=repr)

@@ -48,6 +48,7 @@ def duck_replay(spark, root, run_list=None, ingest=True, base_raw=True, empty_la
     con.execute("CREATE TABLE landing_rows AS SELECT * FROM landing_rows_df")
     con.execute("CREATE TABLE ledger AS SELECT DISTINCT source_file AS file_name FROM raw_trades WHERE source_file IS NOT NULL")
     metrics = {}
+    statuses = [dict(con.sql("SELECT trade_id, trade_status FROM valid_trades").fetchall())]
     for p in run_list if run_list is not None else scheduled_runs(inputs):
         d0, d1 = p.etl_date - dt.timedelta(days=1), p.etl_date
         visible = (
@@ -79,7 +80,8 @@ def duck_replay(spark, root, run_list=None, ingest=True, base_raw=True, empty_la
         for name in ("staged", "valid", "rejected"):
             con.execute(f"CREATE OR REPLACE TABLE {name}_trades AS SELECT * FROM next_{name}")
         metrics[p.label] = tuple(con.sql(R.TRADE_METRICS_SQL).fetchall()[0])
-    return con, metrics
+        statuses.append(dict(con.sql("SELECT trade_id, trade_status FROM valid_trades").fetchall()))
+    return con, metrics, statuses
 
 
 def bag(rows):
@@ -89,7 +91,7 @@ def bag(rows):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_replay_matches_step_by_step_sql(spark, folder):
     root = data_dir(folder)
-    con, metrics = duck_replay(spark, root)
+    con, metrics, statuses = duck_replay(spark, root)
     assert bag(runs.replay_run_schedule(spark, root).collect()) == bag(con.sql("SELECT * FROM valid_trades").fetchall())
     assert bag(runs.replay_rejected_log(spark, root).collect()) == bag(con.sql("SELECT * FROM rejected_trades").fetchall())
     assert bag(runs.replay_staged_layer(spark, root).collect()) == bag(con.sql("SELECT * FROM staged_trades").fetchall())
@@ -98,6 +100,19 @@ def test_replay_matches_step_by_step_sql(spark, folder):
     assert raw_rows == con.sql("SELECT count(*) FROM raw_trades").fetchall()[0][0]
     history = {str(r["run_id"]): (r["total"], r["active"], r["expired"], r["rejected"]) for r in runs.run_metrics_history(spark, root).collect()}
     assert history == metrics
+    transitions = {}
+    for before, after in zip(statuses, statuses[1:]):
+        for t, st in after.items():
+            prev = before.get(t)
+            e, r = transitions.get(t, (0, 0))
+            if prev == "ACTIVE" and st == "EXPIRED":
+                e += 1
+            if prev == "EXPIRED" and st == "ACTIVE":
+                r += 1
+            transitions[t] = (e, r)
+    want = {t: v for t, v in transitions.items() if v != (0, 0)}
+    got = {r["trade_id"]: (r["expirations"], r["reactivations"]) for r in runs.status_transitions(spark, root).collect()}
+    assert got == want
 
 
 @pytest.mark.parametrize("folder", ["sf0.001"])
@@ -122,7 +137,7 @@ def test_catch_up_range_matches_step_by_step_sql(spark):
         RunParams(d, d, dt.datetime.combine(d, dt.time(23, 59, 59)), None, label=d.isoformat())
         for d in (first + dt.timedelta(days=i) for i in range((last - first).days + 1))
     ]
-    con, _ = duck_replay(spark, root, run_list)
+    con, _, _ = duck_replay(spark, root, run_list)
     assert bag(runs.catch_up_range(spark, root).collect()) == bag(con.sql("SELECT * FROM valid_trades").fetchall())
 
 
@@ -134,20 +149,20 @@ def test_single_runs_match_step_by_step_sql(spark):
     first, last = schedule[0], schedule[-1]
     valid = "SELECT * FROM valid_trades"
 
-    con, _ = duck_replay(spark, root, [first])
+    con, _, _ = duck_replay(spark, root, [first])
     assert bag(runs.daily_run(spark, root).collect()) == bag(con.sql(valid).fetchall())
 
-    con, _ = duck_replay(spark, root, [first], ingest=False, empty_layers=True)
+    con, _, _ = duck_replay(spark, root, [first], ingest=False, empty_layers=True)
     assert bag(runs.full_refresh(spark, root).collect()) == bag(con.sql(valid).fetchall())
 
     dates = sorted({r.etl_date for r in schedule})
     later_run = next(r for r in schedule if r.etl_date == dates[1])
     later = RunParams(later_run.etl_date, later_run.as_of, later_run.now, None, label="later")
     earlier = RunParams(dates[0], later.as_of, later.now + dt.timedelta(hours=1), None, label="backfill")
-    con, _ = duck_replay(spark, root, [later, earlier], ingest=False)
+    con, _, _ = duck_replay(spark, root, [later, earlier], ingest=False)
     assert bag(runs.backfill_date(spark, root).collect()) == bag(con.sql(valid).fetchall())
 
-    con, _ = duck_replay(spark, root, [last])
+    con, _, _ = duck_replay(spark, root, [last])
     counts = {r["table_name"]: r["row_count"] for r in runs.resume_after_failure(spark, root).collect()}
     for t in ("raw_trades", "staged_trades", "valid_trades", "rejected_trades"):
         assert counts[t] == con.sql(f"SELECT count(*) FROM {t}").fetchall()[0][0], t
