@@ -140,10 +140,15 @@ def classify(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     originals = sketches.groupBy("copy").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"))
     buckets = persist(originals.select("id", "n", F.explode("bands").alias("band")))
-    leaders = buckets.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("size")).filter("size > 1").drop("size")
-    members = persist(buckets.join(leaders, "band"))
-
-    # Every member of a bucket is held against its leader first.
+    crowded = buckets.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = persist(buckets.join(crowded, "band"))
+    company = shared.groupBy("id").agg(F.sum("size").alias("company"))
+    ranked = shared.join(company, "id")
+    leaders = ranked.groupBy("band").agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("leader"))
+    members = persist(shared.select("band", "id", "n").join(leaders, "band"))
+
+    # Every member of a bucket is held against its leader first: the one with the most company in
+    # all its buckets, which in a group of edited copies is their original.
     led = members.filter("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
     links = persist(verified(documents, led, threshold))
     classes = connect(links)
