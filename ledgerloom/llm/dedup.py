@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from ledgerloom.llm.decontam import shingles
 #: 20 bands of 4 coordinates miss one pair in 30,000 at a similarity of 0.8, and fewer above it.
 BANDS, ROWS = 20, 4
 COORDINATES = BANDS * ROWS
+#: Rows of the blocks in which the members of a group are compared, and elements compared at once.
+APART_BLOCK, MEMBER_BLOCK, COLUMNS = 128, 512, 8192
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -136,16 +139,16 @@ def classify(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     copy = F.when(F.size("hashes") > 0, F.xxhash64("hashes")).otherwise(F.xxhash64(text))
     hashed = documents.filter("doc_id is not null").select("doc_id", "text", shingles(F.col("text")).alias("hashes"))
-    sketches = persist(hashed.select("doc_id", copy.alias("copy"), F.size("hashes").alias("n"), band_keys("hashes").alias("bands")))
+    sketches = persist(hashed.select("doc_id", copy.alias("copy"), band_keys("hashes").alias("bands")))
 
-    originals = sketches.groupBy("copy").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"))
-    buckets = persist(originals.select("id", "n", F.explode("bands").alias("band")))
+    originals = sketches.groupBy("copy").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+    buckets = persist(originals.select("id", F.explode("bands").alias("band")))
     crowded = buckets.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     shared = persist(buckets.join(crowded, "band"))
     company = shared.groupBy("id").agg(F.sum("size").alias("company"))
     ranked = shared.join(company, "id")
     leaders = ranked.groupBy("band").agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("leader"))
-    members = persist(shared.select("band", "id", "n").join(leaders, "band"))
+    members = persist(shared.select("band", "id").join(leaders, "band").select("id", "leader").distinct())
 
     # Every member of a bucket is held against its leader first: the one with the most company in
     # all its buckets, which in a group of edited copies is their original.
@@ -154,25 +157,83 @@ def classify(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     classes = connect(links)
 
     # Then only members of different classes can hide a link; one of them is not in the leader's class.
-    placed = members.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("class", F.coalesce("root", "id"))
-    own = placed.filter("id = leader").select("band", F.col("class").alias("leader_class"))
-    placed = persist(placed.select("band", "id", "n", "class", "leader"))
-    apart = placed.join(own, "band").filter("class != leader_class")
-    other = placed.select("band", F.col("id").alias("b"), F.col("n").alias("other_n"), F.col("class").alias("other_class"), F.col("leader").alias("other_leader"))
-    can_match = (F.col("n") >= threshold * F.col("other_n")) & (F.col("other_n") >= threshold * F.col("n"))
-    left = apart.join(other, "band").filter((F.col("class") != F.col("other_class")) & can_match & (F.col("b") != F.col("leader")))
-    more = verified(documents, left.select(F.col("id").alias("a"), "b"), threshold)
-    classes = connect(classes.toDF("a", "b").union(more))
+    placed = members.join(classes.withColumnRenamed("node", "id"), "id", "left")
+    placed = persist(placed.select("id", "leader", F.coalesce("root", "id").alias("class")))
+    classes = connect(classes.toDF("a", "b").union(hidden_links(documents, placed, threshold)))
 
     of_copy = originals.select("copy", "id").join(classes.withColumnRenamed("node", "id"), "id", "left")
     return sketches.select("doc_id", "copy").join(of_copy, "copy").select("doc_id", F.coalesce("root", "id").alias("class_id"))
 
 
+def bags_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingles of the documents whose ``id`` is asked for: ``id`` and ``bag``."""
+    texts = documents.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return texts.select(F.col("doc_id").alias("id"), shingles(F.col("text")).alias("bag"))
+
+
 def verified(documents: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a``, ``b`` of document ids whose similarity reaches the threshold."""
-    pairs = persist(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    bags = persist(texts.select("doc_id", shingles(F.col("text")).alias("bag")))
+    pairs = persist(pairs.distinct())
+    bags = persist(bags_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("id"))))
     both = pairs.join(bags.toDF("a", "a_bag"), "a").join(bags.toDF("b", "b_bag"), "b")
     return both.filter(similarity("a_bag", "b_bag") >= threshold).select("a", "b")
+
+
+def hidden_links(documents: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` between members of one leader's buckets that are in different classes.
+
+    ``placed`` has each member's ``id``, ``leader`` and ``class``.  Members outside the leader's
+    class are held against all others in blocks of bounded size, so that a large group is shared
+    by many tasks and only its links leave them.
+    """
+    own = placed.filter("id = leader").select("leader", F.col("class").alias("leader_class"))
+    judged = placed.filter("id != leader").join(own, "leader").withColumn("apart", F.col("class") != F.col("leader_class"))
+    groups = judged.groupBy("leader").agg(
+        F.ceil(F.sum(F.col("apart").cast("int")) / APART_BLOCK).cast("int").alias("apart_blocks"),
+        F.ceil(F.count("*") / MEMBER_BLOCK).cast("int").alias("member_blocks"),
+        F.count("*").alias("size"),
+    )
+    open_groups = persist(judged.join(groups.filter("apart_blocks > 0 and size > 1").drop("size"), "leader"))
+    bins = open_groups.count() // MEMBER_BLOCK + 1
+    members = persist(open_groups.join(bags_of(documents, open_groups), "id").withColumn("bin", F.pmod(F.xxhash64("leader"), F.lit(bins))))
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own)
+        spread = rows.select("id", "leader", "class", "bag", "bin", block, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+        columns = ["id", "leader", "class", "bag", "bin", "apart_blocks", "member_blocks"]
+        return spread.select(columns).toDF(*columns)
+
+    keys = ["bin", "apart_blocks", "member_blocks"]
+
+    def compare(apart: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
+        by_leader = dict(list(others.groupby("leader")))
+        for leader, left in apart.groupby("leader"):
+            right = by_leader.get(leader)
+            if right is not None:
+                near = similarities(list(left["bag"]), list(right["bag"])) >= threshold
+                i, j = np.nonzero(near & (left["class"].to_numpy()[:, None] != right["class"].to_numpy()))
+                found.append(pd.DataFrame({"a": left["id"].to_numpy()[i], "b": right["id"].to_numpy()[j]}))
+        return pd.concat(found)
+
+    apart = side(members.filter("apart"), "apart_blocks", "member_blocks").groupBy(*keys)
+    return apart.cogroup(side(members, "member_blocks", "apart_blocks").groupBy(*keys)).applyInPandas(compare, "a long, b long")
+
+
+def similarities(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Weighted Jaccard similarity of every bag on the left with every bag on the right."""
+    bags = [np.sort(b) for b in [*left, *right]]
+    sizes = np.array([len(b) for b in bags])
+    # Equal elements are numbered, which makes the bags sets.
+    numbers = [np.arange(len(b)) - np.searchsorted(b, b) for b in bags]
+    elements = mix(np.concatenate(bags).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15) * np.concatenate(numbers).astype(np.uint64))
+    _, column = np.unique(elements, return_inverse=True)
+    owner, order = np.repeat(np.arange(len(bags)), sizes), np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        holds = np.zeros((len(bags), COLUMNS), np.float32)
+        holds[owner[part], column[part] - start] = 1
+        shared += holds[: len(left)] @ holds[len(left) :].T
+    return shared / np.maximum(sizes[: len(left), None] + sizes[len(left) :] - shared, 1)
