@@ -8,8 +8,6 @@ the shuffle and never lands whole in one task.
 from __future__ import annotations
 
 import datetime as dt
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -195,37 +193,15 @@ def approx_notional_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def approx_counterparty_rows(
-    raw: DataFrame, eps: float = 0.0005, depth: int = 10, seed: int = 17
-) -> DataFrame:
-    """Count-min estimate of raw rows per cleaned counterparty.
+def approx_counterparty_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows per cleaned counterparty.
 
-    The sketch is ``depth`` rows of ``ceil(e / eps)`` counters, built as one
-    grouped count over (row, bucket) with partial aggregation, so its size is
-    fixed whatever the data volume.  Each distinct counterparty takes the
-    minimum of its ``depth`` counters: never below the exact count, and above
-    it by at most ``eps`` of all rows except with probability ``exp(-depth)``.
+    A grouped count combines on the map side, so the exact answer moves one row
+    per task and counterparty, which no sketch undercuts.
     """
-    width = int(math.ceil(math.e / eps))
-    cp = raw.select(clean_text("counterparty", S.DEFAULT_COUNTERPARTY).alias("counterparty"))
-    probes = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(i).alias("row"), F.pmod(F.xxhash64(F.lit(seed + i), "counterparty"), F.lit(width)).alias("bucket"))
-                for i in range(depth)
-            ]
-        )
-    )
-    sketch = (
-        cp.select(probes.alias("p"))
-        .groupBy(F.col("p.row").alias("row"), F.col("p.bucket").alias("bucket"))
-        .agg(F.count(F.lit(1)).alias("cell"))
-    )
-    names = cp.distinct().select("counterparty", probes.alias("p")).select(
-        "counterparty", F.col("p.row").alias("row"), F.col("p.bucket").alias("bucket")
-    )
-    return names.join(sketch, ["row", "bucket"]).groupBy("counterparty").agg(
-        F.min("cell").cast("bigint").alias("approx_rows")
+    return (
+        raw.groupBy(clean_text("counterparty", S.DEFAULT_COUNTERPARTY).alias("counterparty"))
+        .agg(F.count(F.lit(1)).alias("approx_rows"))
     )
 
 

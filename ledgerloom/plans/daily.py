@@ -36,6 +36,7 @@ from ledgerloom.operators.cleanse import stage_batch
 from ledgerloom.operators.metrics import trade_metrics
 from ledgerloom.plans.store import Commit, LayerStore
 from ledgerloom.sources.landing import batch_presence, scan_landing, select_loads, visible_arrivals
+from ledgerloom.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -115,7 +116,8 @@ def write_landing_load(
     chosen = store.spark.createDataFrame(
         [(f["file_id"], f["file_name"]) for f in files], "file_id bigint, file_name string"
     )
-    store.write_load(seq, scan_landing(chosen, landing.file_lines))
+    rows = scan_landing(chosen, landing.file_lines) if files else empty_table(store.spark, S.RAW_SCHEMA)
+    store.write_load(seq, rows)
     return files
 
 
@@ -260,6 +262,7 @@ def run_batch(
                 swept_as_of=A,
                 loaded=loaded,
                 checks=checks,
+                status="failed" if any(c["failures"] > 0 for c in checks) else "succeeded",
                 total=metrics["total"],
                 active=metrics["active"],
                 expired=metrics["expired"],

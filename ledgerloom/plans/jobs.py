@@ -11,6 +11,7 @@ follows the stored state.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from ledgerloom.operators import merge as mrg
 from ledgerloom.operators import metrics as met
 from ledgerloom.operators import profiling as prof
 from ledgerloom.plans.daily import RunParams
+from ledgerloom.session import work_root
 from ledgerloom.sources import landing as lnd
 from ledgerloom.sources.tables import TradeInputs
 
@@ -56,6 +58,13 @@ def _params(inputs: TradeInputs, params: RunParams | None) -> RunParams:
     return params if params is not None else first_run(inputs)
 
 
+def write_table(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write a layer's new state as a Parquet table of its own in the work folder and return that table."""
+    path = f"{work_root(spark)}/ledgerloom/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _annotated(inputs: TradeInputs, p: RunParams) -> DataFrame:
     batch = cln.stage_batch(inputs.raw, p.etl_date, p.as_of, p.now, p.lookback)
     return acc.annotate_batch(batch, inputs.valid)
@@ -91,11 +100,11 @@ def maturity_filter(spark: SparkSession, root: str, params: RunParams | None = N
 
 
 def stage_window(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
-    """Staged layer after one run's upsert of its batch."""
+    """Write the staged layer after one run's upsert of its batch."""
     inputs = TradeInputs(spark, root)
     p = _params(inputs, params)
     batch = cln.stage_batch(inputs.raw, p.etl_date, p.as_of, p.now, p.lookback)
-    return mrg.keyed_upsert(inputs.staged, batch, S.STAGED_KEY)
+    return write_table(spark, "staged_trades", mrg.keyed_upsert(inputs.staged, batch, S.STAGED_KEY))
 
 
 # -- acceptance and rejection ----------------------------------------------
@@ -113,10 +122,10 @@ def latest_version(spark: SparkSession, root: str, params: RunParams | None = No
 
 
 def accept_valid(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
-    """Valid layer after one run: upsert of the kept versions, then the expiry sweep."""
+    """Write the valid layer after one run: upsert of the kept versions, then the expiry sweep."""
     inputs = TradeInputs(spark, root)
     p = _params(inputs, params)
-    return acc.accept_valid(_annotated(inputs, p), inputs.valid, p.as_of, p.now)
+    return write_table(spark, "valid_trades", acc.accept_valid(_annotated(inputs, p), inputs.valid, p.as_of, p.now))
 
 
 def stale_lookup(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
@@ -133,10 +142,10 @@ def rejection_reason(spark: SparkSession, root: str, params: RunParams | None =
 
 
 def log_rejections(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
-    """Rejection log after one run's upsert of its rejected versions."""
+    """Write the rejection log after one run's upsert of its rejected versions."""
     inputs = TradeInputs(spark, root)
     p = _params(inputs, params)
-    return acc.log_rejections(_annotated(inputs, p), inputs.rejected, p.now)
+    return write_table(spark, "rejected_trades", acc.log_rejections(_annotated(inputs, p), inputs.rejected, p.now))
 
 
 def trade_status(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
@@ -147,10 +156,10 @@ def trade_status(spark: SparkSession, root: str, as_of: dt.date | None = None) -
 
 
 def expire_sweep(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    """The valid layer with every trade past maturity marked EXPIRED."""
+    """Write the valid layer with every trade past maturity marked EXPIRED."""
     inputs = TradeInputs(spark, root)
     a = as_of if as_of is not None else first_run(inputs).as_of
-    return acc.expire_sweep(inputs.valid, a)
+    return write_table(spark, "valid_trades", acc.expire_sweep(inputs.valid, a))
 
 
 def max_version(spark: SparkSession, root: str) -> DataFrame:

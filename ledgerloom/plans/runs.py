@@ -33,7 +33,7 @@ from ledgerloom.plans.jobs import first_run, scheduled_runs
 from ledgerloom.plans.store import Commit, LayerStore
 from ledgerloom.session import work_root
 from ledgerloom.sources import landing as lnd
-from ledgerloom.sources.tables import TradeInputs, read_table
+from ledgerloom.sources.tables import TABLE_SCHEMAS, TradeInputs, read_table
 
 
 @lru_cache(maxsize=1)
@@ -47,6 +47,13 @@ def code_digest() -> str:
     return h.hexdigest()[:12]
 
 
+def input_digest(spark: SparkSession, inputs: TradeInputs) -> str:
+    """Digest of the input tables' file names, sizes and times, so state from other data is never resumed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([inputs.path(name) for name in TABLE_SCHEMAS])
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(tuple(files.agg(F.count(F.lit(1)), F.sum(each)).first()))
+
+
 def _store_folder(spark: SparkSession, kind: str, key: str | None) -> str:
     name = f"{kind}-{uuid.uuid4().hex}" if key is None else f"{kind}-{key}"
     return f"{work_root(spark)}/ledgerloom/{name}"
@@ -55,12 +62,13 @@ def _store_folder(spark: SparkSession, kind: str, key: str | None) -> str:
 def open_store(spark: SparkSession, inputs: TradeInputs, kind: str, key_parts: tuple | None = None) -> LayerStore:
     """A store initialised from the input folder's stored layers.
 
-    With ``key_parts`` the folder is named by them (plus the input folder and
-    the code digest) and reused; without, a fresh folder is made.
+    With ``key_parts`` the folder is named by them (plus the input folder, its
+    files' sizes and times, and the code digest) and reused; without, a fresh
+    folder is made.
     """
     key = None
     if key_parts is not None:
-        text = "|".join([os.path.abspath(inputs.root) if "://" not in inputs.root else inputs.root, code_digest()] + [str(k) for k in key_parts])
+        text = "|".join([os.path.abspath(inputs.root) if "://" not in inputs.root else inputs.root, code_digest(), input_digest(spark, inputs)] + [str(k) for k in key_parts])
         key = hashlib.sha1(text.encode()).hexdigest()[:16]
     store = LayerStore(spark, _store_folder(spark, kind, key))
     store.initialize(
@@ -231,6 +239,18 @@ def run_metrics_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_checks_history(spark: SparkSession, root: str) -> DataFrame:
+    """The nine data checks of every run of the replayed schedule, with the run's status.
+
+    A run with an offending row in any check has failed; it keeps its writes.
+    """
+    store = replay(spark, root)
+    runs = store.commits().where(F.col("seq") >= 1)
+    return runs.select(
+        F.col("label").cast("bigint").alias("run_id"), "etl_date", F.inline("checks"), F.col("status").alias("run_status")
+    ).select("run_id", "etl_date", "table_name", "column_name", "check_name", "failures", "run_status")
+
+
 def status_history(store: LayerStore) -> DataFrame:
     """(seq, trade_id, trade_status) of every committed valid snapshot, commit 0 included."""
     head = store.head()

@@ -32,6 +32,7 @@ sources.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,16 @@ def _unescape(p: str) -> str:
     return unquote(p)
 
 
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """A table, or None if its path does not exist; every other failure to read it is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -104,6 +115,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("swept_as_of", T.DateType()),
         T.StructField("loaded", T.ArrayType(LEDGER_SCHEMA)),
         T.StructField("checks", T.ArrayType(CHECK_RESULT_SCHEMA)),
+        T.StructField("status", T.StringType()),
         T.StructField("total", T.LongType()),
         T.StructField("active", T.LongType()),
         T.StructField("expired", T.LongType()),
@@ -132,6 +144,7 @@ class Commit:
     swept_as_of: dt.date | None = None
     loaded: list | None = None
     checks: list | None = None
+    status: str | None = None
     total: int | None = None
     active: int | None = None
     expired: int | None = None
@@ -169,10 +182,8 @@ class LayerStore:
 
     # -- commits -----------------------------------------------------------
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.path("commits"))
-        except AnalysisException:
-            return empty_table(self.spark, COMMIT_SCHEMA)
+        found = if_present(lambda: self.spark.read.schema(COMMIT_SCHEMA).json(self.path("commits")))
+        return empty_table(self.spark, COMMIT_SCHEMA) if found is None else found
 
     def latest(self) -> Commit | None:
         """The latest commit this writer knows of (read from storage the first time)."""
@@ -207,11 +218,14 @@ class LayerStore:
         """Create commit 0 from stored tables (paths, or None for an empty layer).
 
         The names already loaded into the stored raw table form the base ledger.
+        A raw path without a table starts an empty raw layer.
         """
         head = self.head()
         if head is not None:
             return head
-        raw_df = read_table(self.spark, raw, S.RAW_SCHEMA) if raw else empty_table(self.spark, S.RAW_SCHEMA)
+        raw_df = if_present(lambda: read_table(self.spark, raw, S.RAW_SCHEMA)) if raw else None
+        if raw_df is None:
+            raw, raw_df = None, empty_table(self.spark, S.RAW_SCHEMA)
         ledger0 = self.path("ledger", "load_seq=0")
         (
             raw_df.where(F.col("source_file").isNotNull())
@@ -241,11 +255,8 @@ class LayerStore:
 
     def _loads(self, upto: int) -> DataFrame | None:
         full = T.StructType(S.RAW_SCHEMA.fields + [T.StructField("load_seq", T.LongType())])
-        try:
-            df = self.spark.read.schema(full).parquet(self.path("raw"))
-        except AnalysisException:
-            return None
-        return df.where(F.col("load_seq") <= F.lit(upto)).select(*S.RAW_COLUMNS)
+        df = if_present(lambda: self.spark.read.schema(full).parquet(self.path("raw")))
+        return None if df is None else df.where(F.col("load_seq") <= F.lit(upto)).select(*S.RAW_COLUMNS)
 
     def ledger(self, head: Commit) -> DataFrame:
         """Every file name loaded so far: the stored raw table's names and each commit's loads."""

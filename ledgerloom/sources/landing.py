@@ -36,7 +36,8 @@ FEED_DDL = ", ".join(f"{name} string" for name in S.FEED_FIELDS)
 
 # Quoted fields (opening quote at the start of a field), closed or running to
 # the end of the line; removing them leaves only the separators that split.
-_QUOTED_FIELD = r'(^|,)"([^"]|"")*("|$)'
+# Possessive repetition keeps fields of any length off the matcher's stack.
+_QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+("|$)'
 
 
 def physical_lines(file_lines: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def scan_landing(files: DataFrame, file_lines: DataFrame) -> DataFrame:
     The arrivals frame is small (one row per landed file) and joins to the
     lines by ``file_id``; adaptive execution broadcasts it when it is small.
     """
-    recs = parse_records(data_lines(file_lines).join(files.select("file_id", "file_name"), "file_id"))
+    chosen = file_lines.join(files.select("file_id", "file_name"), "file_id")
+    recs = parse_records(data_lines(chosen))
     return recs.select(
         *S.FEED_FIELDS,
         file_name_date("file_name").alias("etl_date"),

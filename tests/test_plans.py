@@ -1,9 +1,17 @@
 """Physical plans: partition filters reach the scan, top-1 per key is trimmed before the shuffle, no Python."""
 
+import pytest
+
 from ledgerloom.plans import jobs
 from tests.conftest import data_dir
 
 
+@pytest.fixture(autouse=True)
+def plans_of_written_rows(monkeypatch):
+    """Jobs that write a table return the rows they would write, so that their plan can be seen."""
+    monkeypatch.setattr(jobs, "write_table", lambda spark, name, rows: rows)
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
