@@ -8,7 +8,7 @@ the shuffle and never lands whole in one task.
 from __future__ import annotations
 
 import datetime as dt
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas as S
@@ -275,17 +275,20 @@ def valid_rejected_overlap(valid: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def trade_lineage(raw: DataFrame, staged: DataFrame, valid: DataFrame, rejected: DataFrame) -> DataFrame:
     """Every trade version across the four layers: raw deliveries, staged, valid, rejection reason."""
-    r = cleaned_keys(raw).groupBy("trade_id", "version").agg(F.count(F.lit(1)).alias("raw_rows"))
-    s = staged.select("trade_id", "version").distinct().withColumn("in_staged", F.lit(True))
-    v = valid.select("trade_id", "version").distinct().withColumn("is_valid", F.lit(True))
-    j = rejected.groupBy("trade_id", "version").agg(F.max("rejection_reason").alias("rejection_reason"))
-    keys = ["trade_id", "version"]
-    out = r.join(s, keys, "full").join(v, keys, "full").join(j, keys, "full")
-    return out.select(
-        "trade_id",
-        "version",
-        F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
-        F.coalesce("in_staged", F.lit(False)).alias("in_staged"),
-        F.coalesce("is_valid", F.lit(False)).alias("is_valid"),
-        "rejection_reason",
+    no_reason = F.lit(None).cast("string")
+
+    def tagged(keys: DataFrame, layer: str, reason: Column = no_reason) -> DataFrame:
+        return keys.select("trade_id", "version", F.lit(layer).alias("layer"), reason.alias("rejection_reason"))
+
+    rows = (
+        tagged(cleaned_keys(raw), "raw")
+        .unionByName(tagged(staged, "staged"))
+        .unionByName(tagged(valid, "valid"))
+        .unionByName(tagged(rejected, "rejected", F.col("rejection_reason")))
+    )
+    return rows.groupBy("trade_id", "version").agg(
+        F.count_if(F.col("layer") == "raw").alias("raw_rows"),
+        F.bool_or(F.col("layer") == "staged").alias("in_staged"),
+        F.bool_or(F.col("layer") == "valid").alias("is_valid"),
+        F.max("rejection_reason").alias("rejection_reason"),
     )

@@ -45,11 +45,12 @@ def physical_lines(file_lines: DataFrame) -> DataFrame:
 
     Adds ``line`` (the text without a trailing carriage return) and ``is_blank``.
     """
-    return (
-        file_lines.dropDuplicates(["file_id", "line_no"])
-        .withColumn("line", F.regexp_replace("text", "\r$", ""))
-        .withColumn("is_blank", F.col("line") == F.lit(""))
-    )
+    return with_line(file_lines.dropDuplicates(["file_id", "line_no"]))
+
+
+def with_line(lines: DataFrame) -> DataFrame:
+    """Add ``line`` (``text`` without a trailing carriage return) and ``is_blank``."""
+    return lines.withColumn("line", F.regexp_replace("text", "\r$", "")).withColumn("is_blank", F.col("line") == F.lit(""))
 
 
 def field_count(line: Column) -> Column:

@@ -156,3 +156,64 @@ def test_raw_append_keeps_raw_and_adds_the_load(spark):
     added = runs.ingest_landing(spark, root)
     got = sorted((tuple(r) for r in runs.raw_append(spark, root).collect()), key=repr)
     assert got == sorted((tuple(r) for r in raw.unionByName(added).collect()), key=repr)
+
+
+def test_only_the_first_physical_line_of_a_file_is_its_header(spark, tmp_path):
+    # made-up feed files: a blank first line, a line of spaces, only a header, no line at all
+    import gzip
+
+    (tmp_path / "trades_2026-08-14.csv").write_text("\nTRADE_ID,VERSION\nA,1\n   \n\nA,1\n")
+    with gzip.open(tmp_path / "trades_2026-08-15.csv.gz", "wt") as f:
+        f.write("\r\nB,2\r\n")
+    (tmp_path / "trades_2026-08-16.csv").write_text("TRADE_ID,VERSION\n")
+    (tmp_path / "trades_2026-08-17.csv").write_text("")
+    rows = read_feed_files(spark, str(tmp_path)).select("trade_id", "version", "source_file").collect()
+    first, second = "trades_2026-08-14.csv", "trades_2026-08-15.csv.gz"
+    expected = [("TRADE_ID", "VERSION", first), ("A", "1", first), ("A", "1", first), ("   ", None, first), ("B", "2", second)]
+    assert sorted(map(tuple, rows), key=repr) == sorted(expected, key=repr)
+
+
+def test_long_files_lose_one_header_however_they_are_split(spark, tmp_path):
+    # made-up feed file, read in many small blocks
+    (tmp_path / "trades_2026-08-14.csv").write_text("TRADE_ID,VERSION\n" + "".join(f"T{i},1\n" for i in range(20_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        found = read_feed_files(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() > 4
+        assert {r["trade_id"] for r in found.select("trade_id").collect()} == {f"T{i}" for i in range(20_000)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_stream_loads_a_name_at_its_first_arrival_only(spark, tmp_path):
+    # made-up arrivals: names sent again after a lone header, after an empty file (no arrival), and at the same time
+    import os
+
+    from ledgerloom.plans.store import LayerStore
+    from ledgerloom.streaming import feed
+
+    landing = tmp_path / "landing"
+
+    def arrive(number: int, name: str, text: str, at: int) -> None:
+        folder = landing / f"arrival={number}"
+        folder.mkdir(parents=True)
+        (folder / name).write_text(text)
+        os.utime(folder / name, (at, at))
+
+    store = LayerStore(spark, str(tmp_path / "store"))
+    store.initialize(raw=None, staged=None, valid=None, rejected=None)
+
+    def sitting() -> None:
+        feed.ingest_stream(feed.read_landing_stream(spark, str(landing)), store, str(tmp_path / "checkpoint"))
+
+    arrive(1, "trades_2026-08-14.csv", "TRADE_ID\n", 1_700_000_000)
+    arrive(2, "trades_2026-08-15.csv", "", 1_700_000_001)
+    arrive(10, "trades_2026-08-16.csv", "TRADE_ID\nlater\n", 1_700_000_002)
+    arrive(9, "trades_2026-08-16.csv", "TRADE_ID\nfirst\nfirst\n", 1_700_000_002)
+    arrive(11, "other_2026-08-16.csv", "TRADE_ID\nno feed\n", 1_700_000_003)
+    sitting()
+    for number, day in ((12, 14), (13, 15), (14, 16), (15, 17)):
+        arrive(number, f"trades_2026-08-{day}.csv", f"TRADE_ID\nagain {day}\n", 1_700_000_010 + number)
+    sitting()
+    loaded = store.loaded_rows(store.head()).select("trade_id").collect()
+    assert sorted(r["trade_id"] for r in loaded) == ["again 15", "again 17", "first", "first"]
