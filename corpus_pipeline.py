@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import bpe, decontam, dedup, pii, quality
-from ledgerloom.llm.common import read
+from ledgerloom.llm.common import match_ids, read
 from ledgerloom.llm.queries import default_vocabulary
 from ledgerloom.session import work_root
 
@@ -27,14 +27,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of near-duplicates."""
-    copies = dedup.classify(docs).filter("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return match_ids(docs, dedup.classify(docs).filter("doc_id != class_id"), "left_anti")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage like a benchmark item."""
-    leaks = decontam.find_leaks(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return match_ids(docs, decontam.find_leaks(docs, read(spark, sf_dir, "benchmark")), "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.plans.jobs import write_table
 from ledgerloom.session import work_root
 from ledgerloom.sources.tables import table_path
 
@@ -39,3 +40,13 @@ def persist(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(work_root(df.sparkSession))
     return df.checkpoint()
+
+
+def match_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The documents whose ``doc_id`` is among ``ids`` (``left_semi``) or is not (``left_anti``).
+
+    The ids are written first.  Spark then knows their size: it broadcasts them if they are few,
+    and only otherwise shuffles the texts.
+    """
+    known = write_table(documents.sparkSession, "ids", ids.select("doc_id").distinct())
+    return documents.join(known, "doc_id", how).select(documents.columns)

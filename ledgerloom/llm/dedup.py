@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
-from ledgerloom.llm.common import persist
+from ledgerloom.llm.common import match_ids, persist
 from ledgerloom.llm.decontam import shingles
 
 #: 20 bands of 4 coordinates miss one pair in 30,000 at a similarity of 0.8, and fewer above it.
@@ -167,7 +167,7 @@ def classify(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def bags_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The shingles of the documents whose ``id`` is asked for: ``id`` and ``bag``."""
-    texts = documents.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = match_ids(documents.select("doc_id", "text"), ids.select(F.col("id").alias("doc_id")), "left_semi").dropDuplicates(["doc_id"])
     return texts.select(F.col("doc_id").alias("id"), shingles(F.col("text")).alias("bag"))
 
 
