@@ -24,6 +24,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
@@ -121,27 +122,21 @@ def write_landing_load(
     return files
 
 
-def touched_partitions(store: LayerStore, upserts: dict) -> dict[str, set]:
-    """Partitions each layer's upsert rewrites, for all layers in one Spark job."""
-    frames = [store.touched(name, state, df, keys) for name, (state, df, keys) in upserts.items()]
-    frames = [f for f in frames if f is not None]
-    if not frames:
-        return {}
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    out: dict[str, set] = {name: set() for name, (state, _, _) in upserts.items() if state is not None and state[1] is not None}
-    for r in union.collect():
-        out[r["layer"]].add(r["p"])
-    return out
+def upsert_effects(store: LayerStore, upserts: dict) -> dict[str, Row]:
+    """What each layer's upsert will rewrite and replace, for all layers in one Spark job."""
+    frames = [store.upsert_effect(name, state, df, keys) for name, (state, df, keys) in upserts.items()]
+    return {r["layer"]: r for r in reduce(DataFrame.unionByName, frames).collect()}
 
 
-def run_summary(written: dict[str, DataFrame]) -> tuple[list[dict], dict]:
-    """Data-check results and dashboard counts of freshly written layers, in one Spark job."""
+def run_summary(written: dict[str, DataFrame], matured: DataFrame) -> tuple[list[dict], dict]:
+    """Data-check results and dashboard counts of freshly written layers, in one Spark job.
+
+    ``matured`` holds the trades that the run only expired; their number joins the counts.
+    """
     metrics = trade_metrics(written[S.VALID_TABLE], written[S.REJECTED_TABLE]).selectExpr(
         "stack(4, 'total', total, 'active', active, 'expired', expired, 'rejected', rejected)"
         " as (column_name, failures)"
-    )
+    ).unionByName(matured.agg(F.count(F.lit(1)).alias("failures")).select(F.lit("matured").alias("column_name"), "failures"))
     rows = (
         check_suite(written)
         .unionByName(
@@ -227,10 +222,10 @@ def run_batch(
         "valid": (kept, S.VALID_KEY),
         "rejected": (rejections(annotated, N), S.REJECTED_KEY),
     }
-    touched = touched_partitions(store, {n: (prior(n), df, k) for n, (df, k) in upserts.items()})
+    effects = upsert_effects(store, {n: (prior(n), df, k) for n, (df, k) in upserts.items()})
     written_parts = {}
     for name, (df, keys) in upserts.items():
-        written_parts[name] = store.upsert_layer(name, seq, prior(name), df, keys, touched.get(name))
+        written_parts[name] = store.upsert_layer(name, seq, prior(name), df, keys, set(effects[name]["parts"]))
         _step(on_step, name)
     staged_parts, valid_parts, rejected_parts = (written_parts[n] for n in ("staged", "valid", "rejected"))
     annotated.unpersist()
@@ -244,7 +239,18 @@ def run_batch(
         S.VALID_TABLE: store.valid_view(store.layer("valid", (None, valid_parts)), sweeps + [(seq, A)]),
         S.REJECTED_TABLE: store.layer("rejected", (None, rejected_parts)),
     }
-    checks, metrics = run_summary(written)
+    untouched = store.layer("valid", (None, valid_parts)).where(F.col("_written_seq") < seq)
+    matured = store.valid_view(untouched, sweeps).where((F.col("trade_status") == S.ACTIVE) & (F.col("maturity_date") < F.lit(A)))
+    checks, metrics = run_summary(written, matured)
+    growth = [
+        {
+            "table_name": f"{name}_trades",
+            "added": e["written"] - e["replaced"],
+            "replaced": e["replaced"],
+            "expired": metrics["matured"] if name == "valid" else 0,
+        }
+        for name, e in effects.items()
+    ]
     result = RunResult(
         store.commit(
             head.carry(
@@ -263,6 +269,7 @@ def run_batch(
                 loaded=loaded,
                 checks=checks,
                 status="failed" if any(c["failures"] > 0 for c in checks) else "succeeded",
+                growth=growth,
                 total=metrics["total"],
                 active=metrics["active"],
                 expired=metrics["expired"],

@@ -361,9 +361,15 @@ def tolerant_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_once(spark: SparkSession, root: str) -> DataFrame:
-    """Landed arrivals to load when each file name loads once ever."""
+    """Landed arrivals to load when each file name loads once ever.
+
+    The ledger of loaded names is written with these arrivals added to it.
+    """
     inputs = TradeInputs(spark, root)
-    return lnd.load_once(inputs.landed_files, lnd.ledger_from_raw(inputs.raw)).select("file_id", "file_name")
+    ledger = lnd.ledger_from_raw(inputs.raw)
+    loads = lnd.load_once(inputs.landed_files, ledger).select("file_id", "file_name", F.lit(True).alias("is_new"))
+    known = ledger.select(F.lit(None).cast("bigint").alias("file_id"), "file_name", F.lit(False).alias("is_new"))
+    return write_table(spark, "load_ledger", known.unionByName(loads)).where("is_new").select("file_id", "file_name")
 
 
 def landing_inventory(spark: SparkSession, root: str) -> DataFrame:

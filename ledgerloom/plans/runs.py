@@ -251,6 +251,27 @@ def daily_checks_history(spark: SparkSession, root: str) -> DataFrame:
     ).select("run_id", "etl_date", "table_name", "column_name", "check_name", "failures", "run_status")
 
 
+def growth_by_run(store: LayerStore) -> DataFrame:
+    """Rows added, replaced and expired in each layer by every committed run, zeros included.
+
+    Raw is only appended to, so its added rows are those of the run's load, repeats counted.
+    """
+    runs = store.commits().where(F.col("growth").isNotNull())
+    run = ["seq", F.col("label").alias("run_label"), "etl_date"]
+    keyed = runs.select(*run, F.inline("growth"))
+    none = F.lit(0).cast("bigint")
+    appended = runs.join(store.load_sizes(), "seq", "left").select(
+        *run, F.lit(S.RAW_TABLE).alias("table_name"), F.coalesce("rows", none).alias("added"), none.alias("replaced"), none.alias("expired")
+    )
+    return keyed.unionByName(appended)
+
+
+def layer_growth(spark: SparkSession, root: str) -> DataFrame:
+    """How every run of the replayed schedule changed the size of each layer."""
+    growth = growth_by_run(replay(spark, root))
+    return growth.select(F.col("run_label").cast("bigint").alias("run_id"), "etl_date", "table_name", "added", "replaced", "expired")
+
+
 def status_history(store: LayerStore) -> DataFrame:
     """(seq, trade_id, trade_status) of every committed valid snapshot, commit 0 included."""
     head = store.head()

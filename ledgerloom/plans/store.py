@@ -97,6 +97,15 @@ def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
         return None
 
 
+GROWTH_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("added", T.LongType()),
+        T.StructField("replaced", T.LongType()),
+        T.StructField("expired", T.LongType()),
+    ]
+)
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -116,6 +125,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("loaded", T.ArrayType(LEDGER_SCHEMA)),
         T.StructField("checks", T.ArrayType(CHECK_RESULT_SCHEMA)),
         T.StructField("status", T.StringType()),
+        T.StructField("growth", T.ArrayType(GROWTH_SCHEMA)),
         T.StructField("total", T.LongType()),
         T.StructField("active", T.LongType()),
         T.StructField("expired", T.LongType()),
@@ -145,6 +155,7 @@ class Commit:
     loaded: list | None = None
     checks: list | None = None
     status: str | None = None
+    growth: list | None = None
     total: int | None = None
     active: int | None = None
     expired: int | None = None
@@ -253,6 +264,13 @@ class LayerStore:
         loads = self._loads(head.seq)
         return loads if loads is not None else empty_table(self.spark, S.RAW_SCHEMA)
 
+    def load_sizes(self) -> DataFrame:
+        """Rows appended to raw by each load: ``seq`` and ``rows``; a load without rows is left out."""
+        full = T.StructType(S.RAW_SCHEMA.fields + [T.StructField("load_seq", T.LongType())])
+        found = if_present(lambda: self.spark.read.schema(full).parquet(self.path("raw")))
+        loads = empty_table(self.spark, full) if found is None else found
+        return loads.groupBy(F.col("load_seq").alias("seq")).agg(F.count(F.lit(1)).alias("rows"))
+
     def _loads(self, upto: int) -> DataFrame | None:
         full = T.StructType(S.RAW_SCHEMA.fields + [T.StructField("load_seq", T.LongType())])
         df = if_present(lambda: self.spark.read.schema(full).parquet(self.path("raw")))
@@ -344,19 +362,26 @@ class LayerStore:
             self.path("raw", f"load_seq={seq}")
         )
 
-    def touched(self, name: str, state, new: DataFrame, keys: tuple[str, ...]) -> DataFrame | None:
-        """Partitions an upsert of ``new`` rewrites: those of the new rows and of rows it replaces.
+    def upsert_effect(self, name: str, state, new: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        """One row on an upsert of ``new`` into a keyed layer, before it is written.
 
-        Only the key columns and ``etl_date`` of the stored layer are read.
-        None when the layer is not partitioned yet (or is being replaced).
+        ``parts``: the partitions it rewrites, those of the new rows and of the rows they
+        replace.  ``written``: its keys.  ``replaced``: those of them that the layer holds.
+        Only the key columns and ``etl_date`` of the stored layer are read; ``state`` None
+        stands for a layer that is being replaced.
         """
-        if state is None or state[1] is None:
-            return None
-        part = partition_of()
-        new_keys = new.select(*keys).distinct()
-        old = self.layer(name, state).select(*keys, "etl_date")
-        hit = old.join(new_keys, list(keys), "left_semi").select(part.alias("p"))
-        return hit.unionByName(new.select(part.alias("p"))).distinct().select(F.lit(name).alias("layer"), "p")
+        part = partition_of().alias("p")
+        rows = new.select(*keys, part, F.lit(False).alias("stored"))
+        if state is not None:
+            old = self.layer(name, state).select(*keys, "etl_date")
+            hit = old.join(new.select(*keys).distinct(), list(keys), "left_semi")
+            rows = rows.unionByName(hit.select(*keys, part, F.lit(True).alias("stored")))
+        per_key = rows.groupBy(*keys).agg(F.collect_set("p").alias("ps"), F.bool_or("stored").alias("stored"))
+        return per_key.agg(
+            F.array_distinct(F.flatten(F.collect_set("ps"))).alias("parts"),
+            F.count(F.lit(1)).alias("written"),
+            F.count_if("stored").alias("replaced"),
+        ).select(F.lit(name).alias("layer"), "parts", "written", "replaced")
 
     def upsert_layer(
         self,
@@ -386,7 +411,7 @@ class LayerStore:
             out = self.layer(name, state).join(new_keys, list(keys), "left_anti").unionByName(new)
         else:
             if touched is None:
-                touched = {r["p"] for r in self.touched(name, state, new, keys).collect()}
+                touched = set(self.upsert_effect(name, state, new, keys).first()["parts"])
             old_parts = state[1]
             parts = {p: path for p, path in old_parts.items() if p not in touched}
             touched_paths = [old_parts[p] for p in touched if p in old_parts]

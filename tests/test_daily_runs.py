@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import schemas as S
 from ledgerloom.plans.daily import Landing, RunParams, run_batch
+from ledgerloom.plans.runs import growth_by_run
 from ledgerloom.plans.store import LayerStore
 
 HEADER = "TRADE_ID,VERSION,COUNTERPARTY,NOTIONAL,CURRENCY,MATURITY_DATE,EXECUTION_DATE"
@@ -106,6 +107,26 @@ def test_counts_after_each_run(three_runs):
         assert results[day][0] == want, day
 
 
+def test_growth_of_each_layer(three_runs):
+    store, _, _ = three_runs
+    got = {(r["run_label"], r["table_name"]): (r["added"], r["replaced"], r["expired"]) for r in growth_by_run(store).collect()}
+    assert got == {
+        ("14", "raw_trades"): (16, 0, 0),
+        ("14", "staged_trades"): (15, 0, 0),
+        ("14", "valid_trades"): (12, 0, 0),
+        ("14", "rejected_trades"): (3, 0, 0),
+        # The window holds the day before too, so its rows are written again.  F expires as it is replaced.
+        ("15", "raw_trades"): (4, 0, 0),
+        ("15", "staged_trades"): (1, 15, 0),
+        ("15", "valid_trades"): (1, 11, 0),
+        ("15", "rejected_trades"): (2, 2, 0),
+        ("16", "raw_trades"): (4, 0, 0),
+        ("16", "staged_trades"): (4, 4, 0),
+        ("16", "valid_trades"): (1, 5, 1),
+        ("16", "rejected_trades"): (1, 1, 0),
+    }
+
+
 def test_only_currency_check_fails(three_runs):
     _, _, results = three_runs
     for day in EXPECTED:
