@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.common import persist
 from ledgerloom.llm.urls import host_of
 
 #: Elements that have no end tag.
@@ -128,12 +129,16 @@ def text_sizes(root: Node) -> dict[int, int]:
     return sizes
 
 
-def template_candidates(html: str) -> list[int]:
-    """Hashes of the subtrees that may be a site's template: boxes that hold less than half of the page's text."""
+def template_candidates(html: str) -> dict[str, int | list[int]]:
+    """A hash of the page's main text, and those of the boxes that hold less than half of the page's text: its site's templates are among them."""
     root = parse(html)
     hashes, sizes = subtree_hashes(root), text_sizes(root)
     boxes = (n for n, ended in walk(root) if ended and n.tag in BLOCKS and n.tag not in PROSE)
-    return list({hashes[id(n)] for n in boxes if 0 < sizes[id(n)] * 2 < sizes[id(root)]})
+    content = blake2b(text_of(root).encode("utf-8", "replace"), digest_size=8)
+    return {
+        "content": int.from_bytes(content.digest(), "little", signed=True),
+        "boxes": list({hashes[id(n)] for n in boxes if 0 < sizes[id(n)] * 2 < sizes[id(root)]}),
+    }
 
 
 def article_of(root: Node) -> Node:
@@ -148,7 +153,11 @@ def article_of(root: Node) -> Node:
 
 def main_text(html: str, templates: frozenset[int] = frozenset()) -> str:
     """The article's blocks, joined by an empty line; white space inside a block is one space."""
-    root = parse(html)
+    return text_of(parse(html), templates)
+
+
+def text_of(root: Node, templates: frozenset[int] = frozenset()) -> str:
+    """The main text of a parsed page."""
     hashes = subtree_hashes(root) if templates else {}
     blocks, text = [], []
 
@@ -180,21 +189,23 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Menus, headers, footers, side boxes, notices, adverts, forms, scripts, styles and reader
     comments go by their tag, class, id or role.  So does every other box whose whole subtree
     recurs on at least ten pages and a fifth of all pages of its host, unless it holds half of a
-    page's text or more.  Paragraphs and headings never go by themselves.  A null page has an
-    empty text; a null URL belongs to the empty host.
+    page's text or more.  Pages with the same main text count once.  Paragraphs and headings never
+    go by themselves.  A null page has an empty text; a null URL belongs to the empty host.
     """
     parts = pages.select("page_id", "url", "html").withColumn("host", host_of(F.col("url")))
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<content:bigint,boxes:array<bigint>>")
     def candidates(html: pa.Array) -> pa.Array:
-        return pa.array([template_candidates(h.as_py() or "") for h in html], pa.list_(pa.int64()))
+        kind = pa.struct({"content": pa.int64(), "boxes": pa.list_(pa.int64())})
+        return pa.array([template_candidates(h.as_py() or "") for h in html], kind)
 
     @F.arrow_udf("string")
     def texts(html: pa.Array, templates: pa.Array) -> pa.Array:
         return pa.array([main_text(h.as_py() or "", frozenset(t.as_py() or ())) for h, t in zip(html, templates)], pa.string())
 
-    boxes = parts.select("page_id", "host", F.explode(candidates("html")).alias("box"))
+    found = persist(parts.select("host", candidates("html").alias("found")).select("host", "found.*").distinct())
+    boxes = found.select("host", "content", F.explode("boxes").alias("box")).distinct()
     recurring = boxes.groupBy("host", "box").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_PAGES)
-    host_pages = parts.groupBy("host").agg(F.count("*").alias("pages"))
+    host_pages = found.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     templates = recurring.join(host_pages, "host").filter(F.col("n") >= MIN_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list("box").alias("templates"))
     return parts.join(templates, "host", "left").select("page_id", "url", texts("html", "templates").alias("text"))

@@ -241,6 +241,13 @@ def test_recurring_boxes_go_and_shared_paragraphs_stay(spark):
     assert got == {i: f"{prose(i, 30)}\n\nA sentence that all pages quote." for i in range(30)} | {99: ""}
 
 
+def test_boxes_of_a_copied_page_stay(spark):
+    page = f"<article><p>{prose(1, 30)}</p><ul><li>one</li><li>two</li></ul></article>"
+    rows = [(i, f"http://a.example/{i}", page if i < 15 else f"<article><p>{prose(i, 30)}</p></article>") for i in range(30)]
+    got = {r.page_id: r.text for r in html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[i] for i in range(15)} == {f"{prose(1, 30)}\n\none\n\ntwo"}
+
+
 # -- language model ----------------------------------------------------------
 def test_scores_equal_brute_force(spark):
     texts = [prose(i, 40) for i in range(30)] + [prose(1, 40), "", None, "never seen words"]
