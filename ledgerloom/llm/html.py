@@ -35,7 +35,6 @@ MARKED = re.compile(
     re.IGNORECASE,
 )
 MIN_PAGES = 10
-MIN_SHARE = 0.2
 
 
 class Node:
@@ -130,15 +129,13 @@ def text_sizes(root: Node) -> dict[int, int]:
 
 
 def template_candidates(html: str) -> dict[str, int | list[int]]:
-    """A hash of the page's main text, and those of the boxes that hold less than half of the page's text: its site's templates are among them."""
+    """The boxes that may be the site's templates: hashes of those that hold less than half of the page's text, and of the page's main text."""
     root = parse(html)
     hashes, sizes = subtree_hashes(root), text_sizes(root)
     boxes = (n for n, ended in walk(root) if ended and n.tag in BLOCKS and n.tag not in PROSE)
-    content = blake2b(text_of(root).encode("utf-8", "replace"), digest_size=8)
-    return {
-        "content": int.from_bytes(content.digest(), "little", signed=True),
-        "boxes": list({hashes[id(n)] for n in boxes if 0 < sizes[id(n)] * 2 < sizes[id(root)]}),
-    }
+    small = list({hashes[id(n)] for n in boxes if 0 < sizes[id(n)] * 2 < sizes[id(root)]})
+    content = blake2b(text_of(root).encode("utf-8", "replace") if small else b"", digest_size=8)
+    return {"content": int.from_bytes(content.digest(), "little", signed=True), "boxes": small}
 
 
 def article_of(root: Node) -> Node:
@@ -188,11 +185,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, side boxes, notices, adverts, forms, scripts, styles and reader
     comments go by their tag, class, id or role.  So does every other box whose whole subtree
-    recurs on at least ten pages and a fifth of all pages of its host, unless it holds half of a
-    page's text or more.  Pages with the same main text count once.  Paragraphs and headings never
-    go by themselves.  A null page has an empty text; a null URL belongs to the empty host.
+    recurs on at least ten pages of its host, however many others the host has, unless it holds
+    half of a page's text or more.  Pages with the same main text count once.  Paragraphs and
+    headings never go by themselves.  A null page has an empty text; a null URL belongs to the
+    empty host.
     """
-    parts = pages.select("page_id", "url", "html").withColumn("host", host_of(F.col("url")))
+    parts = pages.select("page_id", "url", "html").withColumns({"host": host_of(F.col("url")), "page": F.xxhash64("html")})
 
     @F.arrow_udf("struct<content:bigint,boxes:array<bigint>>")
     def candidates(html: pa.Array) -> pa.Array:
@@ -203,9 +201,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def texts(html: pa.Array, templates: pa.Array) -> pa.Array:
         return pa.array([main_text(h.as_py() or "", frozenset(t.as_py() or ())) for h, t in zip(html, templates)], pa.string())
 
-    found = persist(parts.select("host", candidates("html").alias("found")).select("host", "found.*").distinct())
-    boxes = found.select("host", "content", F.explode("boxes").alias("box")).distinct()
-    recurring = boxes.groupBy("host", "box").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_PAGES)
-    host_pages = found.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    templates = recurring.join(host_pages, "host").filter(F.col("n") >= MIN_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list("box").alias("templates"))
-    return parts.join(templates, "host", "left").select("page_id", "url", texts("html", "templates").alias("text"))
+    found = parts.select("host", "page", candidates("html").alias("found")).select("host", "page", "found.content", F.explode("found.boxes").alias("box"))
+    boxes = persist(found.distinct())
+    recurring = boxes.select("host", "box", "content").distinct().groupBy("host", "box").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_PAGES)
+    # A page gets its own templates only, as a large host has very many.
+    templates = boxes.join(recurring, ["host", "box"], "left_semi").groupBy("host", "page").agg(F.collect_list("box").alias("templates"))
+    return parts.join(templates, ["host", "page"], "left").select("page_id", "url", texts("html", "templates").alias("text"))

@@ -248,6 +248,13 @@ def test_boxes_of_a_copied_page_stay(spark):
     assert {got[i] for i in range(15)} == {f"{prose(1, 30)}\n\none\n\ntwo"}
 
 
+def test_a_section_box_goes_on_a_large_host(spark):
+    box = "<div><span>More from this section</span></div>"
+    rows = [(i, f"http://a.example/{i}", f"<main>{box if i < 12 else ''}<p>{prose(i, 30)}</p></main>") for i in range(120)]
+    got = {r.page_id: r.text for r in html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: prose(i, 30) for i in range(120)}
+
+
 # -- language model ----------------------------------------------------------
 def test_scores_equal_brute_force(spark):
     texts = [prose(i, 40) for i in range(30)] + [prose(1, 40), "", None, "never seen words"]
