@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.common import bind
+
 CONTEXT_CHARS = 40
 THRESHOLD = 0.5
 
@@ -53,7 +55,8 @@ def always(value: Column) -> Column:
 class Kind:
     """One kind of personal data.
 
-    ``base`` is the score of a confirmed match; ``near`` in the text around it adds ``bonus``.
+    ``base`` is the score of a confirmed match; ``near`` in the text before or after it adds
+    ``bonus``.  ``after`` replaces ``near`` for the text after it.
     A span counts from a score of 0.5 on, so a kind with a lower base needs its context.
     """
 
@@ -63,6 +66,7 @@ class Kind:
     base: float
     near: str
     bonus: float = 0.3
+    after: str | None = None
 
 
 # Possessive quantifiers and the conditions in front keep matching linear in very long runs of
@@ -91,31 +95,59 @@ KINDS = [
         r"(?i)phone|tel|call|mobile|fax",
     ),
     Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+\b", mod97, 0.8, r"(?i)iban|account|bank"),
-    Kind("secret", r"\b[A-Za-z0-9_-]{32,}+", always, 0.3, r"(?i)(token|key|secret|password)\W{1,5}$"),
-    Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", always, 0.3, r"(?i)\bssn\b|social security"),
+    Kind(
+        "secret",
+        r"\b[A-Za-z0-9_-]{32,}+",
+        always,
+        0.3,
+        r"(?i)(token|key|secret|password)\W{1,5}$",
+        after=r"(?i)^\s?\([^)]*(token|key|secret|password)",
+    ),
+    Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", always, 0.3, r"(?i)\bssns?\b|social security"),
 ]
 BASE_KINDS = [k.name for k in KINDS[:4]]
 
 
+def contexts(gaps: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """What is known of the words around when each of the texts between matches has been read.
+
+    ``add`` joins a text to what came before it.  A text without words adds nothing, so that all
+    members of a list share its context.
+    """
+
+    def step(done: Column, gap: Column) -> Column:
+        known = F.coalesce(F.get(done, F.size(done) - 1), F.lit(""))
+        return F.concat(done, F.array(F.when(gap.rlike(r"[\p{L}\p{N}]"), add(known, gap)).otherwise(known)))
+
+    return F.aggregate(gaps, F.array().cast("array<string>"), step)
+
+
 def spans_of(text: str, kind: Kind, order: int) -> Column:
     """The kind's spans in a text column, leftmost first, without overlaps among themselves.
 
     The matches and the text between them alternate, so the sums of their lengths are the offsets.
+    The context of a match reaches over its neighbours, each of which counts as one space.
     """
-    found, gaps = F.col(f"{kind.name}_found"), F.split(F.col(text), kind.pattern, -1)
+    found, space = F.col(f"{kind.name}_found"), F.lit(" ")
 
     def next_span(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
+        start = done["at"] + F.length(pair["around"]["gap"])
         end = start + F.length(pair["value"])
-        before = F.right(pair["gap"], F.lit(CONTEXT_CHARS))
-        score = F.lit(kind.base) + F.when(before.rlike(kind.near), kind.bonus).otherwise(0.0)
+        score = F.lit(kind.base) + F.when(pair["around"]["near"], kind.bonus).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"))
         kept = kind.confirm(pair["value"]) & (score >= THRESHOLD)
         return F.struct(end.alias("at"), F.when(kept, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, next_span, lambda done: done["spans"])).otherwise(no_spans())
+    def spans(gaps: Column) -> Column:
+        before = contexts(gaps, lambda known, gap: F.right(F.concat(known, space, gap), F.lit(CONTEXT_CHARS)))
+        after = F.reverse(contexts(F.reverse(gaps), lambda known, gap: F.left(F.concat(gap, space, known), F.lit(CONTEXT_CHARS))))
+        near = F.zip_with(before, F.slice(after, F.lit(2), F.size(found)), lambda b, a: b.rlike(kind.near) | a.rlike(kind.after or kind.near))
+        around = F.zip_with(gaps, near, lambda g, n: F.struct(g.alias("gap"), n.alias("near")))
+        pairs = F.zip_with(found, F.slice(around, F.lit(1), F.size(found)), lambda v, a: F.struct(v.alias("value"), a.alias("around")))
+        start = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
+        return F.aggregate(pairs, start, next_span, lambda done: done["spans"])
+
+    return F.when(F.size(found) > 0, bind(F.split(F.col(text), kind.pattern, -1), spans)).otherwise(no_spans())
 
 
 def no_spans() -> Column:

@@ -77,6 +77,15 @@ def test_pii_spans(spark):
     ]
 
 
+def test_pii_context_reaches_over_neighbours(spark):
+    a, b, c = "123-45-6789", "987-65-4321", "555-44-3333"
+    key, other = "k3" * 20, "q7" * 20
+    texts = [f"SSN: {a}, {b}", f"{a} (SSN)", f"SSN {a} is Ann's, {b} is Bob's", "ssn\n" + f"{a}\n" * 50, f"{a}, {b}, {c}, {a}, {b} (SSNs)", f"part {a}, {b}"]
+    texts += [f"token: {key}, {other}", f"{key} (api key)", f"{key} is no key"]
+    found = [[value for _, value in spans] for spans in found_pii(spark, texts)]
+    assert found == [[a, b], [a], [a, b], [a] * 50, [a, b, c, a, b], [], [key, other], [key], []]
+
+
 def test_pii_mask_keeps_all_else(spark):
     texts = ["mail 4111 1111 1111 1111@x.com now", "nothing here", None]
     masked = pii.mask_pii(documents(spark, texts)).orderBy("doc_id")
