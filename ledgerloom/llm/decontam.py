@@ -70,10 +70,16 @@ def shared_needed(size: int, similarity: float) -> int:
     return math.ceil(2 * similarity * size / (1 + similarity) - 1e-9)
 
 
+def shared_with_shorter(size: Column, item_size: Column, similarity: float) -> Column:
+    """Shingles that a bag must share with a greater one for shared / all to reach the similarity."""
+    return F.ceil((size + item_size) * F.lit(similarity / (1 + similarity)) - 1e-9)
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Documents with a window of words like a benchmark item.
 
-    An item of n words is held against every window of n words.  Both count as bags of five-word
+    An item of n words is held against every window of n words, and against the whole of a shorter
+    document.  Both count as bags of five-word
     shingles, each weighted by how often it occurs; a leak has a weighted Jaccard similarity
     (sum of the lesser weights over sum of the greater) of at least ``similarity``.
 
@@ -91,12 +97,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
     windows = persist(candidate_windows(documents, items, similarity))
 
     # Copies of a passage are the same window: each is searched for once.
-    searched = windows.dropDuplicates(["key"]).withColumn("print", fingerprint(F.col("hashes"), F.col("n")))
+    searched = windows.dropDuplicates(["key"]).withColumn("print", fingerprint(F.col("hashes"), F.size("hashes")))
     index = items.select("item_id", "item", "n", "item_print", F.inline(blocks(F.col("item_print"), BLOCK_FLIPS)))
     pairs = searched.select("key", "hashes", "n", "print", F.inline(blocks(F.col("print"), 0))).join(index, ["n", "block", "value"])
     near = pairs.filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).dropDuplicates(["key", "item_id", "item"])
     shared = F.size(F.array_intersect(numbered(F.col("hashes")), numbered(F.col("item"))))
-    found = near.select("key", "item_id", (shared / (2 * F.col("n") - shared)).alias("similarity")).filter(F.col("similarity") >= similarity)
+    found = near.select("key", "item_id", (shared / (F.size("hashes") + F.col("n") - shared)).alias("similarity")).filter(F.col("similarity") >= similarity)
     best = F.min(F.struct(-F.col("similarity"), "start"))
     return (
         windows.select("doc_id", "start", "key")
@@ -110,6 +116,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
 def candidate_windows(documents: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     """Windows with as many benchmark shingles as the similarity demands: ``doc_id``, ``start``, ``n``, ``hashes``, ``key``.
 
+    ``n`` is the size of the items that a window is for; a document with fewer shingles is one window.
+
     A Bloom filter holds each item's shingles, alone and together with the item's size.  It never
     misses one, so no similar window is lost.  Where a window does not start with a shared
     shingle, the next one shares as many; so only those that do, and the last one, are needed.
@@ -135,17 +143,22 @@ def candidate_windows(documents: DataFrame, items: DataFrame, similarity: float)
         last = F.size(hashes) - size["n"]
         inside = F.filter(of_size, lambda p, i: (p <= last) & (F.get(of_size, i + size["needed"] - 1) < p + size["n"]))
         at_end = (last >= 0) & (F.get(of_size, F.size(of_size) - size["needed"]) >= last)
-        return F.when(at_end, F.array_union(inside, F.array(last))).otherwise(inside)
+        whole = (last < 0) & (F.size(of_size) >= shared_with_shorter(F.size(hashes), size["n"], similarity))
+        return F.when(whole, F.array(F.lit(0))).when(at_end, F.array_union(inside, F.array(last))).otherwise(inside)
 
     def cut(hashes: Column, at: Column, size: Column) -> Column:
         of_size = F.filter(at, lambda p: known(F.xxhash64(F.get(hashes, p), size["n"])))
         starts = bind(of_size, lambda found: dense(hashes, found, size))
         return F.transform(starts, lambda p: F.struct(p.alias("start"), size["n"].alias("n"), F.slice(hashes, p + 1, size["n"]).alias("hashes")))
 
+    def enough(hashes: Column, at: Column, size: Column) -> Column:
+        shorter = F.size(hashes) < size["n"]
+        return F.size(at) >= F.when(shorter, shared_with_shorter(F.size(hashes), size["n"], similarity)).otherwise(size["needed"])
+
     def windows(hashes: Column) -> Column:
         at = F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda p: known(F.get(hashes, p)))
-        return bind(at, lambda a: F.flatten(F.transform(F.filter(size_table, lambda s: s["needed"] <= F.size(a)), lambda s: cut(hashes, a, s))))
+        return bind(at, lambda a: F.flatten(F.transform(F.filter(size_table, lambda s: enough(hashes, a, s)), lambda s: cut(hashes, a, s))))
 
     suspects = documents.select("doc_id", "text").filter(F.exists(shingles(F.col("text"), step), known))
     found = suspects.select("doc_id", F.inline(bind(shingles(F.col("text")), windows)))
-    return found.withColumn("key", F.xxhash64("hashes"))
+    return found.withColumn("key", F.xxhash64("hashes", "n"))

@@ -115,6 +115,15 @@ def test_leaks_equal_brute_force(spark):
     assert decontam.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_in_documents_shorter_than_the_item(spark):
+    items = [prose(i, 24 + 9 * i) for i in range(8)]
+    texts = [" ".join(item.split()[a:b]) for item in items for a, b in ((1, None), (0, -1), (2, -1), (0, -4), (0, -12))]
+    want = {(d, i): alike(bag(t), bag(x)) for d, t in enumerate(texts) for i, x in enumerate(items) if alike(bag(t), bag(x)) >= 0.8}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in decontam.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert got == pytest.approx(want) and len(want) > 24
+
+
 # -- nearest neighbours ------------------------------------------------------
 def test_search_finds_nearly_all_and_breaks_ties_by_id(spark):
     rng = np.random.default_rng(1)
