@@ -128,17 +128,19 @@ def train(documents: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
 
     ``labels`` has ``doc_id`` and ``label`` (1 good, 0 bad); each line takes its document's label.
     The sample is the same for the same documents: up to 4,000 of them by the hash of their id,
-    and of those as many as have 20 million characters.  Without labels of both kinds every
+    and of those each that fits into what is left of 20 million characters.  Without labels of both kinds every
     document scores alike.
     """
     chosen = labels.filter("label is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+    rows = rows.filter(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARS)
     features, truth, ends, chars = [], [], [], 0
     for row in rows.orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
+        size = len(row.text or "")
+        if chars + size > TRAINING_CHARS:
+            continue
+        chars += size
         found, _ = line_features(row.text or "")
-        chars += len(row.text or "")
-        if chars > TRAINING_CHARS:
-            break
         if len(found):
             features.append(found)
             truth.append(np.full(len(found), int(row.label)))

@@ -306,6 +306,15 @@ def test_quality_on_held_out_documents(spark):
     assert 0 <= table.limit(1).select(quality.score(F.col("text"), unlabelled)).first()[0] <= 1
 
 
+def test_training_skips_only_the_texts_that_do_not_fit(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_CHARS", 30_000)
+    texts = [prose(i, 40) if i % 2 else "| " * 40 for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(90)], "doc_id long, label int")
+    with_long = quality.train(documents(spark, texts + ["long " * 10_000] * 30), labels)
+    without = quality.train(documents(spark, texts), labels)
+    assert all(np.array_equal(with_long[k], without[k]) for k in without)
+
+
 def test_marginals_equal_brute_force():
     rng = np.random.default_rng(0)
     unary, pairwise = rng.normal(size=(7, 2)), rng.normal(size=(2, 2))
