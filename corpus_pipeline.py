@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import bpe, decontam, dedup, pii, quality
-from ledgerloom.llm.common import match_ids, read
+from ledgerloom.llm.common import match_ids, persist, read
 from ledgerloom.llm.queries import default_vocabulary
+from ledgerloom.plans.jobs import write_table
 from ledgerloom.session import work_root
 
 
@@ -25,14 +26,37 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.filter(quality.score(F.col("text"), model) >= quality.ACCEPT)
 
 
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """Add ``text_key``, a hash of the text: ids may be missing, or be repeated with other texts."""
+    return docs.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+
+
+def by_text(docs: DataFrame) -> DataFrame:
+    """The texts with their keys as ids."""
+    return with_text_key(docs).select(F.col("text_key").alias("doc_id"), "text")
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near-duplicates."""
-    return match_ids(docs, dedup.classify(docs).filter("doc_id != class_id"), "left_anti")
+    """Keep one row of each class of near-duplicates: the one with the least id, or one without an id if none has any."""
+    keyed = with_text_key(docs)
+    texts = keyed.groupBy("text_key").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("n"))
+    classes = dedup.classify(by_text(docs)).distinct().withColumnRenamed("doc_id", "text_key")
+    placed = persist(texts.join(classes, "text_key"))
+    first = F.min(F.struct(F.col("least_id").isNull().alias("no_id"), "least_id", "text_key")).alias("first")
+    kept = placed.groupBy("class_id").agg(first).select(F.col("first.text_key").alias("text_key"))
+
+    # Most texts are the only row of their class and stay where they are.
+    single = placed.filter("n = 1").join(kept, "text_key", "left_semi")
+    repeated = write_table(spark, "repeated", placed.filter("n > 1").join(kept, "text_key", "left_semi").select("text_key", "least_id"))
+    alone = match_ids(keyed, placed.join(single, "text_key", "left_anti"), "left_anti", "text_key")
+    one_each = keyed.join(repeated, "text_key").filter(F.col("doc_id").eqNullSafe(F.col("least_id"))).dropDuplicates(["text_key"])
+    return alone.select(docs.columns).unionByName(one_each.select(docs.columns))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage like a benchmark item."""
-    return match_ids(docs, decontam.find_leaks(docs, read(spark, sf_dir, "benchmark")), "left_anti")
+    leaks = decontam.find_leaks(by_text(docs), read(spark, sf_dir, "benchmark")).withColumnRenamed("doc_id", "text_key")
+    return match_ids(with_text_key(docs), leaks, "left_anti", "text_key").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,11 +42,11 @@ def persist(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def match_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The documents whose ``doc_id`` is among ``ids`` (``left_semi``) or is not (``left_anti``).
+def match_ids(documents: DataFrame, ids: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
+    """The documents whose ``key`` is among ``ids`` (``left_semi``) or is not (``left_anti``).
 
     The ids are written first.  Spark then knows their size: it broadcasts them if they are few,
     and only otherwise shuffles the texts.
     """
-    known = write_table(documents.sparkSession, "ids", ids.select("doc_id").distinct())
-    return documents.join(known, "doc_id", how).select(documents.columns)
+    known = write_table(documents.sparkSession, "ids", ids.select(key).distinct())
+    return documents.join(known, key, how).select(documents.columns)
