@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import persist, words
+from ledgerloom.llm.common import bind, persist, words
 
 BACKOFF = 0.4
-PAIRS_PER_SHARD = 2_000_000
+#: A table of counts with up to so many rows is sent to all executors.
+BROADCAST_ROWS = 500_000
 #: What stands before a text's first word and after its last.
 START, END = 0, 1
-WORD_BITS = np.uint64(32)
 
 
 def word_ids(text: str) -> Column:
@@ -25,9 +20,14 @@ def word_ids(text: str) -> Column:
     return F.concat(ids, F.array(F.lit(END).cast("long")))
 
 
-def spread(x: np.ndarray) -> np.ndarray:
-    """Even 32-bit values for choosing a shard."""
-    return (x * np.uint64(0x9E3779B97F4A7C15)) >> WORD_BITS
+def word_pairs(text: str) -> Column:
+    """Each word below its predecessor's id, as one number."""
+
+    def pairs(ids: Column) -> Column:
+        before = F.slice(F.concat(F.array(F.lit(START).cast("long")), ids), F.lit(1), F.size(ids))
+        return F.zip_with(before, ids, lambda a, b: F.shiftleft(a, 32).bitwiseOR(b))
+
+    return bind(word_ids(text), pairs)
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -42,78 +42,32 @@ def score_documents(documents: DataFrame) -> DataFrame:
     the words) and ``per_word``.  A null or empty text is an end after a start.  Rows with the same
     id are one document; null ids are left out.  An empty table gives no rows.
     """
-    texts = documents.filter("doc_id is not null").select("doc_id", word_ids("text").alias("words"))
-    counts = persist(texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("count")))
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    n_shards = max(1, math.ceil(total / PAIRS_PER_SHARD))
-
-    # A pair goes to the shard of its first word, so that the shard can count both.  The pairs of a
-    # word that would fill a quarter of a shard are spread; there are at most four such words a shard.
-    heavy = counts.filter(F.col("count") * 4 * n_shards > total).orderBy("word").toPandas()
-    n_texts = counts.filter(F.col("word") == END).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    heavy_words = np.array([START, *heavy["word"]], np.uint64)
-    heavy_counts = np.array([n_texts, *heavy["count"]], float)
-
-    def pairs_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, lists = batch.column("doc_id").to_numpy(), batch.column("words")
-            sizes = lists.value_lengths().to_numpy()
-            second = lists.flatten().to_numpy().view(np.uint64)
-            first = np.roll(second, 1)
-            first[np.cumsum(sizes) - sizes] = START
-            pair, doc = first << WORD_BITS | second, np.repeat(ids, sizes)
-            shard = np.where(np.isin(first, heavy_words), spread(pair), spread(first)) % np.uint64(n_shards)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(n_shards + 1, dtype=np.uint64))
-            parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
-            for number, rows in enumerate(parts):
-                if len(rows):
-                    yield pa.RecordBatch.from_pydict(
-                        {"shard": pa.array([number], pa.int32()), "docs": pa.array([doc[rows]]), "pairs": pa.array([pair[rows].view(np.int64)])}
-                    )
-
-    def score_shard(table: pa.Table) -> pa.Table:
-        doc = table.column("docs").combine_chunks().flatten().to_numpy()
-        pair = table.column("pairs").combine_chunks().flatten().to_numpy().view(np.uint64)
-        order = np.lexsort((doc, pair))
-        doc, pair = doc[order], pair[order]
-
-        def runs(*keys: np.ndarray) -> np.ndarray:
-            new = np.ones(len(pair), bool)
-            new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
-            return np.flatnonzero(new)
-
-        def spans(starts: np.ndarray) -> np.ndarray:
-            return np.diff(np.append(starts, len(pair)))
-
-        own_start, pair_start, word_start = runs(pair, doc), runs(pair), runs(pair >> WORD_BITS)
-        own = spans(own_start)
-        elsewhere = np.repeat(spans(pair_start), spans(pair_start))[own_start] - own
-        first = pair[own_start] >> WORD_BITS
-        before = np.repeat(spans(word_start), spans(word_start))[own_start].astype(float)
-        at = np.minimum(np.searchsorted(heavy_words, first), len(heavy_words) - 1)
-        before = np.where(heavy_words[at] == first, heavy_counts[at], before)
-
-        seen = elsewhere > 0
-        who, part = np.unique(doc[own_start][seen], return_inverse=True)
-        sums = np.bincount(part, own[seen] * np.log(elsewhere[seen] / before[seen]), minlength=len(who))
-        n = np.bincount(part, own[seen], minlength=len(who))
-        # A seen part needs no word; negative numbers, which no word has, spread it in the next join.
-        return pa.table(
-            {
-                "doc_id": np.concatenate([who, doc[own_start][~seen]]),
-                "word": np.concatenate([-1 - np.abs(who), (pair[own_start][~seen] & np.uint64(0xFFFFFFFF)).view(np.int64)]),
-                "n": np.concatenate([n, own[~seen]]).astype(np.int32),
-                "log_score": np.concatenate([sums, np.zeros(int((~seen).sum()))]).astype(np.float32),
-            }
-        )
-
-    shards = texts.mapInArrow(pairs_by_shard, "shard int, docs array<long>, pairs array<long>")
-    parts = shards.groupBy("shard").applyInArrow(score_shard, "doc_id long, word long, n int, log_score float")
-    backed_off = F.col("n") * F.log(F.lit(BACKOFF) * F.col("count") / F.lit(float(max(total, 1))))
+    texts = documents.filter("doc_id is not null").select("doc_id", "text")
+    counts = persist(texts.select(F.explode(word_ids("text")).alias("word")).groupBy("word").agg(F.count("*").alias("count")))
+    n_words, total = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    n_texts = counts.filter(F.col("word") == END).select("count")
+    known = counts if n_words > BROADCAST_ROWS else F.broadcast(counts)
+
+    # A pair that occurs once is in no other document, so only the others need a count.
+    first = F.shiftrightunsigned("pair", 32)
+    repeated = texts.select(F.explode(word_pairs("text")).alias("pair")).groupBy("pair").agg(F.count("*").alias("everywhere")).filter("everywhere > 1")
+    before = counts.unionByName(n_texts.select(F.lit(START).cast("long").alias("word"), "count"))
+    before = before if n_words > BROADCAST_ROWS else F.broadcast(before)
+    pairs = persist(repeated.withColumn("word", first).join(before, "word").select("pair", "everywhere", F.col("count").alias("before")))
+
+    # Frequent pairs meet their counts where the documents are, so no task gets all occurrences of one.
+    frequent = F.col("everywhere") * BROADCAST_ROWS >= total
+    hot, cold = F.broadcast(pairs.filter(frequent)), pairs.filter(~frequent)
+    own = texts.repartition("doc_id").select("doc_id", F.explode(word_pairs("text")).alias("pair")).groupBy("doc_id", "pair").agg(F.count("*").cast("int").alias("n"))
+    counted = own.join(hot, "pair").unionByName(own.join(hot, "pair", "left_anti").join(cold, "pair", "left"))
+
+    elsewhere = F.coalesce(F.col("everywhere") - F.col("n"), F.lit(0))
+    seen = F.when(elsewhere > 0, F.log(elsewhere / F.col("before")))
+    backed_off = F.log(F.lit(BACKOFF) * F.col("count") / F.lit(float(max(total, 1))))
     scored = (
-        parts.join(counts, "word", "left")
+        counted.select("doc_id", "n", seen.alias("seen"), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("word"))
+        .join(known, "word")
         .groupBy("doc_id")
-        .agg(F.sum("n").alias("n_words"), F.sum(F.coalesce(backed_off, F.col("log_score").cast("double"))).alias("log_score"))
+        .agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.coalesce("seen", backed_off)).alias("log_score"))
     )
     return scored.withColumn("per_word", F.col("log_score") / F.col("n_words"))

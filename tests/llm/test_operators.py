@@ -290,6 +290,15 @@ def test_scores_equal_brute_force(spark):
     assert lm.score_documents(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_a_frequent_pair_is_added_up_before_it_moves(spark):
+    table = documents(spark, ["ba la " * 5000] * 40)
+    plan = lm.score_documents(table)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
+    # Of each word's 200,000 places, the other 39 documents have so many before the same next word.
+    want = math.log(39 / 40) + 5000 * math.log(39 * 5000 / 200_000) + 4999 * math.log(39 * 4999 / 200_000) + math.log(39 / 200_000)
+    assert {round(r.log_score, 3) for r in lm.score_documents(table).collect()} == {round(want, 3)}
+
+
 # -- quality -----------------------------------------------------------------
 def test_quality_on_held_out_documents(spark):
     def text(i):
