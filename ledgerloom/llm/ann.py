@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 8000
 BRANCHES = 12
-LEAF_ROWS = 100
+LEAF_ROWS = 200
 TEST_QUERIES = 400
 TARGET_RECALL = 0.97
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 2048
 
 
 @dataclass
@@ -70,7 +70,7 @@ def k_means(vectors: np.ndarray, k: int, rng: np.random.Generator, rounds: int =
 
 
 def fit_tree(sample: np.ndarray, k: int) -> Tree:
-    """Split the sample until a leaf has at most 100 rows, then widen the search until it finds enough.
+    """Split the sample until a leaf has at most 200 rows, then widen the search until it finds enough.
 
     The number of leaves to visit is the least with which test queries from the sample find 97% of
     their ``k`` nearest in the sample.
@@ -81,7 +81,7 @@ def fit_tree(sample: np.ndarray, k: int) -> Tree:
     while todo:
         node, rows = todo.pop()
         if len(rows) > LEAF_ROWS:
-            centres, label = k_means(rows, BRANCHES, rng)
+            centres, label = k_means(rows, min(BRANCHES, -(-len(rows) // LEAF_ROWS)), rng)
             for i, centre in enumerate(centres):
                 if (label == i).any():
                     child = tree.add(centre)
@@ -116,7 +116,7 @@ def search(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     smaller id.  Vectors that are null, zero, of another length than most, or that hold a null or
     non-finite component take no part.  An empty table gives no rows.
 
-    The tree is fitted on a sample of at most 20,000 rows, and every row is indexed.  Of equal
+    The tree is fitted on a sample of at most 8,000 rows, and every row is indexed.  Of equal
     vectors only the first ``k + 1`` ids can be among a query's nearest, so only those are compared.
     """
     spark = vectors.sparkSession
@@ -159,18 +159,17 @@ def search(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     def compare(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or rows.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        ids, x, found = rows["vec_id"].to_numpy(), np.stack(rows["v"].to_list()), []
-        for query, q in zip(asked["vec_id"], asked["v"]):
-            rough = x @ q
-            near = np.flatnonzero(ids != query)
-            if len(near) > k:
-                least = np.partition(rough[near], -k)[-k]
-                near = near[rough[near] >= least - 1e-9 * (1 + abs(least))]
-            # Summed row by row, so that equal vectors have equal scores.
-            score = (x[near] * q).sum(axis=1)
-            best = np.lexsort((ids[near], -score))[:k]
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": score[best]}))
-        return pd.concat(found)
+        ids, of, x, q = rows["vec_id"].to_numpy(), asked["vec_id"].to_numpy(), np.stack(rows["v"].to_list()), np.stack(asked["v"].to_list())
+        rough = q @ x.T
+        rough[of[:, None] == ids] = -np.inf
+        least = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(of), -np.finfo(float).max)
+        query, row = np.nonzero((rough >= (least - 1e-9 * (1 + np.abs(least)))[:, None]) & (rough > -np.inf))
+        # Summed row by row, so that equal vectors have equal scores.
+        score = np.concatenate([(x[row[i : i + BLOCK_ROWS]] * q[query[i : i + BLOCK_ROWS]]).sum(axis=1) for i in range(0, max(len(row), 1), BLOCK_ROWS)])
+        order = np.lexsort((ids[row], -score, query))
+        query, row, score = query[order], row[order], score[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return pd.DataFrame({"query_id": of[query[best]], "vec_id": ids[row[best]], "score": score[best]})
 
     found = pairs.applyInPandas(compare, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

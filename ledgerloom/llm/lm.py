@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import bind, persist, words
@@ -10,6 +10,8 @@ from ledgerloom.llm.common import bind, persist, words
 BACKOFF = 0.4
 #: A table of counts with up to so many rows is sent to all executors.
 BROADCAST_ROWS = 500_000
+#: A word or a pair is frequent if it makes up one in so many: there are no more of them than that.
+FREQUENT = 20_000
 #: What stands before a text's first word and after its last.
 START, END = 0, 1
 
@@ -45,29 +47,30 @@ def score_documents(documents: DataFrame) -> DataFrame:
     texts = documents.filter("doc_id is not null").select("doc_id", "text")
     counts = persist(texts.select(F.explode(word_ids("text")).alias("word")).groupBy("word").agg(F.count("*").alias("count")))
     n_words, total = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    n_texts = counts.filter(F.col("word") == END).select("count")
-    known = counts if n_words > BROADCAST_ROWS else F.broadcast(counts)
-
-    # A pair that occurs once is in no other document, so only the others need a count.
-    first = F.shiftrightunsigned("pair", 32)
-    repeated = texts.select(F.explode(word_pairs("text")).alias("pair")).groupBy("pair").agg(F.count("*").alias("everywhere")).filter("everywhere > 1")
-    before = counts.unionByName(n_texts.select(F.lit(START).cast("long").alias("word"), "count"))
-    before = before if n_words > BROADCAST_ROWS else F.broadcast(before)
-    pairs = persist(repeated.withColumn("word", first).join(before, "word").select("pair", "everywhere", F.col("count").alias("before")))
-
-    # Frequent pairs meet their counts where the documents are, so no task gets all occurrences of one.
-    frequent = F.col("everywhere") * BROADCAST_ROWS >= total
-    hot, cold = F.broadcast(pairs.filter(frequent)), pairs.filter(~frequent)
-    own = texts.repartition("doc_id").select("doc_id", F.explode(word_pairs("text")).alias("pair")).groupBy("doc_id", "pair").agg(F.count("*").cast("int").alias("n"))
-    counted = own.join(hot, "pair").unionByName(own.join(hot, "pair", "left_anti").join(cold, "pair", "left"))
-
-    elsewhere = F.coalesce(F.col("everywhere") - F.col("n"), F.lit(0))
-    seen = F.when(elsewhere > 0, F.log(elsewhere / F.col("before")))
+    starts = counts.filter(F.col("word") == END).select(F.lit(START).cast("long").alias("word"), "count")
+    known = persist(counts.unionByName(starts))
+    lookup = known if n_words > BROADCAST_ROWS else F.broadcast(known)
+
+    def joined(rows: DataFrame, words: DataFrame, name: str) -> DataFrame:
+        word = F.shiftrightunsigned("pair", 32) if name == "before" else F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
+        return rows.withColumn("word", word).join(words.withColumnRenamed("count", name), "word").drop("word")
+
+    # A frequent pair consists of frequent words.  Its count is added up first and sent to all
+    # executors, so its occurrences need not meet in one task: they are dealt out by document.
+    pairs = texts.select("doc_id", F.explode(word_pairs("text")).alias("pair"))
+    often = F.broadcast(known.filter(F.col("count") * FREQUENT >= total))
+    candidates = joined(joined(pairs.select("pair"), often, "before"), often, "after").groupBy("pair").agg(F.count("*").alias("everywhere"))
+    frequent = persist(candidates.filter(F.col("everywhere") * FREQUENT >= total))
+    dealt = pairs.join(F.broadcast(frequent.select("pair", F.lit(True).alias("often"))), "pair", "left").select("pair", "doc_id", F.when(F.col("often"), F.col("doc_id")).alias("part"))
+    own = dealt.repartition("pair", "part").groupBy("pair", "part", "doc_id").agg(F.count("*").alias("n"))
+    met = own.withColumn("met", F.sum("n").over(Window.partitionBy("pair", "part"))).join(F.broadcast(frequent), "pair", "left")
+
+    elsewhere = F.coalesce("everywhere", "met") - F.col("n")
     backed_off = F.log(F.lit(BACKOFF) * F.col("count") / F.lit(float(max(total, 1))))
+    score = F.when(elsewhere > 0, F.log(elsewhere / F.col("before"))).otherwise(backed_off)
     scored = (
-        counted.select("doc_id", "n", seen.alias("seen"), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("word"))
-        .join(known, "word")
+        joined(joined(met, lookup, "before"), lookup, "count")
         .groupBy("doc_id")
-        .agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.coalesce("seen", backed_off)).alias("log_score"))
+        .agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * score).alias("log_score"))
     )
     return scored.withColumn("per_word", F.col("log_score") / F.col("n_words"))

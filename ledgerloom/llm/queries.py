@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import ann, bpe, chat, decontam, dedup, html, lm, pii, quality, urls
+from ledgerloom.llm import ann, bpe, chat, decontam, dedup, html, lm, multi_index, pii, quality, repeats, urls
 from ledgerloom.llm.common import read
 
 URL_RULES = [
@@ -122,3 +122,23 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is by the word pairs of all others."""
     return lm.score_documents(read(spark, root, "documents"))
+
+
+def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate vectors of the same label: links and class of every vector."""
+    return multi_index.link_vectors(read(spark, root, "embeddings"))
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one that repeats most often, and digests of all of them and of the text without repeats."""
+    found = documents.select("doc_id", repeats.find_runs(F.col("text")).alias("found")).select("doc_id", "found.runs", "found.collapsed")
+    told = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    order = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")))
+    return found.withColumn("top", F.array_min(order)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col(f"top.{name}").alias(name) for name in ("start", "length", "period")),
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).cast("long").alias("exponent_milli"),
+        F.sha2(told, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -15,7 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import ann, bpe, chat, decontam, dedup, html, lm, pii, quality, urls
+from ledgerloom.llm import ann, bpe, chat, decontam, dedup, html, lm, multi_index, pii, quality, repeats, spelling, urls
 
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re", "so") for b in ("la", "ne", "po", "ri", "du", "sha")]
 
@@ -337,3 +337,116 @@ def test_marginals_equal_brute_force():
             mass[range(end - start), path] += weight
         assert np.allclose(got[start:end], mass / total)
     assert pairs.sum() == pytest.approx(5)
+
+
+# -- vectors of the same label -------------------------------------------------
+def test_vector_links_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(300, 16))
+    vectors = [centres[i % 300] + 0.12 * rng.normal(size=16) for i in range(1500)]
+    vectors[7] = vectors[3]  # copies
+    rows = [(i, [float(x) for x in v], i % 2) for i, v in enumerate(vectors)]
+    # Made-up rows that link with nothing, though some equal row 0.
+    first = rows[0][1]
+    odd = [(2000, first, None), (2001, None, 0), (2002, [0.0] * 16, 0), (2003, [float("nan"), *first[1:]], 0), (2004, first[:5], 0), (2005, [None, *first[1:]], 0)]
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int").withColumn("id", F.lit("x"))
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in multi_index.link_vectors(table).collect()}
+
+    unit = np.stack([np.array(v) / np.linalg.norm(v) for _, v, _ in rows])
+    near = (unit @ unit.T >= 0.93) & (np.arange(1500)[:, None] % 2 == np.arange(1500) % 2)
+    np.fill_diagonal(near, False)
+    assert near.sum() > 500
+    assert sum(got[i][0] for i in range(1500)) >= 0.98 * near.sum()
+    assert all(got[i][0] <= near[i].sum() for i in range(1500))
+    root, before = np.arange(1500), None
+    while before is None or (before != root).any():
+        before, root = root, np.minimum(root, np.where(near, root, 1500).min(axis=1))
+    assert np.mean([got[i][1] == root[i] for i in range(1500)]) >= 0.98
+    assert got[7][1] == got[3][1] and got[3][0] >= 1
+    assert all(got[i] == (0, i, True) for i, *_ in odd)
+
+
+def test_vector_links_of_a_large_group_and_of_nothing(spark):
+    rng = np.random.default_rng(6)
+    group = rng.normal(size=8) + 0.01 * rng.normal(size=(5000, 8))
+    table = spark.createDataFrame([(i, [float(x) for x in v], 1) for i, v in enumerate(group)], "vec_id long, embedding array<float>, label int")
+    got = multi_index.link_vectors(table)
+    assert got.filter("component_id = 0").count() == 5000
+    assert 0.99 * 4999 * 5000 <= got.agg(F.sum("n_links")).first()[0] <= 4999 * 5000
+    assert multi_index.link_vectors(table.limit(0)).count() == 0
+    assert multi_index.link_vectors(table.limit(3).withColumn("label", F.lit(None).cast("int"))).filter("kept").count() == 3
+
+
+# -- periodic runs ---------------------------------------------------------------
+def runs_by_hand(words):
+    """Every stretch with a lag between equal words, the least lag first."""
+    found = {}
+    for lag in range(1, len(words) // 4 + 1):
+        start = 0
+        while start + lag < len(words):
+            end = start
+            while end + lag < len(words) and words[end] == words[end + lag]:
+                end += 1
+            if end + lag - start >= max(6, 4 * lag):
+                found.setdefault((start, end + lag), lag)
+            start = end + 1
+    return sorted((s, e - s, lag) for (s, e), lag in found.items())
+
+
+def test_periodic_runs_equal_brute_force(spark):
+    rng = random.Random(3)
+    texts = [None, "", " \t\n", "a " * 5, "a " * 6, "a b " * 7, "a b c " * 4 + "a b", "x " + "a b a b " * 30 + "a a a a a a a b", "tick " * 50_000]
+    for _ in range(300):
+        parts = [[rng.choice("abcd") for _ in range(rng.randint(1, 9))] * rng.randint(1, 7) for _ in range(rng.randint(1, 6))]
+        texts.append("  ".join(w for p in parts for w in p))
+    rows = documents(spark, texts).select("doc_id", repeats.find_runs(F.col("text")).alias("found")).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        words = re.findall(r"[^\x20\x09-\x0D]+", texts[row.doc_id] or "")
+        want = [(0, 50_000, 1)] if len(words) == 50_000 else runs_by_hand(words)
+        assert [tuple(r) for r in row.found.runs] == want
+        dropped = {i for start, length, period in want for i in range(start + period, start + length)}
+        assert row.found.collapsed == " ".join(w for i, w in enumerate(words) if i not in dropped)
+        assert row.found.n_words == len(words)
+
+
+# -- spelling variants -------------------------------------------------------------
+def one_apart(a, b):
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    a, b = sorted((a, b), key=len)
+    return len(b) - len(a) == 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+
+def test_spelling_variants_equal_brute_force(spark):
+    rng = random.Random(4)
+    stems = ["".join(rng.choice("aeiounrst") for _ in range(rng.randint(7, 10))) for _ in range(60)] + ["straße" * 2, "ÀÉÎaaaa", "aaaaaaa", "aaaaaaaa"]
+    written = []
+    for stem in stems:
+        written += [stem] * rng.choice([2, 30, 400])
+        for _ in range(6):
+            i = rng.randrange(len(stem))
+            slip = rng.choice([stem[:i] + stem[i + 1 :], stem[:i] + "é" + stem[i + 1 :], stem[:i] + "o" + stem[i:]])
+            written += [slip.title() if i % 2 else slip] * rng.choice([1, 2, 3, 25])
+    rng.shuffle(written)
+    texts = [None, "", "12 short"] + [", ".join(written[i : i + 50]) for i in range(0, len(written), 50)]
+    got = {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in spelling.group_variants(documents(spark, texts)).collect()}
+
+    small = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    counts = collections.Counter(w for w in (w.translate(small) for w in written) if len(w) >= 7)
+    counts = {w: n for w, n in counts.items() if n >= 2}
+    near = {w: [x for x in counts if one_apart(w, x)] for w in counts}
+    form = {}
+    for word, others in near.items():
+        best = min(others, key=lambda x: (-counts[x], x), default=None)
+        form[word] = best if best and counts[best] >= 10 * counts[word] else None
+
+    def root(word):
+        return root(form[word]) if form[word] else word
+
+    assert sum(f is not None for f in form.values()) > 30
+    assert got == {w: (form[w], root(w), n, len(near[w]), counts.get(form[w])) for w, n in counts.items()}
+
+
+def test_no_words_have_no_variants(spark):
+    assert spelling.group_variants(documents(spark, [None, "", "a b c"])).count() == 0
