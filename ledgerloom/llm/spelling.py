@@ -79,13 +79,15 @@ def list_keys(word: str, dictionary: dict[str, int]) -> list[str]:
 
     Two words one letter apart share all grams but those that the change can touch.  So of each
     word's rarest grams, one more than that number, at least one is common to both.  All letters on
-    the far side of it from the change are equal too: the list is that of the gram with everything
-    before it, or with everything after it.
+    the far side of it from the change are equal too, and so are the two at the word's other end,
+    unless the change is there: the list is that of these letters.  For a change among the first or
+    last two letters, the list is that of all others.
     """
     grams = cut(word, dictionary)
     rarest = sorted(grams, key=lambda g: (dictionary[word[g[0] : g[1]]], word[g[0] : g[1]], g[0]))
     chosen = rarest[: affected(grams, len(word)) + 1]
-    return sorted({f"{word[:end]}-" for _, end in chosen} | {f"-{word[start:]}" for start, _ in chosen})
+    keys = {f"{word[:end]}-{word[-2:]}" for _, end in chosen} | {f"{word[:2]}-{word[start:]}" for start, _ in chosen}
+    return sorted(keys | {f"{word[:-2]}-", f"{word[:-3]}-", f"-{word[2:]}", f"-{word[3:]}"})
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.array([list_keys(w, dictionary.value) for w in batch.to_pylist()], pa.list_(pa.string()))
 
-    lists = persist(words.select("word", F.explode(keys("word")).alias("list")))
+    lists = persist(words.select("word", F.explode(keys("word")).alias("list")).withColumn("list", F.xxhash64("list")))
     # A list of one word has no pair; the others are merged.
     shared = lists.join(lists.groupBy("list").agg(F.count("*").alias("size")).filter("size > 1"), "list").select("list", "word")
     other = shared.withColumnRenamed("word", "near")
