@@ -31,11 +31,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas as S
-from ledgerloom.operators.accept import annotate_batch, latest_version, rejections
+from ledgerloom.operators.accept import annotate_batch, expire_sweep, latest_version, rejections
 from ledgerloom.operators.checks import CHECKS, DataCheckError, check_suite, failed_checks
 from ledgerloom.operators.cleanse import stage_batch
 from ledgerloom.operators.metrics import trade_metrics
-from ledgerloom.plans.store import Commit, LayerStore
+from ledgerloom.plans.store import CHANGES_SCHEMA, LEDGER_SCHEMA, STATE_COLUMNS, Commit, LayerStore
 from ledgerloom.sources.landing import batch_presence, scan_landing, select_loads, visible_arrivals
 from ledgerloom.sources.tables import empty_table
 
@@ -102,41 +102,34 @@ def _step(hook: StepHook | None, name: str) -> None:
         hook(name)
 
 
-def write_landing_load(
-    store: LayerStore, head: Commit, seq: int, params: RunParams, landing: Landing
-) -> list[dict]:
-    """Append the run's newly landed files to raw as load ``seq``; return the files loaded.
-
-    The list of files (one entry per landed file, not per record) is small and
-    goes into the run's commit as its part of the load ledger.
-    """
-    loads = select_loads(
-        landing.landed_files, store.ledger(head), params.etl_date, params.started_at, params.lookback
-    ).select("file_id", "file_name")
-    files = [{"file_name": r["file_name"], "file_id": r["file_id"]} for r in loads.collect()]
-    chosen = store.spark.createDataFrame(
-        [(f["file_id"], f["file_name"]) for f in files], "file_id bigint, file_name string"
-    )
-    rows = scan_landing(chosen, landing.file_lines) if files else empty_table(store.spark, S.RAW_SCHEMA)
-    store.write_load(seq, rows)
-    return files
+def write_landing_load(store: LayerStore, head: Commit, seq: int, params: RunParams, landing: Landing) -> None:
+    """Append the run's newly landed files to raw as load ``seq``, and their names to the ledger."""
+    loads = select_loads(landing.landed_files, store.ledger(head), params.etl_date, params.started_at, params.lookback)
+    chosen = store.write_ledger(seq, loads)
+    store.write_load(seq, scan_landing(chosen, landing.file_lines))
 
 
-def upsert_effects(store: LayerStore, upserts: dict) -> dict[str, Row]:
-    """What each layer's upsert will rewrite and replace, for all layers in one Spark job."""
-    frames = [store.upsert_effect(name, state, df, keys) for name, (state, df, keys) in upserts.items()]
-    return {r["layer"]: r for r in reduce(DataFrame.unionByName, frames).collect()}
+def changed_states(kept: DataFrame, old: DataFrame | None) -> DataFrame:
+    """The accepted states that a run begins: of trades new to valid, amended or expired.
 
+    ``kept`` holds the rows that the run accepted, ``old`` the valid rows that it changes, of which
+    ``is_replaced`` marks those in ``kept``.  A new batch date or audit stamp alone changes no state.
+    """
+    columns = CHANGES_SCHEMA.fieldNames()
+    if old is None:
+        return kept.select(columns)
+    before = old.where("is_replaced").select("trade_id", F.struct(*STATE_COLUMNS).alias("before"))
+    begun = kept.select("trade_id", F.struct(*STATE_COLUMNS).alias("after")).join(before, "trade_id", "left").where(~F.col("before").eqNullSafe(F.col("after")))
+    expired = old.where(~F.col("is_replaced")).withColumn("trade_status", F.lit(S.EXPIRED))
+    return begun.select("trade_id", "after.*").unionByName(expired.select(columns))
 
-def run_summary(written: dict[str, DataFrame], matured: DataFrame) -> tuple[list[dict], dict]:
-    """Data-check results and dashboard counts of freshly written layers, in one Spark job.
 
-    ``matured`` holds the trades that the run only expired; their number joins the counts.
-    """
+def run_summary(written: dict[str, DataFrame]) -> tuple[list[dict], dict]:
+    """Data-check results and dashboard counts of freshly written layers, in one Spark job."""
     metrics = trade_metrics(written[S.VALID_TABLE], written[S.REJECTED_TABLE]).selectExpr(
         "stack(4, 'total', total, 'active', active, 'expired', expired, 'rejected', rejected)"
         " as (column_name, failures)"
-    ).unionByName(matured.agg(F.count(F.lit(1)).alias("failures")).select(F.lit("matured").alias("column_name"), "failures"))
+    )
     rows = (
         check_suite(written)
         .unionByName(
@@ -167,9 +160,9 @@ def ingest(store: LayerStore, params: RunParams, landing: Landing) -> Commit:
     if head is None:
         raise ValueError(f"store {store.root} has no initial commit")
     seq = head.seq + 1
-    loaded = write_landing_load(store, head, seq, params, landing)
+    write_landing_load(store, head, seq, params, landing)
     return store.commit(
-        head.carry(seq=seq, label=params.label, etl_date=params.etl_date, as_of=params.as_of, now=params.now, loaded=loaded)
+        head.carry(seq=seq, label=params.label, etl_date=params.etl_date, as_of=params.as_of, now=params.now, has_load=True)
     )
 
 
@@ -178,6 +171,7 @@ def run_batch(
     params: RunParams,
     landing: Landing | None = None,
     *,
+    rows: DataFrame | None = None,
     full_refresh: bool = False,
     strict: bool = False,
     require_file: bool = False,
@@ -185,7 +179,8 @@ def run_batch(
 ) -> RunResult:
     """Run one batch date against the store's latest commit and commit the result.
 
-    ``landing`` None skips ingestion (the run stages what raw already holds).
+    ``landing`` None skips ingestion (the run stages what raw already holds);
+    ``rows`` are then raw rows to append without a file to record.
     ``full_refresh`` rebuilds staged, valid and rejected from the window alone,
     with no stored version guard.  ``strict`` raises ``DataCheckError`` when a
     check fails; the tables stay written either way.  ``require_file`` fails
@@ -202,53 +197,55 @@ def run_batch(
         if landing is None:
             raise ValueError("require_file needs the landing")
         require_daily_file(store, head, params, landing)
-    loaded: list[dict] = []
+    has_load = landing is not None or rows is not None
     if landing is not None:
-        loaded = write_landing_load(store, head, seq, params, landing)
+        write_landing_load(store, head, seq, params, landing)
+    elif rows is not None:
+        store.write_ledger(seq, empty_table(store.spark, LEDGER_SCHEMA))
+        store.write_load(seq, rows)
+    if has_load:
         _step(on_step, "raw")
-    raw = store.raw(Commit(seq=seq, base_raw=head.base_raw))
+    raw = store.raw(head, seq if has_load else None)
 
     batch = stage_batch(raw, E, A, N, params.lookback).persist(StorageLevel.MEMORY_AND_DISK)
     prior = (lambda name: None) if full_refresh else head.layer_state
-    valid_prev = None if full_refresh else store.layer("valid", head.layer_state("valid"))
+    valid_prev = None if full_refresh else store.valid(head)
     annotated = annotate_batch(batch, valid_prev).persist(StorageLevel.MEMORY_AND_DISK)
-
-    # Each keyed layer takes this run's rows by upsert; only the etl_date
-    # partitions holding new or replaced rows are rewritten.  Expiry of the
-    # untouched rows is applied when the valid layer is read.
-    kept = latest_version(annotated, A, N).withColumn("_written_seq", F.lit(seq).cast("bigint"))
-    upserts = {
-        "staged": (batch, S.STAGED_KEY),
-        "valid": (kept, S.VALID_KEY),
-        "rejected": (rejections(annotated, N), S.REJECTED_KEY),
-    }
-    effects = upsert_effects(store, {n: (prior(n), df, k) for n, (df, k) in upserts.items()})
+    kept, rejected = latest_version(annotated, A, N), rejections(annotated, N)
+
+    # The valid rows that change: those that the run replaces, and those that it only expires.
+    old = None
+    if valid_prev is not None:
+        accepted = kept.select("trade_id", F.lit(True).alias("is_replaced"))
+        matured = (F.col("trade_status") == S.ACTIVE) & (F.col("maturity_date") < F.lit(A))
+        old = valid_prev.join(accepted, "trade_id", "left").fillna(False, ["is_replaced"]).where(F.col("is_replaced") | matured)
+        old = old.persist(StorageLevel.MEMORY_AND_DISK)
+
+    # Each keyed layer takes this run's rows by upsert; only the partitions
+    # holding new, replaced or expired rows are rewritten.
+    upserts = {"staged": (batch, S.STAGED_KEY), "valid": (kept, S.VALID_KEY), "rejected": (rejected, S.REJECTED_KEY)}
+    effects = {r["layer"]: r for r in reduce(DataFrame.unionByName, (
+        store.upsert_effect(name, df, keys, old, ~F.col("is_replaced")) if name == "valid"
+        else store.upsert_effect(name, df, keys, store.replaced_rows(name, prior(name), df, keys))
+        for name, (df, keys) in upserts.items()
+    )).collect()}
     written_parts = {}
     for name, (df, keys) in upserts.items():
-        written_parts[name] = store.upsert_layer(name, seq, prior(name), df, keys, set(effects[name]["parts"]))
+        update = (lambda valid: expire_sweep(valid, A)) if name == "valid" else None
+        written_parts[name] = store.upsert_layer(name, seq, prior(name), df, keys, set(effects[name]["parts"] or []), update)
         _step(on_step, name)
-    staged_parts, valid_parts, rejected_parts = (written_parts[n] for n in ("staged", "valid", "rejected"))
-    annotated.unpersist()
-    batch.unpersist()
+    store.append("valid_changes", seq, changed_states(kept, old))
+    store.append("rejections", seq, rejected)
+    for cached in (annotated, batch, old):
+        if cached is not None:
+            cached.unpersist()
 
     # Checks and dashboard figures run on the written tables, before the commit
     # that publishes them; a failed check still commits (it does not undo the writes).
-    sweeps = [] if full_refresh else store.sweeps(head.seq)
-    written = {
-        S.STAGED_TABLE: store.layer("staged", (None, staged_parts)),
-        S.VALID_TABLE: store.valid_view(store.layer("valid", (None, valid_parts)), sweeps + [(seq, A)]),
-        S.REJECTED_TABLE: store.layer("rejected", (None, rejected_parts)),
-    }
-    untouched = store.layer("valid", (None, valid_parts)).where(F.col("_written_seq") < seq)
-    matured = store.valid_view(untouched, sweeps).where((F.col("trade_status") == S.ACTIVE) & (F.col("maturity_date") < F.lit(A)))
-    checks, metrics = run_summary(written, matured)
+    written = {f"{name}_trades": store.layer(name, (None, parts)) for name, parts in written_parts.items()}
+    checks, metrics = run_summary(written)
     growth = [
-        {
-            "table_name": f"{name}_trades",
-            "added": e["written"] - e["replaced"],
-            "replaced": e["replaced"],
-            "expired": metrics["matured"] if name == "valid" else 0,
-        }
+        {"table_name": f"{name}_trades", "added": e["written"] - e["replaced"], "replaced": e["replaced"], "expired": e["updated"]}
         for name, e in effects.items()
     ]
     result = RunResult(
@@ -262,11 +259,9 @@ def run_batch(
                 staged=None,
                 valid=None,
                 rejected=None,
-                staged_parts=staged_parts,
-                valid_parts=valid_parts,
-                rejected_parts=rejected_parts,
-                swept_as_of=A,
-                loaded=loaded,
+                **{f"{name}_parts": parts for name, parts in written_parts.items()},
+                has_load=has_load,
+                has_layers=True,
                 checks=checks,
                 status="failed" if any(c["failures"] > 0 for c in checks) else "succeeded",
                 growth=growth,
@@ -289,6 +284,13 @@ def run_batch(
     return result
 
 
+def record_missing_file(store: LayerStore, params: RunParams) -> Commit:
+    """Record a run as failed because its daily file is missing; no table changes."""
+    head = store.latest()
+    log.warning("run %s (%s): no daily file", head.seq + 1, params.label or params.etl_date)
+    return store.commit(head.carry(seq=head.seq + 1, label=params.label, etl_date=params.etl_date, as_of=params.as_of, now=params.now, status="failed"))
+
+
 def run_sequence(
     store: LayerStore,
     runs: Iterable[RunParams],

@@ -20,10 +20,11 @@ from ledgerloom import schemas as S
 from ledgerloom.operators import accept as acc
 from ledgerloom.operators import checks as chk
 from ledgerloom.operators import cleanse as cln
+from ledgerloom.operators import history as hist
 from ledgerloom.operators import merge as mrg
 from ledgerloom.operators import metrics as met
 from ledgerloom.operators import profiling as prof
-from ledgerloom.plans.daily import RunParams
+from ledgerloom.plans.daily import MissingBatchFile, RunParams
 from ledgerloom.session import work_root
 from ledgerloom.sources import landing as lnd
 from ledgerloom.sources.tables import TradeInputs
@@ -181,9 +182,18 @@ def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- checks and metrics ----------------------------------------------------
-def check_suite(spark: SparkSession, root: str) -> DataFrame:
-    """The nine data checks with their offending-row counts."""
-    return chk.check_suite(TradeInputs(spark, root).layers())
+def check_suite(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """The nine data checks with their offending-row counts.
+
+    The results are written with the status of the run: failed if any check found a row.  With
+    ``strict`` a failed run then raises.
+    """
+    results = chk.check_suite(TradeInputs(spark, root).layers())
+    status = F.when(F.max("failures").over(Window.partitionBy()) > 0, "failed").otherwise("succeeded")
+    stored = write_table(spark, "check_results", results.withColumn("run_status", status))
+    if strict:
+        chk.enforce(stored.collect())
+    return stored.drop("run_status")
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -331,6 +341,11 @@ def maturity_ladder(spark: SparkSession, root: str) -> DataFrame:
     return prof.maturity_ladder(TradeInputs(spark, root).valid)
 
 
+def amendment_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each stored trade version changed against the one before it, field by field."""
+    return hist.amendment_changes(TradeInputs(spark, root).staged)
+
+
 # -- landing ---------------------------------------------------------------
 def file_date(spark: SparkSession, root: str) -> DataFrame:
     """Each landed file's batch date from its name."""
@@ -386,10 +401,20 @@ def ingest_rows(inputs: TradeInputs, p: RunParams) -> DataFrame:
     return lnd.scan_landing(loads, inputs.file_lines)
 
 
-def batch_presence(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each scheduled batch date's exact daily file exists."""
+def batch_presence(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Whether each scheduled batch date's exact daily file exists.
+
+    The answers are written with the status that a missing file gives the date's run: failed.  With
+    ``strict`` a missing file then raises.
+    """
     inputs = TradeInputs(spark, root)
-    return lnd.batch_presence(inputs.run_schedule, inputs.raw, inputs.landed_files, inputs.file_lines)
+    present = lnd.batch_presence(inputs.run_schedule, inputs.raw, inputs.landed_files, inputs.file_lines)
+    stored = write_table(spark, "batch_presence", present.withColumn("run_status", F.when(~F.col("present"), "failed")))
+    if strict:
+        missing = [str(r["etl_date"]) for r in stored.where("run_status = 'failed'").orderBy("etl_date").collect()]
+        if missing:
+            raise MissingBatchFile(f"no daily file for {', '.join(missing)}")
+    return stored.drop("run_status")
 
 
 def run_outcome(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 import hashlib
 import os
 import uuid
+from dataclasses import replace
 from functools import lru_cache
 from pathlib import Path
 
@@ -20,17 +21,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas as S
+from ledgerloom.operators import history as hist
 from ledgerloom.operators.metrics import layer_stats
 from ledgerloom.plans.daily import (
     Landing,
     RunParams,
     RunStopped,
     ingest,
+    record_missing_file,
     run_batch,
     run_sequence,
 )
 from ledgerloom.plans.jobs import first_run, scheduled_runs
-from ledgerloom.plans.store import Commit, LayerStore
+from ledgerloom.plans.store import STATE_COLUMNS, LayerStore
 from ledgerloom.session import work_root
 from ledgerloom.sources import landing as lnd
 from ledgerloom.sources.tables import TABLE_SCHEMAS, TradeInputs, read_table
@@ -41,7 +44,7 @@ def code_digest() -> str:
     """Digest of this library's source, so state written by other code is never resumed."""
     h = hashlib.sha1()
     pkg = Path(__file__).resolve().parent.parent
-    for f in sorted(pkg.rglob("*.py")):
+    for f in sorted(f for f in pkg.rglob("*.py") if f.relative_to(pkg).parts[0] != "llm"):
         h.update(str(f.relative_to(pkg)).encode())
         h.update(f.read_bytes())
     return h.hexdigest()[:12]
@@ -272,33 +275,136 @@ def layer_growth(spark: SparkSession, root: str) -> DataFrame:
     return growth.select(F.col("run_label").cast("bigint").alias("run_id"), "etl_date", "table_name", "added", "replaced", "expired")
 
 
-def status_history(store: LayerStore) -> DataFrame:
-    """(seq, trade_id, trade_status) of every committed valid snapshot, commit 0 included."""
-    head = store.head()
-    commits = [Commit(**r.asDict()) for r in store.commits().where(F.col("seq") <= head.seq).collect()]
-    parts = [
-        store.valid(c).select(F.lit(c.seq).cast("bigint").alias("seq"), "trade_id", "trade_status")
-        for c in sorted(commits, key=lambda c: c.seq)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def label_runs(store: LayerStore, rows: DataFrame, **columns: str) -> DataFrame:
+    """Replace columns that hold a run's place in order by that run's id, under a new name."""
+    runs = store.commits().where("seq > 0").select("seq", F.col("label").cast("bigint").alias("id"))
+    for old, new in columns.items():
+        rows = rows.join(F.broadcast(runs.withColumnsRenamed({"seq": old, "id": new})), old, "left").drop(old)
+    return rows
 
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Per trade, expirations and reactivations across the replayed runs."""
     store = replay(spark, root)
-    w = Window.partitionBy("trade_id").orderBy("seq")
-    h = status_history(store).withColumn("prev", F.lag("trade_status").over(w))
-    return (
-        h.groupBy("trade_id")
-        .agg(
-            F.count_if((F.col("prev") == S.ACTIVE) & (F.col("trade_status") == S.EXPIRED)).cast("int").alias("expirations"),
-            F.count_if((F.col("prev") == S.EXPIRED) & (F.col("trade_status") == S.ACTIVE)).cast("int").alias("reactivations"),
-        )
-        .where((F.col("expirations") > 0) | (F.col("reactivations") > 0))
+    return hist.status_transitions(store.valid_states(store.head()))
+
+
+def valid_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each trade across the replayed runs, with the runs that began and ended it.
+
+    The states are a table that every run extends; the valid table keeps only the last of them.
+    """
+    store = replay(spark, root)
+    told = label_runs(store, hist.periods(store.valid_states(store.head())), from_seq="from_run", to_seq="to_run")
+    return told.select("trade_id", "period", "from_run", "to_run", *STATE_COLUMNS)
+
+
+def exposure_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """How active exposure per counterparty and currency moved from run to run of the replayed schedule."""
+    store = replay(spark, root)
+    head = store.head()
+    moves = label_runs(store, hist.exposure_bridge(store.valid_states(head), store.run_seqs(head)), seq="run_id")
+    return moves.select("run_id", *(c for c in moves.columns if c != "run_id"))
+
+
+def rejection_followup(spark: SparkSession, root: str) -> DataFrame:
+    """Trade versions rejected for their dates: when they were logged, and whether and when the trade was put right."""
+    store = replay(spark, root)
+    head, first = store.head(), store.known_commits()[0]
+    keys = ["trade_id", "version", "seq"]
+    logged = store.rejected(first).withColumn("seq", F.lit(0).cast("bigint")).select(keys).unionByName(store.rejections(head).select(keys))
+    told = hist.rejection_followup(store.rejected(head), logged, store.valid_states(head))
+    return label_runs(store, told, logged_seq="logged_run", settled_seq="settled_run").select(
+        "trade_id", "version", "reason", "logged_run", "settled", "settled_run"
+    )
+
+
+def stale_in_hindsight(spark: SparkSession, root: str) -> DataFrame:
+    """Trade versions that the replayed runs logged as stale only because a higher one arrived the next day."""
+    store = replay(spark, root)
+    head = store.head()
+    found = hist.stale_in_hindsight(store.rejections(head), store.valid_states(head), store.raw_by_load(head), store.commits().where("has_layers"))
+    return label_runs(store, found, seq="run_id").select("etl_date", "trade_id", "version", "superseded_by", "run_id")
+
+
+def file_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every record of every feed file after the replayed schedule."""
+    inputs = TradeInputs(spark, root)
+    store = replay(spark, root)
+    head = store.head()
+    fates = hist.file_fates(store.raw(head), store.valid(head), store.rejected(head), store.commits().where("has_layers"))
+    loaded = store.ledger(head).where("file_id is not null").select("file_id")
+    waiting = inputs.landed_files.join(loaded, "file_id", "left_anti")
+    unread = lnd.scan_landing(waiting, inputs.file_lines).groupBy("source_file").agg(F.count(F.lit(1)).alias("not_loaded_rows"))
+    names = store.raw(head).select("source_file").unionByName(inputs.landed_files.select(F.col("file_name").alias("source_file"))).distinct()
+    counts = ["loaded_rows", "accepted", "rejected", "superseded", "unprocessed", "not_loaded_rows"]
+    told = names.where("source_file is not null").join(fates, "source_file", "left").join(unread, "source_file", "left").fillna(0, counts)
+    return told.select(F.col("source_file").alias("file_name"), *counts)
+
+
+def schedule_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Trades that the schedule as it ran left different from one punctual run per day."""
+    columns = [c for c in S.VALID_COLUMNS if c not in ("trade_id", "etl_date", "last_updated_date")]
+    found = hist.valid_differences(replay_run_schedule(spark, root), catch_up_range(spark, root), columns)
+    kind = (
+        F.when(F.col("left").isNull(), "missing")
+        .when(F.col("right").isNull(), "extra")
+        .when(~F.col("left.version").eqNullSafe(F.col("right.version")), "version")
+        .otherwise("values")
+    )
+    return found.select("trade_id", kind.alias("difference"), F.col("left.version").alias("actual_version"), F.col("right.version").alias("regular_version"))
+
+
+def split_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trades that the replayed valid table holds more than once under ids that differ only in case or white space."""
+    return hist.split_trades(replay_run_schedule(spark, root))
+
+
+def gated_replay(spark: SparkSession, root: str, wait: dt.timedelta = dt.timedelta(minutes=30)) -> LayerStore:
+    """Replay the schedule as an orchestrator runs it: each run waits for its daily file, or fails without it.
+
+    A run without its file is recorded as failed and writes nothing; later runs go on.  A run that had
+    to wait starts when the file arrives.  A stopped replay goes on after its last recorded run.
+    """
+    inputs = TradeInputs(spark, root)
+    runs = scheduled_runs(inputs)
+    store = open_store(spark, inputs, "gated", (wait, *((r.label, r.etl_date, r.as_of, r.now) for r in runs)))
+    ready = {str(r["run_id"]): r["ready_micros"] for r in lnd.daily_file_ready(inputs.run_schedule, inputs.raw, inputs.landed_files, inputs.file_lines, wait).collect()}
+    for params in runs[store.head().seq :]:
+        micros = ready[params.label]
+        if micros is None:
+            record_missing_file(store, params)
+        else:
+            start = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+            run_batch(store, replace(params, started_at=start), landing_of(inputs))
+    return store
+
+
+def gated_history(store: LayerStore) -> DataFrame:
+    """Outcome of every recorded run: its status, failed checks, and what it loaded and left in the tables."""
+    first = store.known_commits()[0]
+    counts = [(0, store.valid(first).count(), store.rejected(first).count())]
+    before = store.spark.createDataFrame(counts, "seq bigint, valid_rows bigint, rejected_rows bigint")
+    runs = store.commits().where("seq > 0").join(store.load_sizes(), "seq", "left").select(
+        "seq",
+        F.col("label").cast("bigint").alias("run_id"),
+        "etl_date",
+        F.col("has_layers").alias("file_present"),
+        "status",
+        F.when(F.col("has_layers"), F.size(F.filter("checks", lambda c: c["failures"] > 0))).alias("failed_checks"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
+        (F.col("active") + F.col("expired")).alias("valid_rows"),
+        F.col("rejected_count").alias("rejected_rows"),
     )
+    # One row per run: a failed one leaves the tables as they were.
+    so_far = Window.orderBy("seq")
+    told = runs.unionByName(before, allowMissingColumns=True)
+    return told.withColumns({c: F.last(c, ignorenulls=True).over(so_far) for c in ("valid_rows", "rejected_rows")}).where("seq > 0").drop("seq")
+
+
+def gated_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every scheduled run where a run needs its daily file and fails on a failed check."""
+    return gated_history(gated_replay(spark, root))
 
 
 def catch_up_range(

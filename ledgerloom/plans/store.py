@@ -9,21 +9,25 @@ folders.
 
 Layout under the store root::
 
-    raw/load_seq=<n>/etl_date=<d>/      rows appended by run n (raw is append-only)
-    ledger/load_seq=0/                   names already loaded into the stored raw table
+    raw/load_seq=<n>/etl_date=<d>/       rows appended by run n (raw is append-only)
+    ledger/load_seq=<n>/                 names and ids of the files that run n loaded; 0: those of the stored raw table
     staged/seq=<n>/_part=<yyyy-MM>/      the months of a keyed layer that run n rewrote
-    valid/seq=<n>/_part=<yyyy-MM>/       (likewise; rows keep the run that wrote them)
+    valid/seq=<n>/_part=<yyyy-MM>.<q>/   (likewise, each month split by quarter of maturity)
     rejected/seq=<n>/_part=<yyyy-MM>/
+    valid_changes/seq=<n>/               the trades whose accepted state run n changed
+    rejections/seq=<n>/                  the trade versions that run n rejected
     commits/seq=<n>/                     one JSON record per committed run
 
 A keyed layer is partitioned by the month of ``etl_date``.  A run's upsert
 rewrites only the months holding its new rows or the rows they replace; the
-commit maps every month to the folder holding its current rows.  The expiry
-sweep is not written at all: the valid layer applies it when read (see
-``valid_view``).  A commit record also carries what the run learned on the
-way: the file names it loaded (the load ledger), its data-check results and
-its dashboard counts.  Commit 0 points at the stored input tables, which the
-first run splits into months.
+commit maps every month to the folder holding its current rows.  The valid
+layer is split by quarter of maturity too, so the expiry of matured trades
+rewrites the quarters in which trades mature and not the whole history.
+A commit says whether its run loaded files and wrote layers.  Appended tables
+are read by the runs that commits name, so what a stopped run left behind is
+never seen, whatever runs next.  A commit record also carries the run's
+status, its data-check results and its dashboard counts.  Commit 0 points at
+the stored input tables, which the first run splits into parts.
 This is a single-writer output convention (one run at a time), not a storage
 engine: everything is written and read with Spark's own Parquet and JSON
 sources.
@@ -35,12 +39,13 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ledgerloom import schemas as S
+from ledgerloom.operators.merge import keyed_upsert
 from ledgerloom.sources.tables import empty_table, read_table
 
 LEDGER_SCHEMA = T.StructType(
@@ -59,26 +64,27 @@ CHECK_RESULT_SCHEMA = T.StructType(
     ]
 )
 
-# Keyed layers as stored: valid keeps the run that wrote each row, for the expiry sweep.
-STORED_SCHEMAS = {
-    "staged": S.STAGED_SCHEMA,
-    "valid": T.StructType(S.VALID_SCHEMA.fields + [T.StructField("_written_seq", T.LongType())]),
-    "rejected": S.REJECTED_SCHEMA,
-}
 LAYER_SCHEMAS = {"staged": S.STAGED_SCHEMA, "valid": S.VALID_SCHEMA, "rejected": S.REJECTED_SCHEMA}
 
+# What makes up a trade's accepted state, and the states that runs began.
+STATE_COLUMNS = ("version", "counterparty", "notional", "currency", "maturity_date", "execution_date", "trade_status")
+CHANGES_SCHEMA = T.StructType([S.VALID_SCHEMA[c] for c in ("trade_id", *STATE_COLUMNS)])
+
 # Partition name of rows without a batch date.
 NO_DATE = "none"
 
 
-def partition_of(etl_date: str = "etl_date"):
-    """Partition of a keyed-layer row: the month of its batch date.
+def partition_of(name: str) -> Column:
+    """Partition of a keyed-layer row: the month of its batch date, and for valid the quarter of its maturity.
 
-    A run adds rows of two batch dates and replaces mostly recent ones, so it
-    rewrites about one month of each layer instead of the whole history, while
-    the number of folders stays small enough to list cheaply.
+    A run adds rows of two batch dates and replaces mostly recent ones, and the trades that it
+    expires mature in one quarter.  So it rewrites a small part of each layer instead of the
+    whole history, while the number of folders stays small enough to list cheaply.
     """
-    return F.coalesce(F.date_format(F.col(etl_date), "yyyy-MM"), F.lit(NO_DATE))
+    month = F.coalesce(F.date_format("etl_date", "yyyy-MM"), F.lit(NO_DATE))
+    if name != "valid":
+        return month
+    return F.concat(month, F.lit("."), F.coalesce(F.date_format(F.trunc("maturity_date", "quarter"), "yyyy-MM"), F.lit(NO_DATE)))
 
 
 def _unescape(p: str) -> str:
@@ -114,15 +120,14 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("as_of", T.DateType()),
         T.StructField("now", T.TimestampNTZType()),
         T.StructField("base_raw", T.StringType()),
-        T.StructField("base_ledger", T.StringType()),
         T.StructField("staged", T.StringType()),
         T.StructField("valid", T.StringType()),
         T.StructField("rejected", T.StringType()),
         T.StructField("staged_parts", T.MapType(T.StringType(), T.StringType())),
         T.StructField("valid_parts", T.MapType(T.StringType(), T.StringType())),
         T.StructField("rejected_parts", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("swept_as_of", T.DateType()),
-        T.StructField("loaded", T.ArrayType(LEDGER_SCHEMA)),
+        T.StructField("has_load", T.BooleanType()),
+        T.StructField("has_layers", T.BooleanType()),
         T.StructField("checks", T.ArrayType(CHECK_RESULT_SCHEMA)),
         T.StructField("status", T.StringType()),
         T.StructField("growth", T.ArrayType(GROWTH_SCHEMA)),
@@ -144,15 +149,14 @@ class Commit:
     as_of: dt.date | None = None
     now: dt.datetime | None = None
     base_raw: str | None = None
-    base_ledger: str | None = None
     staged: str | None = None
     valid: str | None = None
     rejected: str | None = None
     staged_parts: dict | None = None
     valid_parts: dict | None = None
     rejected_parts: dict | None = None
-    swept_as_of: dt.date | None = None
-    loaded: list | None = None
+    has_load: bool = False
+    has_layers: bool = False
     checks: list | None = None
     status: str | None = None
     growth: list | None = None
@@ -170,7 +174,7 @@ class Commit:
 
     def carry(self, **changes) -> "Commit":
         """The next commit: this one's layers and base tables, with the given changes."""
-        keep = {f: getattr(self, f) for f in ("base_raw", "base_ledger", "staged", "valid", "rejected", "staged_parts", "valid_parts", "rejected_parts")}
+        keep = {f: getattr(self, f) for f in ("base_raw", "staged", "valid", "rejected", "staged_parts", "valid_parts", "rejected_parts")}
         keep.update(changes)
         return Commit(**keep)
 
@@ -237,108 +241,78 @@ class LayerStore:
         raw_df = if_present(lambda: read_table(self.spark, raw, S.RAW_SCHEMA)) if raw else None
         if raw_df is None:
             raw, raw_df = None, empty_table(self.spark, S.RAW_SCHEMA)
-        ledger0 = self.path("ledger", "load_seq=0")
-        (
-            raw_df.where(F.col("source_file").isNotNull())
-            .select(F.col("source_file").alias("file_name"), F.lit(None).cast("bigint").alias("file_id"))
-            .distinct()
-            .write.mode("overwrite")
-            .parquet(ledger0)
-        )
-        return self.commit(
-            Commit(seq=0, label="initial", base_raw=raw, base_ledger=ledger0, staged=staged, valid=valid, rejected=rejected)
-        )
+        names = raw_df.where(F.col("source_file").isNotNull()).select(F.col("source_file").alias("file_name")).distinct()
+        self.write_ledger(0, names.withColumn("file_id", F.lit(None).cast("bigint")))
+        return self.commit(Commit(seq=0, label="initial", base_raw=raw, has_load=True, staged=staged, valid=valid, rejected=rejected))
 
     # -- readers -----------------------------------------------------------
     def _layer(self, path: str | None, schema: T.StructType) -> DataFrame:
         return read_table(self.spark, path, schema) if path else empty_table(self.spark, schema)
 
-    def raw(self, head: Commit) -> DataFrame:
-        """Stored raw rows plus every load up to ``head.seq``."""
+    def appended(self, name: str, schema: T.StructType, seqs: list[int], key: str = "seq") -> DataFrame:
+        """Rows that the given runs appended to a table, with each row's run in ``key``."""
+        full = T.StructType([*schema.fields, T.StructField(key, T.LongType())])
+        found = if_present(lambda: self.spark.read.schema(full).parquet(self.path(name))) if seqs else None
+        return empty_table(self.spark, full) if found is None else found.where(F.col(key).isin(seqs)).select(*full.fieldNames())
+
+    def loads(self, upto: int) -> list[int]:
+        """The committed runs up to ``upto`` that loaded files."""
+        return [c.seq for c in self.known_commits() if c.has_load and c.seq <= upto]
+
+    def raw(self, head: Commit, pending: int | None = None) -> DataFrame:
+        """Stored raw rows plus every committed load up to ``head``, and that of a run still under way."""
         base = self._layer(head.base_raw, S.RAW_SCHEMA)
-        loads = self._loads(head.seq)
-        return base.unionByName(loads) if loads is not None else base
+        return base.unionByName(self.loaded_rows(head, pending))
+
+    def loaded_rows(self, head: Commit, pending: int | None = None) -> DataFrame:
+        """Only the rows appended by loads (not the stored raw table)."""
+        seqs = self.loads(head.seq) + ([] if pending is None else [pending])
+        return self.appended("raw", S.RAW_SCHEMA, seqs, "load_seq").select(*S.RAW_COLUMNS)
 
-    def loaded_rows(self, head: Commit) -> DataFrame:
-        """Only the rows appended by committed loads (not the stored raw table)."""
-        loads = self._loads(head.seq)
-        return loads if loads is not None else empty_table(self.spark, S.RAW_SCHEMA)
+    def raw_by_load(self, head: Commit) -> DataFrame:
+        """All raw rows with the run that loaded each, ``load_seq``; 0 for stored ones."""
+        stored = self._layer(head.base_raw, S.RAW_SCHEMA).withColumn("load_seq", F.lit(0).cast("bigint"))
+        return stored.unionByName(self.appended("raw", S.RAW_SCHEMA, self.loads(head.seq), "load_seq"))
 
     def load_sizes(self) -> DataFrame:
-        """Rows appended to raw by each load: ``seq`` and ``rows``; a load without rows is left out."""
-        full = T.StructType(S.RAW_SCHEMA.fields + [T.StructField("load_seq", T.LongType())])
-        found = if_present(lambda: self.spark.read.schema(full).parquet(self.path("raw")))
-        loads = empty_table(self.spark, full) if found is None else found
+        """Rows appended to raw by each committed load: ``seq`` and ``rows``; a load without rows is left out."""
+        loads = self.appended("raw", S.RAW_SCHEMA, self.loads(self.head().seq), "load_seq")
         return loads.groupBy(F.col("load_seq").alias("seq")).agg(F.count(F.lit(1)).alias("rows"))
 
-    def _loads(self, upto: int) -> DataFrame | None:
-        full = T.StructType(S.RAW_SCHEMA.fields + [T.StructField("load_seq", T.LongType())])
-        df = if_present(lambda: self.spark.read.schema(full).parquet(self.path("raw")))
-        return None if df is None else df.where(F.col("load_seq") <= F.lit(upto)).select(*S.RAW_COLUMNS)
-
     def ledger(self, head: Commit) -> DataFrame:
-        """Every file name loaded so far: the stored raw table's names and each commit's loads."""
-        base = read_table(self.spark, head.base_ledger, LEDGER_SCHEMA) if head.base_ledger else empty_table(self.spark, LEDGER_SCHEMA)
-        names = [
-            (f["file_name"], f["file_id"]) for c in self.known_commits() if c.seq <= head.seq for f in (c.loaded or [])
-        ]
-        return base.unionByName(self.spark.createDataFrame(names, LEDGER_SCHEMA)) if names else base
+        """Every file loaded so far with the run that loaded it, ``load_seq``; 0 for the stored raw table's."""
+        return self.appended("ledger", LEDGER_SCHEMA, self.loads(head.seq), "load_seq")
+
+    def run_seqs(self, head: Commit) -> list[int]:
+        return [c.seq for c in self.known_commits() if c.has_layers and c.seq <= head.seq]
+
+    def rejections(self, head: Commit) -> DataFrame:
+        """The trade versions that each committed run rejected, with the run's ``seq``."""
+        return self.appended("rejections", S.REJECTED_SCHEMA, self.run_seqs(head))
+
+    def valid_states(self, head: Commit) -> DataFrame:
+        """Every accepted state that a trade has had, with the run that began it: ``seq``, 0 before the first run."""
+        first = next(c for c in self.known_commits() if c.seq == 0)
+        start = self.valid(first).select(*CHANGES_SCHEMA.fieldNames(), F.lit(0).cast("bigint").alias("seq"))
+        return start.unionByName(self.appended("valid_changes", CHANGES_SCHEMA, self.run_seqs(head)))
 
     def checks(self) -> DataFrame:
         """Data-check results of every committed run, with its ``seq``."""
         return self.commits().select("seq", F.explode("checks").alias("c")).select("seq", "c.*")
 
     def layer(self, name: str, state: tuple[str | None, dict | None]) -> DataFrame:
-        """A keyed layer as stored (valid keeps its ``_written_seq`` column)."""
-        schema = STORED_SCHEMAS[name]
+        """A keyed layer in one of its stored forms."""
+        schema = LAYER_SCHEMAS[name]
         path, parts = state
-        if parts is not None:
-            if not parts:
-                return empty_table(self.spark, schema)
+        if parts:
             return self.spark.read.schema(schema).parquet(*sorted(parts.values())).select(*schema.fieldNames())
-        if path:
-            df = read_table(self.spark, path, LAYER_SCHEMAS[name])
-            return df.withColumn("_written_seq", F.lit(0).cast("bigint")) if name == "valid" else df
-        return empty_table(self.spark, schema)
-
-    def sweeps(self, upto: int, pending: tuple[int, dt.date] | None = None) -> list[tuple[int, dt.date]]:
-        """(seq, business date) of every run up to ``upto`` that swept the valid layer."""
-        out = [(c.seq, c.swept_as_of) for c in self.known_commits() if c.seq <= upto and c.swept_as_of is not None]
-        if pending is not None:
-            out.append(pending)
-        return sorted(out)
-
-    def valid_view(self, stored: DataFrame, sweeps: list[tuple[int, dt.date]]) -> DataFrame:
-        """The valid layer with every expiry sweep applied.
-
-        A run marks EXPIRED every trade maturing before its business date.  A
-        stored row already carries the sweep of the run that wrote it; the
-        later sweeps are applied here, from one small row per run (the latest
-        business date of the runs after each writer), so no run rewrites the
-        trades it only expires.
-        """
-        if not sweeps:
-            return stored.select(*S.VALID_COLUMNS)
-        later: list[tuple[int, dt.date | None]] = []
-        best: dt.date | None = None
-        seqs = sorted({0, *[q for q, _ in sweeps]})
-        by_seq = dict(sweeps)
-        for q in reversed(seqs):
-            later.append((q, best))
-            if q in by_seq:
-                best = by_seq[q] if best is None else max(best, by_seq[q])
-        table = self.spark.createDataFrame(later, "_written_seq bigint, _expire_before date")
-        v = stored.join(F.broadcast(table), "_written_seq", "left")
-        return v.withColumn(
-            "trade_status",
-            F.when(F.col("maturity_date") < F.col("_expire_before"), F.lit(S.EXPIRED)).otherwise(F.col("trade_status")),
-        ).select(*S.VALID_COLUMNS)
+        return self._layer(path if parts is None else None, schema)
 
     def staged(self, head: Commit) -> DataFrame:
         return self.layer("staged", head.layer_state("staged"))
 
     def valid(self, head: Commit) -> DataFrame:
-        return self.valid_view(self.layer("valid", head.layer_state("valid")), self.sweeps(head.seq))
+        return self.layer("valid", head.layer_state("valid"))
 
     def rejected(self, head: Commit) -> DataFrame:
         return self.layer("rejected", head.layer_state("rejected"))
@@ -362,26 +336,40 @@ class LayerStore:
             self.path("raw", f"load_seq={seq}")
         )
 
-    def upsert_effect(self, name: str, state, new: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    def write_ledger(self, seq: int, files: DataFrame) -> DataFrame:
+        """Write the names and ids of the files that run ``seq`` loads, and return them as written."""
+        folder = self.path("ledger", f"load_seq={seq}")
+        files.select(*LEDGER_SCHEMA.fieldNames()).write.mode("overwrite").parquet(folder)
+        return read_table(self.spark, folder, LEDGER_SCHEMA)
+
+    def append(self, name: str, seq: int, rows: DataFrame) -> None:
+        """Write run ``seq``'s rows of an appended table; they are seen once its commit says so."""
+        rows.write.mode("overwrite").parquet(self.path(name, f"seq={seq}"))
+
+    def upsert_effect(self, name: str, new: DataFrame, keys: tuple[str, ...], old: DataFrame | None, swept: Column | None = None) -> DataFrame:
         """One row on an upsert of ``new`` into a keyed layer, before it is written.
 
-        ``parts``: the partitions it rewrites, those of the new rows and of the rows they
-        replace.  ``written``: its keys.  ``replaced``: those of them that the layer holds.
-        Only the key columns and ``etl_date`` of the stored layer are read; ``state`` None
-        stands for a layer that is being replaced.
+        ``old``: the stored rows that change; those that ``swept`` picks are updated, the others are
+        replaced.  ``parts``: the partitions to rewrite.  ``written``: the upsert's keys.
+        ``replaced``: those of them that the layer holds.  ``updated``: the rows updated.
         """
-        part = partition_of().alias("p")
-        rows = new.select(*keys, part, F.lit(False).alias("stored"))
-        if state is not None:
-            old = self.layer(name, state).select(*keys, "etl_date")
-            hit = old.join(new.select(*keys).distinct(), list(keys), "left_semi")
-            rows = rows.unionByName(hit.select(*keys, part, F.lit(True).alias("stored")))
-        per_key = rows.groupBy(*keys).agg(F.collect_set("p").alias("ps"), F.bool_or("stored").alias("stored"))
+        part = partition_of(name).alias("p")
+        rows = new.select(*keys, part, F.lit(False).alias("stored"), F.lit(False).alias("swept"))
+        if old is not None:
+            rows = rows.unionByName(old.select(*keys, part, F.lit(True).alias("stored"), (F.lit(False) if swept is None else swept).alias("swept")))
+        per_key = rows.groupBy(*keys).agg(F.collect_set("p").alias("ps"), F.bool_or("stored").alias("stored"), F.bool_or("swept").alias("swept"))
         return per_key.agg(
             F.array_distinct(F.flatten(F.collect_set("ps"))).alias("parts"),
-            F.count(F.lit(1)).alias("written"),
-            F.count_if("stored").alias("replaced"),
-        ).select(F.lit(name).alias("layer"), "parts", "written", "replaced")
+            F.count_if(~F.col("swept")).alias("written"),
+            F.count_if(F.col("stored") & ~F.col("swept")).alias("replaced"),
+            F.count_if("swept").alias("updated"),
+        ).select(F.lit(name).alias("layer"), "parts", "written", "replaced", "updated")
+
+    def replaced_rows(self, name: str, state: tuple[str | None, dict | None] | None, new: DataFrame, keys: tuple[str, ...]) -> DataFrame | None:
+        """Keys and partition columns of the stored rows that an upsert of ``new`` replaces; None without a stored layer."""
+        if state is None:
+            return None
+        return self.layer(name, state).select(*keys, "etl_date").join(new.select(*keys).distinct(), list(keys), "left_semi")
 
     def upsert_layer(
         self,
@@ -391,42 +379,33 @@ class LayerStore:
         new: DataFrame,
         keys: tuple[str, ...],
         touched: set | None = None,
+        update: Callable[[DataFrame], DataFrame] | None = None,
     ) -> dict:
         """Upsert ``new`` into a keyed layer, rewriting only the partitions it touches.
 
-        Touched partitions are those of the new rows and those holding a row
-        whose key is replaced (``touched``, computed here when not given).
-        They are rewritten in one job as run ``seq``'s folders; every other
-        partition folder carries over unchanged.  ``state`` None replaces the
-        layer.  Returns the new partition map.
+        ``touched`` are the partitions of the new rows and of the stored rows that they replace or
+        that ``update`` changes (without it they are worked out here).  They are rewritten in one
+        job as run ``seq``'s folders, with ``update`` applied; every other partition folder carries
+        over unchanged.  ``state`` None replaces the layer.  Returns the new partition map.
         """
-        schema = STORED_SCHEMAS[name]
+        schema = LAYER_SCHEMAS[name]
         new = new.select(*schema.fieldNames())
-        new_keys = new.select(*keys).distinct()
-        part = partition_of()
         parts: dict = {}
         if state is None:
             out = new
         elif state[1] is None:
-            out = self.layer(name, state).join(new_keys, list(keys), "left_anti").unionByName(new)
+            out = keyed_upsert(self.layer(name, state), new, keys)
         else:
             if touched is None:
-                touched = set(self.upsert_effect(name, state, new, keys).first()["parts"])
-            old_parts = state[1]
-            parts = {p: path for p, path in old_parts.items() if p not in touched}
-            touched_paths = [old_parts[p] for p in touched if p in old_parts]
-            keep = (
-                self.spark.read.schema(schema).parquet(*touched_paths).select(*schema.fieldNames())
-                if touched_paths
-                else empty_table(self.spark, schema)
-            )
-            out = keep.join(new_keys, list(keys), "left_anti").unionByName(new)
+                touched = set(self.upsert_effect(name, new, keys, self.replaced_rows(name, state, new, keys)).first()["parts"] or [])
+            parts = {p: path for p, path in state[1].items() if p not in touched}
+            out = keyed_upsert(self.layer(name, (None, {p: state[1][p] for p in touched if p in state[1]})), new, keys)
+        if update is not None:
+            out = update(out)
         folder = self.path(name, f"seq={seq}")
-        # Rebalance lets adaptive execution split a large month across tasks and
+        # Rebalance lets adaptive execution split a large part across tasks and
         # merge small ones, so each folder gets a few well-sized files.
-        out.withColumn("_part", part).hint("rebalance", "_part").write.mode("overwrite").partitionBy(
-            "_part"
-        ).parquet(folder)
+        out.withColumn("_part", partition_of(name)).hint("rebalance", "_part").write.mode("overwrite").partitionBy("_part").parquet(folder)
         listing = T.StructType(schema.fields + [T.StructField("_part", T.StringType())])
         for f in self.spark.read.schema(listing).parquet(folder).inputFiles():
             p = f.rsplit("/_part=", 1)[1].split("/", 1)[0]

@@ -212,3 +212,19 @@ def batch_presence(
         F.coalesce(F.max("_hit"), F.lit(False)).alias("present")
     )
     return hits
+
+
+def daily_file_ready(runs: DataFrame, raw: DataFrame, landed_files: DataFrame, file_lines: DataFrame, wait: dt.timedelta) -> DataFrame:
+    """When each run can start: ``run_id`` and ``ready_micros``, or NULL if its daily file never comes.
+
+    A file already in raw is there at the run's start.  A landed one must hold a line and arrive
+    before the wait after the start is over.  Names compare exactly.
+    """
+    started = F.unix_micros("started_at")
+    names = F.explode(F.array(*daily_file_names(F.col("etl_date")))).alias("file_name")
+    wanted = runs.select("run_id", started.alias("started"), names)
+    landed = landed_files.join(file_lines.select("file_id").distinct(), "file_id", "left_semi").groupBy("file_name").agg(F.min(F.unix_micros("arrived_at")).alias("arrived"))
+    known = ledger_from_raw(raw).withColumn("in_raw", F.lit(True))
+    latest = F.col("started") + F.lit(wait // dt.timedelta(microseconds=1))
+    ready = F.when(F.col("in_raw"), F.col("started")).when(F.col("arrived") <= latest, F.greatest("started", "arrived"))
+    return wanted.join(known, "file_name", "left").join(landed, "file_name", "left").groupBy("run_id").agg(F.min(ready).alias("ready_micros"))

@@ -119,10 +119,8 @@ def test_replay_matches_step_by_step_sql(spark, folder):
 def test_late_arrival_report_agrees_with_the_replay(spark, folder):
     root = data_dir(folder)
     store = runs.replay(spark, root)
-    loaded_by = {}
-    for c in store.known_commits():
-        for f in c.loaded or []:
-            loaded_by.setdefault(f["file_name"], int(c.label))
+    labels = {c.seq: c.label for c in store.known_commits()}
+    loaded_by = {f["file_name"]: int(labels[f["load_seq"]]) for f in store.ledger(store.head()).where("load_seq > 0").collect()}
     report = runs.late_arrival_replay(spark, root).where("loaded_by_run is not null").collect()
     assert {r["file_name"]: r["loaded_by_run"] for r in report} == loaded_by
 

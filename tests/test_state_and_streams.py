@@ -78,8 +78,6 @@ def test_a_store_that_cannot_be_read_is_not_an_empty_one(spark, tmp_path, monkey
 
 def test_a_run_stores_its_status(spark, tmp_path):
     store = empty_store(spark, tmp_path / "store")
-    store.write_load(1, raw_rows(spark, "AAAA0001"))
-    assert run_batch(store, params_for(DAY)).commit.status == "succeeded"
-    store.write_load(2, raw_rows(spark, "AAAA0002").withColumn("currency", F.lit("XXX")))
-    run_batch(store, params_for(DAY))
+    assert run_batch(store, params_for(DAY), rows=raw_rows(spark, "AAAA0001")).commit.status == "succeeded"
+    run_batch(store, params_for(DAY), rows=raw_rows(spark, "AAAA0002").withColumn("currency", F.lit("XXX")))
     assert [r.status for r in store.commits().where("seq > 0").orderBy("seq").collect()] == ["succeeded", "failed"]
