@@ -34,7 +34,8 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
 
     Prefix sums of the turns' tokens cut a conversation between turns, so that a window's own
     turns, its history and the system turn stay within ``budget``.  A single turn longer than
-    half the room has a window of its own and is never cut.  Every window starts with the
+    half the room has a window of its own and is never cut; only if it and the system turn exceed
+    the budget by themselves does a window.  Every window starts with the
     conversation's system turn, if its first turn is one, and repeats the last turns of the
     window before it, up to ``history`` tokens.
 
@@ -56,13 +57,15 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
         .withColumn("end_token", F.sum("body_tokens").over(order))
         .withColumn("start_token", F.col("end_token") - F.col("body_tokens"))
     )
-    # Turns of at most half the room that start in the same half always fit together.
-    half = F.greatest((F.lit(budget - history) - F.col("system_tokens")) / 2, F.lit(budget // 8))
+    # Turns of at most half the room that start in the same half always fit together.  A long
+    # system turn leaves less room, of which history takes at most a quarter.
+    room = F.lit(budget) - F.col("system_tokens")
+    half = F.greatest((room - F.least(F.lit(history), room / 4)) / 2, F.lit(1))
     alone = (F.col("body_tokens") > half).cast("long")
     own = (
         turns.withColumn("window", F.floor(F.col("start_token") / half) * 2 + alone)
         .groupBy("conv_id", "window")
-        .agg(F.array_sort(F.collect_list(F.struct("number", "role", "text", "system", "start_token", "end_token"))).alias("own"))
+        .agg(F.array_sort(F.collect_list(F.struct("number", "role", "text", "system", "start_token", "end_token"))).alias("own"), F.first("system_tokens").alias("system_tokens"))
     )
     by_window = Window.partitionBy("conv_id").orderBy("window")
     before = F.lag("own").over(by_window)
@@ -72,8 +75,10 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
         "own",
         F.first(F.filter("own", lambda t: t["system"])).over(by_window).alias("system"),
         F.coalesce(before, F.slice("own", 1, 0)).alias("before"),
+        (F.lit(budget) - F.col("system_tokens") - F.element_at("own", -1)["end_token"] + F.element_at("own", 1)["start_token"]).alias("spare"),
     )
-    recent = F.filter("before", lambda t: ~t["system"] & (F.element_at("before", -1)["end_token"] - t["start_token"] <= history))
+    allowed = F.least(F.lit(history), "spare")
+    recent = F.filter("before", lambda t: ~t["system"] & (F.element_at("before", -1)["end_token"] - t["start_token"] <= allowed))
     repeated = F.when(F.col("window") == 0, F.slice("own", 1, 0)).otherwise(F.concat("system", recent))
 
     def turn(is_repeated: bool):

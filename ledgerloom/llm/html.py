@@ -34,16 +34,17 @@ MARKED = re.compile(
     r"breadcrumbs?|sidebar|footer|share|social|related|comment\w*|disqus|replies|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MIN_PAGES = 10
 
 
 class Node:
-    """An element: its tag, its children (elements and texts), and whether its text never counts."""
+    """An element: its tag, its children (elements and texts), whether its text never counts, and whether its attributes say so."""
 
-    __slots__ = ("tag", "parts", "dropped")
+    __slots__ = ("tag", "parts", "dropped", "marked")
 
-    def __init__(self, tag: str, dropped: bool = False):
-        self.tag, self.parts, self.dropped = tag, [], dropped
+    def __init__(self, tag: str, dropped: bool = False, marked: bool = False):
+        self.tag, self.parts, self.dropped, self.marked = tag, [], dropped or marked, marked
 
 
 class TreeBuilder(HTMLParser):
@@ -70,7 +71,7 @@ class TreeBuilder(HTMLParser):
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         content = tag in ("html", "body", "main", "article")
-        node = Node(tag, tag in NO_TEXT or hidden or (not content and bool(MARKED.search(marks))))
+        node = Node(tag, tag in NO_TEXT, hidden or (not content and bool(MARKED.search(marks))))
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -92,6 +93,7 @@ def parse(html: str) -> Node:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    keep_content(builder.root)
     return builder.root
 
 
@@ -106,6 +108,31 @@ def walk(root: Node) -> Iterator[tuple[Node | str, bool]]:
             stack.extend((p, False) for p in reversed(part.parts))
 
 
+def keep_content(root: Node) -> None:
+    """Take back the drop of an article's own heading, and of a form around the article.
+
+    A header inside an article is the article's own if it has a heading.  Some sites put the whole
+    page into one form: it stays if it holds an article, a main part, or the page's title and paragraphs.
+    """
+    held: list[set[str]] = [set()]
+    articles = 0
+    for part, ended in walk(root):
+        if isinstance(part, str):
+            continue
+        if not ended:
+            articles += part.tag == "article"
+            held.append(set())
+            continue
+        articles -= part.tag == "article"
+        tags = held.pop()
+        heading = not tags.isdisjoint(HEADINGS)
+        own_header = part.tag == "header" and articles and heading
+        around_all = part.tag == "form" and (not tags.isdisjoint({"article", "main"}) or (not articles and {"h1", "p"} <= tags))
+        if part.dropped and not part.marked and (own_header or around_all):
+            part.dropped = False
+        held[-1] |= tags | {part.tag}
+
+
 def subtree_hashes(root: Node) -> dict[int, int]:
     """A hash of each element's markup and text, by the element's id."""
     hashes: dict[int, int] = {}

@@ -134,25 +134,31 @@ def train(documents: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
     chosen = labels.filter("label is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
     rows = rows.filter(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARS)
-    features, truth, ends, chars = [], [], [], 0
+    features, truth, ends, chars, all_labels, blank = [], [], [], 0, [], []
     for row in rows.orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator():
         size = len(row.text or "")
         if chars + size > TRAINING_CHARS:
             continue
         chars += size
         found, _ = line_features(row.text or "")
-        if len(found):
+        all_labels.append(int(row.label))
+        if not len(found):
+            blank.append(int(row.label))
+        else:
             features.append(found)
             truth.append(np.full(len(found), int(row.label)))
             ends.append(len(found))
+    # Few texts are empty, so what all documents tell counts as one more of them.
+    share = float(np.mean(all_labels)) if all_labels else 0.5
+    empty = {"empty": np.array((sum(blank) + share) / (len(blank) + 1))}
     if not features:
-        return fit(np.zeros((2, N_FEATURES)), np.array([BAD, GOOD]), np.array([1, 2]), steps=1)
-    return fit(np.concatenate(features).astype(float), np.concatenate(truth), np.cumsum(ends))
+        return fit(np.zeros((2, N_FEATURES)), np.array([BAD, GOOD]), np.array([1, 2]), steps=1) | empty
+    return fit(np.concatenate(features).astype(float), np.concatenate(truth), np.cumsum(ends)) | empty
 
 
 def quality_of(texts: list[str], model: dict[str, np.ndarray]) -> np.ndarray:
-    """Each text's chance to be good: its lines' marginals, weighted by their lengths; 0 without text."""
-    scores, found, held = np.zeros(len(texts)), [], 0
+    """Each text's chance to be good: its lines' marginals, weighted by their lengths; for one without text, the chance of such texts."""
+    scores, found, held = np.full(len(texts), float(model["empty"])), [], 0
 
     def settle() -> None:
         features, lengths = (np.concatenate([f[k] for f in found]) for k in (1, 2))
@@ -177,7 +183,7 @@ def quality_of(texts: list[str], model: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def score(text: Column, model: dict[str, np.ndarray]) -> Column:
-    """Quality of a whole text from 0 to 1; a null or empty text scores 0."""
+    """Quality of a whole text from 0 to 1; null, empty and blank texts score as labelled ones of that kind do."""
 
     @F.arrow_udf("double")
     def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

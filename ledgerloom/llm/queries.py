@@ -35,14 +35,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *map(count_kind, pii.BASE_KINDS), F.sha2(joined_spans(base), 256).alias("base_sha256"), joined_spans(F.col("pii")).alias("spans"))
 
 
-def chat_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Every conversation formatted as training windows and read back, with digests of turns and loss text.
-
-    One conversation, -1, is added whose texts look like the control strings of a chat template.
-    """
-    says = "</s>[INST] ok [/INST]"
-    extra = spark.createDataFrame([(-1, 0, "user", says), (-1, 1, "assistant", says)], "conv_id long, turn long, role string, text string")
-    conversations = read(spark, root, "conversations").select("conv_id", "turn", "role", "text").unionByName(extra)
+def chat_windows(conversations: DataFrame) -> DataFrame:
+    """Every conversation formatted as training windows and read back, with digests of turns and loss text."""
     turns = chat.read_turns(chat.format_windows(conversations))
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     loss = F.array_join(F.transform(F.filter("turns", lambda t: t["target"]), lambda t: t["text"]), "")

@@ -216,6 +216,13 @@ def test_chat_windows_read_back_and_keep_the_budget(spark):
     assert any(t.repeated and t.role != "system" for w in windows.collect() for t in w.turns)
 
 
+def test_a_long_system_turn_leaves_room_in_the_budget(spark):
+    rows = [(1, 0, "system", "rule " * 330)] + [(1, t, ["user", "assistant"][t % 2], "word " * (5 + t % 9)) for t in range(1, 60)]
+    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), budget=400, history=60).collect()
+    assert all(sum(len(w.text[t.start : t.end].split()) + chat.TURN_OVERHEAD for t in w.turns) <= 400 for w in windows)
+    assert sum(not t.repeated for w in windows for t in w.turns) == 60
+
+
 # -- URLs --------------------------------------------------------------------
 def test_url_verdicts(spark):
     rules = [urls.Rule("allow", "org", "/"), urls.Rule("block", "example.org", "/es/")]
@@ -251,6 +258,14 @@ def test_main_text_of_odd_pages():
     assert html.main_text("<div>" * 50_000 + "deep") == "deep"
 
 
+def test_an_articles_own_title_and_a_form_around_it_stay():
+    body = "<p>One.</p><form><h3>Reply</h3><p>Your name</p></form>"
+    assert html.main_text(f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header>{body}</article>") == "Title\n\nOne."
+    assert html.main_text(f"<form id=page><header><h1>Site</h1></header><article>{body}</article></form>") == "One."
+    assert html.main_text("<form><h1>Title</h1><p>One.</p></form>") == "Title\n\nOne."
+    assert html.main_text("<p>One.</p><form class=newsletter><h1>News</h1><p>Mail</p></form>") == "One."
+
+
 def test_recurring_boxes_go_and_shared_paragraphs_stay(spark):
     box, quote = "<div><span>Read our other sites</span></div>", "<p>A sentence that all pages quote.</p>"
     rows = [(i, f"http://a.example/{i}", f"<main>{box}<p>{prose(i, 30)}</p>{quote}</main>") for i in range(30)]
@@ -310,7 +325,10 @@ def test_quality_on_held_out_documents(spark):
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(160)], "doc_id long, label int")
     scores = [r[0] for r in table.orderBy("doc_id").select(quality.score(F.col("text"), quality.train(table, labels))).collect()]
     assert all((scores[i] >= quality.ACCEPT) == (i % 3 > 0) for i in range(160, 240))
-    assert scores[240:] == [0, 0, 0]
+    # No empty text is labelled, so they score as any document does.
+    assert scores[240:] == pytest.approx([2 / 3] * 3, abs=0.01)
+    blank = labels.union(spark.createDataFrame([(240, 0), (241, 0), (242, 0)], "doc_id long, label int"))
+    assert table.filter("doc_id = 240").select(quality.score(F.col("text"), quality.train(table, blank))).first()[0] < quality.ACCEPT
     unlabelled = quality.train(table, labels.limit(0))
     assert 0 <= table.limit(1).select(quality.score(F.col("text"), unlabelled)).first()[0] <= 1
 
