@@ -305,13 +305,17 @@ def test_scores_equal_brute_force(spark):
     assert lm.score_documents(documents(spark, texts).limit(0)).count() == 0
 
 
-def test_a_frequent_pair_is_added_up_before_it_moves(spark):
-    table = documents(spark, ["ba la " * 5000] * 40)
-    plan = lm.score_documents(table)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
+def test_frequent_pairs_and_rare_words_in_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(lm, "PAIRS_PER_SHARD", 50_000)
+    monkeypatch.setattr(lm, "COMMON_WORDS", 4)
+    table = documents(spark, ["ba la " * 5000] * 40 + ["ka mo"] * 2 + ["zu"])
     # Of each word's 200,000 places, the other 39 documents have so many before the same next word.
-    want = math.log(39 / 40) + 5000 * math.log(39 * 5000 / 200_000) + 4999 * math.log(39 * 4999 / 200_000) + math.log(39 / 200_000)
-    assert {round(r.log_score, 3) for r in lm.score_documents(table).collect()} == {round(want, 3)}
+    want = math.log(39 / 43) + 5000 * math.log(39 * 5000 / 200_000) + 4999 * math.log(39 * 4999 / 200_000) + math.log(39 / 200_000)
+    got = {r.doc_id: r.log_score for r in lm.score_documents(table).collect()}
+    assert {round(got[i], 3) for i in range(40)} == {round(want, 3)}
+    assert got[40] == got[41] == pytest.approx(math.log(1 / 43) + 2 * math.log(1 / 2))
+    total = 40 * 10_001 + 2 * 3 + 2
+    assert got[42] == pytest.approx(math.log(0.4 * 1 / total) + math.log(0.4 * 43 / total))
 
 
 # -- quality -----------------------------------------------------------------
