@@ -32,12 +32,17 @@ from ledgerloom.plans.daily import (
     run_batch,
     run_sequence,
 )
-from ledgerloom.plans.jobs import first_run, scheduled_runs
+from ledgerloom.plans.jobs import first_run, scheduled_runs, write_table
 from ledgerloom.plans.store import STATE_COLUMNS, LayerStore
 from ledgerloom.session import work_root
 from ledgerloom.sources import landing as lnd
+from ledgerloom.sources.files import read_feed_files
+from ledgerloom.sources.simulate import simulate_trades, write_feed
 from ledgerloom.sources.tables import TABLE_SCHEMAS, TradeInputs, read_table
 
+#: What a valid row says about its trade, apart from when it was written.
+VALUE_COLUMNS = [c for c in S.VALID_COLUMNS if c not in ("trade_id", "etl_date", "last_updated_date")]
+
 
 @lru_cache(maxsize=1)
 def code_digest() -> str:
@@ -193,13 +198,13 @@ def resume_after_failure(spark: SparkSession, root: str, params: RunParams | Non
 
 
 # -- whole schedule ---------------------------------------------------------
-def replay(spark: SparkSession, root: str) -> LayerStore:
+def replay(spark: SparkSession, root: str, inputs: TradeInputs | None = None) -> LayerStore:
     """Replay every run of run_schedule in run_id order from the stored state.
 
     Each run sees the state the previous one committed, including files it
     loaded; a stopped replay resumes after its last committed run.
     """
-    inputs = TradeInputs(spark, root)
+    inputs = inputs or TradeInputs(spark, root)
     runs = scheduled_runs(inputs)
     store = open_store(spark, inputs, "replay", tuple((r.label, r.etl_date, r.as_of, r.now) for r in runs))
     run_sequence(store, runs, landing_of(inputs))
@@ -342,10 +347,57 @@ def file_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return told.select(F.col("source_file").alias("file_name"), *counts)
 
 
+def correct_inputs(inputs: TradeInputs) -> TradeInputs | None:
+    """The inputs with each name's latest content in place of the first; None if no name came again.
+
+    Where raw holds the name, its rows are replaced.  Otherwise the first arrival takes the content
+    and keeps its own time.
+    """
+    spark, landed, lines = inputs.spark, inputs.landed_files, inputs.file_lines
+    latest = write_table(spark, "corrections", lnd.corrections(landed, lines))
+    loaded = lnd.ledger_from_raw(inputs.raw)
+    of_raw = latest.join(loaded, "file_name", "left_semi")
+    of_landing = latest.join(loaded, "file_name", "left_anti").where("file_id != first_id")
+    if of_raw.isEmpty() and of_landing.isEmpty():
+        return None
+    other_rows = inputs.raw.join(of_raw.select(F.col("file_name").alias("source_file")), "source_file", "left_anti")
+    raw = other_rows.select(*S.RAW_COLUMNS).unionByName(lnd.scan_landing(of_raw, lines))
+    other_lines = lines.join(of_landing.select(F.col("first_id").alias("file_id")), "file_id", "left_anti")
+    content = lines.join(of_landing, "file_id").select(F.col("first_id").alias("file_id"), "line_no", "text")
+    folder = _store_folder(spark, "corrected-inputs", None)
+    tables = {"raw_trades": raw, "file_lines": other_lines.select(content.columns).unionByName(content)}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return replace(inputs, moved={name: f"{folder}/{name}.parquet" for name in tables})
+
+
+def corrected_resends(spark: SparkSession, root: str) -> DataFrame:
+    """Trades that would differ if feed files sent again under a used name replaced the first ones.
+
+    The daily load takes each name once, so it ignores them.  The schedule is replayed with and
+    without the corrections, and the valid tables are compared.
+    """
+    corrected = correct_inputs(TradeInputs(spark, root))
+    before = replay_run_schedule(spark, root)
+    after = before
+    if corrected is not None:
+        store = replay(spark, root, corrected)
+        after = store.valid(store.head())
+    found = hist.valid_differences(before, after, VALUE_COLUMNS)
+    values = {"version": "version", "notional": "notional", "trade_status": "status"}
+    sides = {"left": "old", "right": "new"}
+    return found.select("trade_id", *(F.col(f"{side}.{c}").alias(f"{when}_{name}") for c, name in values.items() for side, when in sides.items()))
+
+
+def simulate_feed(spark: SparkSession, root: str, plain: int = 1000, amended: int = 50, faulty: int = 50, seed: int = 0) -> DataFrame:
+    """Write a simulated feed file for every scheduled batch date, and return the rows read back from the files."""
+    trades = simulate_trades(TradeInputs(spark, root).run_schedule, plain, amended, faulty, seed)
+    return read_feed_files(spark, write_feed(spark, trades, _store_folder(spark, "simulated-feed", None)))
+
+
 def schedule_drift(spark: SparkSession, root: str) -> DataFrame:
     """Trades that the schedule as it ran left different from one punctual run per day."""
-    columns = [c for c in S.VALID_COLUMNS if c not in ("trade_id", "etl_date", "last_updated_date")]
-    found = hist.valid_differences(replay_run_schedule(spark, root), catch_up_range(spark, root), columns)
+    found = hist.valid_differences(replay_run_schedule(spark, root), catch_up_range(spark, root), VALUE_COLUMNS)
     kind = (
         F.when(F.col("left").isNull(), "missing")
         .when(F.col("right").isNull(), "extra")

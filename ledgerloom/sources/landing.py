@@ -109,6 +109,15 @@ def first_arrivals(landed_files: DataFrame) -> DataFrame:
     )
 
 
+def corrections(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
+    """Each name's latest arrival with any line (``file_id``), and its earliest one of all (``first_id``)."""
+    arrival = F.struct("arrived_at", "file_id")
+    written = landed_files.join(file_lines.select("file_id").distinct(), "file_id", "left_semi")
+    latest = written.groupBy("file_name").agg(F.max(arrival).alias("latest"))
+    first = landed_files.groupBy("file_name").agg(F.min(arrival).alias("first"))
+    return latest.join(first, "file_name").select("file_name", F.col("latest.file_id").alias("file_id"), F.col("first.file_id").alias("first_id"))
+
+
 def load_once(landed_files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Arrivals to load when each name may be loaded once ever.
 

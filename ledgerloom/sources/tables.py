@@ -7,7 +7,8 @@ same column order everywhere.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,13 +44,17 @@ def table_path(root: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class TradeInputs:
-    """The pipeline's input tables under one folder: stored layers, landing and schedule."""
+    """The pipeline's input tables under one folder: stored layers, landing and schedule.
+
+    ``moved`` names tables that lie elsewhere, with their paths.
+    """
 
     spark: SparkSession
     root: str
+    moved: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        return self.moved.get(name) or table_path(self.root, name)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), TABLE_SCHEMAS[name])

@@ -21,13 +21,13 @@ from tests.test_daily_runs import landing, params
 DAY = {d: dt.date(2026, 8, d) for d in range(14, 18)}
 
 
-def tables(spark, root, schedule):
-    """Empty layers, the made-up landing and a schedule of (run_id, day, hour, minute)."""
+def tables(spark, root, schedule, **more):
+    """The made-up landing and a schedule of (run_id, day, hour, minute); other layers are empty but for ``more``, whose rows are added."""
     rows = [(i, DAY[d], DAY[d], dt.datetime(2026, 8, d, h, m), "scheduled") for i, d, h, m in schedule]
     land = landing(spark)
     given = {"run_schedule": spark.createDataFrame(rows, S.RUN_SCHEDULE_SCHEMA), "landed_files": land.landed_files, "file_lines": land.file_lines}
     for name, schema in TABLE_SCHEMAS.items():
-        given.get(name, spark.createDataFrame([], schema)).write.parquet(table_path(str(root), name))
+        given.get(name, spark.createDataFrame([], schema)).union(spark.createDataFrame(more.get(name, []), schema)).write.parquet(table_path(str(root), name))
     return str(root)
 
 
@@ -161,3 +161,24 @@ def test_fields_that_amendments_changed(spark):
         ("A", 5, "maturity_date", 4, "2027-01-01", "2027-01-02"),
         ("A", 5, "notional", 4, "1.50", "1234567.00"),
     ]
+
+
+def test_files_sent_again_with_corrections(spark, tmp_path):
+    # Made up for the test: one file that raw holds and one that the second run loads come again, changed.
+    old = [("Y", "1"), ("Z", "1")]
+    raw = [(t, v, "CP_001", "1.00", "USD", "2027-01-01", "2026-08-13", dt.date(2026, 8, 13), "trades_2026-08-13.csv") for t, v in old]
+    landed = [(8, "trades_2026-08-13.csv", dt.datetime(2026, 9, 1), None), (9, "trades_2026-08-15.csv", dt.datetime(2026, 9, 1), None), (10, "trades_2026-08-15.csv", dt.datetime(2026, 9, 2), None)]
+    lines = [(8, 1, "header"), (8, 2, "Z,1,CP_001,5.00,USD,2027-01-01,2026-08-13"), (9, 1, "header"), (9, 2, "A,3,CP_001,115.00,USD,2026-08-15,2026-08-15")]
+    root = tables(spark, tmp_path, [(1, 14, 23, 0), (2, 15, 23, 0), (3, 16, 23, 0)], raw_trades=raw, landed_files=landed, file_lines=lines)
+    # Without its corrected record of the 15th, E stays rejected, and I and J keep what the 14th said.
+    assert rows(runs.corrected_resends(spark, root)) == sorted([
+        ("A", 2, 3, Decimal("110.00"), Decimal("115.00"), "ACTIVE", "EXPIRED"),
+        ("E", 1, None, Decimal("500.00"), None, "ACTIVE", None),
+        ("I", 1, 1, Decimal("950.00"), Decimal("900.00"), "ACTIVE", "ACTIVE"),
+        ("Y", 1, None, Decimal("1.00"), None, "ACTIVE", None),
+        ("Z", 1, 1, Decimal("1.00"), Decimal("5.00"), "ACTIVE", "ACTIVE"),
+    ], key=str)
+
+
+def test_nothing_to_correct(spark, replayed):
+    assert runs.corrected_resends(spark, replayed).count() == 0
