@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -94,7 +95,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
         .dropDuplicates(["item_id", "item"])
         .withColumn("item_print", fingerprint(F.col("item"), F.col("n")))
     )
-    windows = persist(candidate_windows(documents, items, similarity))
+    # A filter holds two keys for each shingle.  A benchmark that does not fit one is searched for in parts.
+    n_keys = items.agg(F.coalesce(F.sum(2 * F.col("n")), F.lit(0))).first()[0]
+    parts = max(1, -(-n_keys // MAX_FILTER_KEYS))
+    part = F.pmod(F.xxhash64("item_id", "item"), F.lit(parts))
+    windows = reduce(DataFrame.unionByName, (persist(candidate_windows(documents, items.filter(part == i), similarity)) for i in range(parts)))
+    windows = windows.distinct() if parts > 1 else windows
 
     # Copies of a passage are the same window: each is searched for once.
     searched = windows.dropDuplicates(["key"]).withColumn("print", fingerprint(F.col("hashes"), F.size("hashes")))
@@ -131,10 +137,7 @@ def candidate_windows(documents: DataFrame, items: DataFrame, similarity: float)
 
     each = items.select("n", F.explode("item").alias("h"))
     keys = each.select(F.explode(F.array("h", F.xxhash64("h", "n"))).alias("key")).distinct()
-    n_keys = keys.count()
-    if n_keys > MAX_FILTER_KEYS:
-        raise ValueError(f"{n_keys} benchmark shingles do not fit the filter: search for the benchmark in parts")
-    known = build_level(keys, n_keys, 0).contains
+    known = build_level(keys, keys.count(), 0).contains
 
     size_table = F.array(*(F.struct(F.lit(n).alias("n"), F.lit(shared[n]).alias("needed")) for n in sizes))
 

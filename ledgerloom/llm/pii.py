@@ -161,11 +161,11 @@ def find_pii(documents: DataFrame, text: str = "text") -> DataFrame:
     kind never overlap; spans of different kinds may.  A null text has none.  Other columns,
     repeated rows and empty tables pass through.
     """
-    kept = documents.columns
-    whole = documents.withColumn("pii_text", F.coalesce(F.col(text), F.lit("")))
+    # The row travels as one value, so that no helper column can clash with its columns.
+    whole = documents.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("pii_text"))
     found = whole.withColumns({f"{k.name}_found": F.regexp_extract_all("pii_text", F.lit(k.pattern), F.lit(0)) for k in KINDS})
     spans = F.array_sort(F.concat(*(spans_of("pii_text", k, i) for i, k in enumerate(KINDS))))
-    return found.select(*(F.col(f"`{c}`") for c in kept if c != "pii"), spans.alias("pii"))
+    return found.select(*(F.col("row")[c].alias(c) for c in documents.columns if c != "pii"), spans.alias("pii"))
 
 
 def mask_pii(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -173,7 +173,7 @@ def mask_pii(documents: DataFrame, text: str = "text") -> DataFrame:
 
     Columns stay as they are; a null text stays null.
     """
-    value = F.col(text)
+    value = F.col("value")
 
     def step(done: Column, span: Column) -> Column:
         gap = F.substring(value, done["at"] + 1, span["start"] - done["at"])
@@ -185,5 +185,6 @@ def mask_pii(documents: DataFrame, text: str = "text") -> DataFrame:
 
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     masked = F.aggregate("pii", start, step, lambda done: F.concat(done["out"], F.substring(value, done["at"] + 1, F.length(value))))
-    found = find_pii(documents, text)
-    return found.withColumn(text, F.when(F.size("pii") > 0, masked).otherwise(value)).select(*documents.columns)
+    found = find_pii(documents.select(F.struct("*").alias("row"), F.col(text).alias("value")), "value")
+    told = F.when(F.size("pii") > 0, masked).otherwise(value)
+    return found.select(*((told if c == text else F.col("row")[c]).alias(c) for c in documents.columns))

@@ -22,3 +22,13 @@ def test_leaks_without_an_id_go(spark, tmp_path):
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(None, f"{prose(2, 9)} {item}"), (1, item), (1, prose(3, 50)), (None, prose(4, 50)), (None, None)]
     assert rows_of(corpus_pipeline.drop_leaks(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))) == sorted(rows[2:], key=str)
+
+
+def test_columns_named_like_helpers_stay(spark, tmp_path):
+    spark.createDataFrame([(0, prose(9, 40))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, prose(1, 50), 7, "a", "b", "c", 8, 50), (1, prose(1, 50), 7, "a", "b", "c", 8, 50), (2, "Write to ann@mail.example now", 7, "a", "b", "c", 8, 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_key long, email_found string, pii string, row string, least_id long, n_chars long")
+    for stage in (corpus_pipeline.keep_distinct, corpus_pipeline.drop_leaks, corpus_pipeline.mask_personal_data):
+        docs = stage(spark, docs, str(tmp_path))
+    masked = "Write to <EMAIL> now"
+    assert rows_of(docs) == [(*rows[0][:7], len(rows[0][1])), (2, masked, *rows[2][2:7], len(masked))]

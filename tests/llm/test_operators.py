@@ -124,6 +124,13 @@ def test_leaks_in_documents_shorter_than_the_item(spark):
     assert got == pytest.approx(want) and len(want) > 24
 
 
+def test_a_benchmark_larger_than_a_filter(spark, monkeypatch):
+    monkeypatch.setattr(decontam, "MAX_FILTER_KEYS", 100)
+    items = spark.createDataFrame([(i, prose(i, 40)) for i in range(5)], "item_id long, text string")
+    texts = [f"{prose(50 + i, 30)} {prose(i, 40)}" for i in range(5)] + [prose(99, 80)]
+    assert {(r.doc_id, r.item_id) for r in decontam.find_leaks(documents(spark, texts), items).collect()} == {(i, i) for i in range(5)}
+
+
 # -- nearest neighbours ------------------------------------------------------
 def test_search_finds_nearly_all_and_breaks_ties_by_id(spark):
     rng = np.random.default_rng(1)
