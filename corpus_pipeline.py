@@ -27,13 +27,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def with_text_key(docs: DataFrame) -> DataFrame:
-    """Add ``text_key``, a hash of the text: ids may be missing, or be repeated with other texts."""
-    return docs.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    """Each document as one value, ``row``, with its ``doc_id`` and ``text_key``.
+
+    The key is a hash of the text, as ids may be missing, or be repeated with other texts.
+    """
+    return docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "doc_id", F.struct("*").alias("row"))
 
 
 def by_text(docs: DataFrame) -> DataFrame:
     """The texts with their keys as ids."""
-    return with_text_key(docs).select(F.col("text_key").alias("doc_id"), "text")
+    return with_text_key(docs).select(F.col("text_key").alias("doc_id"), "row.text")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,13 +53,13 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     repeated = write_table(spark, "repeated", placed.filter("n > 1").join(kept, "text_key", "left_semi").select("text_key", "least_id"))
     alone = match_ids(keyed, placed.join(single, "text_key", "left_anti"), "left_anti", "text_key")
     one_each = keyed.join(repeated, "text_key").filter(F.col("doc_id").eqNullSafe(F.col("least_id"))).dropDuplicates(["text_key"])
-    return alone.select(docs.columns).unionByName(one_each.select(docs.columns))
+    return alone.select("row.*").unionByName(one_each.select("row.*"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage like a benchmark item."""
     leaks = decontam.find_leaks(by_text(docs), read(spark, sf_dir, "benchmark")).withColumnRenamed("doc_id", "text_key")
-    return match_ids(with_text_key(docs), leaks, "left_anti", "text_key").select(docs.columns)
+    return match_ids(with_text_key(docs), leaks, "left_anti", "text_key").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
