@@ -34,17 +34,31 @@ MARKED = re.compile(
     r"breadcrumbs?|sidebar|footer|share|social|related|comment\w*|disqus|replies|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words that join with those in names of page parts, such as ``related-posts``.  An article's own ``related-work`` has another word.
+PART_WORDS = re.compile(
+    r"area|articles?|bars?|block|bottom|box|buttons?|code|container|content|form|global|group|icons?|inner|inline|items?|labels?|left|links?|list|main|"
+    r"message|more|outer|page|panel|posts?|primary|reader|right|row|secondary|section|site|slots?|social|stories|text|thread|top|unit|user|widgets?|wrap|wrapper|\d*",
+    re.IGNORECASE,
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MIN_PAGES = 10
 
 
+def names_page_part(marks: str) -> bool:
+    """Whether one of the names consists only of marked words and words for parts of a page."""
+    return any(MARKED.search(name) and all(MARKED.search(w) or PART_WORDS.fullmatch(w) for w in re.split("[_-]", name)) for name in marks.split())
+
+
 class Node:
-    """An element: its tag, its children (elements and texts), whether its text never counts, and whether its attributes say so."""
+    """An element: its tag, its children (elements and texts), whether its text never counts, and whether its attributes say so.
+
+    ``doubtful``: they only share a word with names of page parts, which says nothing inside an article.
+    """
 
-    __slots__ = ("tag", "parts", "dropped", "marked")
+    __slots__ = ("tag", "parts", "dropped", "marked", "doubtful")
 
-    def __init__(self, tag: str, dropped: bool = False, marked: bool = False):
-        self.tag, self.parts, self.dropped, self.marked = tag, [], dropped or marked, marked
+    def __init__(self, tag: str, dropped: bool = False, marked: bool = False, doubtful: bool = False):
+        self.tag, self.parts, self.dropped, self.marked, self.doubtful = tag, [], dropped or marked, marked, doubtful
 
 
 class TreeBuilder(HTMLParser):
@@ -71,7 +85,8 @@ class TreeBuilder(HTMLParser):
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         content = tag in ("html", "body", "main", "article")
-        node = Node(tag, tag in NO_TEXT, hidden or (not content and bool(MARKED.search(marks))))
+        marked = not content and bool(MARKED.search(marks))
+        node = Node(tag, tag in NO_TEXT, hidden or marked, marked and not hidden and not names_page_part(marks))
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -109,7 +124,7 @@ def walk(root: Node) -> Iterator[tuple[Node | str, bool]]:
 
 
 def keep_content(root: Node) -> None:
-    """Take back the drop of an article's own heading, and of a form around the article.
+    """Take back the drop of an article's own heading and sections, and of a form around the article.
 
     A header inside an article is the article's own if it has a heading.  Some sites put the whole
     page into one form: it stays if it holds an article, a main part, or the page's title and paragraphs.
@@ -125,6 +140,8 @@ def keep_content(root: Node) -> None:
             continue
         articles -= part.tag == "article"
         tags = held.pop()
+        if part.doubtful and articles:
+            part.marked, part.dropped = False, part.tag in NO_TEXT
         heading = not tags.isdisjoint(HEADINGS)
         own_header = part.tag == "header" and articles and heading
         around_all = part.tag == "form" and (not tags.isdisjoint({"article", "main"}) or (not articles and {"h1", "p"} <= tags))

@@ -17,7 +17,8 @@ URL_RULES = [
     urls.Rule("allow", "com", "/fr/"),
     urls.Rule("block", "com", "/de/"),
 ]
-SPAM_HOST = r"pill|spam|casino|porn|xxx|viagra|betting"
+#: Names of hosts that sell pills, bets, adult content or adverts.
+SPAM_HOST = r"pill|spam|casino|porn|xxx|viagra|betting|(^|[.-])(bets?|adult|ads?)([.-]|$)"
 
 
 def joined_spans(spans: Column) -> Column:
@@ -60,10 +61,13 @@ def chat_windows(conversations: DataFrame) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page by its URL; hosts that advertise spam in their name are the block list."""
-    pages = read(spark, root, "pages").select("page_id", "url")
-    hosts = pages.select(urls.host_of(F.col("url")).alias("host")).distinct()
-    return urls.judge_urls(pages, hosts.filter(F.col("host").rlike(SPAM_HOST)), URL_RULES)
+    """Allow or block every page by its URL.
+
+    The block list has the hosts that live on other hosts' articles, and those with a spam name.
+    """
+    pages = read(spark, root, "pages").select("page_id", "url", "html")
+    spam = pages.select(urls.host_of(F.col("url")).alias("host")).distinct().filter(F.col("host").rlike(SPAM_HOST))
+    return urls.judge_urls(pages, urls.copying_hosts(pages).unionByName(spam), URL_RULES)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -249,6 +249,27 @@ def test_url_verdicts(spark):
     assert [got[i] for i in range(len(cases))] == list(cases.values())
 
 
+def test_many_hosts_are_judged_in_parts(spark):
+    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://h"), F.col("id") % 900, F.lit(".net/")).alias("url"))
+    hosts = spark.range(0, 900, 7).select(F.concat(F.lit("h"), "id", F.lit(".net")).alias("host"))
+    got = {r.page_id: r.verdict for r in urls.judge_urls(pages, hosts, [], max_keys=300).collect()}
+    assert got == {i: "allow" if i % 900 % 7 else "block" for i in range(3000)}
+
+
+def test_hosts_that_copy_articles(spark):
+    def page(seed):
+        return f"<nav>{seed}</nav><p class=x>{prose(seed, 60)} <b>bold</b></p><P>{prose(seed + 1, 20)}</P>"
+
+    rows = [(f"http://own.example/{i}", page(10 * i)) for i in range(9)]
+    rows += [(f"http://copy.example/{i}", page(10 * i if i < 2 else 1000 * i)) for i in range(4)]
+    # Copies within a host, short pages and null pages are no copies of other hosts.
+    rows += [(f"http://self.example/{i}", page(7)) for i in range(5)] + [(f"http://short{i}.example/", "<p>Hello</p>") for i in range(3)]
+    rows += [("http://null.example/", None), (None, None)]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    assert [r.host for r in urls.copying_hosts(pages).collect()] == ["copy.example"]
+    assert urls.copying_hosts(pages.limit(0)).count() == 0
+
+
 def test_cascade_is_exact(spark):
     universe = spark.range(20_000).select(F.concat(F.lit("host"), "id").alias("key"), (F.col("id") % 7 == 0).alias("listed"))
     levels = urls.build_cascade(universe)
@@ -273,6 +294,15 @@ def test_an_articles_own_title_and_a_form_around_it_stay():
     assert html.main_text("<p>One.</p><form class=newsletter><h1>News</h1><p>Mail</p></form>") == "One."
 
 
+def test_an_articles_own_sections_stay_whatever_their_names():
+    def article(name):
+        return html.main_text(f"<article><p>One.</p><section class='{name}'><h2>Two</h2><p>Three.</p></section></article>")
+
+    assert {article(n) for n in ("related-work", "notice-of-appeal", "share-prices wide", "menu_planning")} == {"One.\n\nTwo\n\nThree."}
+    assert {article(n) for n in ("related", "related-posts", "wide comments", "comment-list", "ad-slot-3", "cookie-notice", "share_buttons")} == {"One."}
+    assert html.main_text("<p>One.</p><div class=related-work>Two</div>") == "One."
+
+
 def test_recurring_boxes_go_and_shared_paragraphs_stay(spark):
     box, quote = "<div><span>Read our other sites</span></div>", "<p>A sentence that all pages quote.</p>"
     rows = [(i, f"http://a.example/{i}", f"<main>{box}<p>{prose(i, 30)}</p>{quote}</main>") for i in range(30)]
