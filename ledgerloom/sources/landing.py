@@ -40,14 +40,6 @@ FEED_DDL = ", ".join(f"{name} string" for name in S.FEED_FIELDS)
 _QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+("|$)'
 
 
-def physical_lines(file_lines: DataFrame) -> DataFrame:
-    """One row per physical line: copies of the same (file_id, line_no) collapse.
-
-    Adds ``line`` (the text without a trailing carriage return) and ``is_blank``.
-    """
-    return with_line(file_lines.dropDuplicates(["file_id", "line_no"]))
-
-
 def with_line(lines: DataFrame) -> DataFrame:
     """Add ``line`` (``text`` without a trailing carriage return) and ``is_blank``."""
     return lines.withColumn("line", F.regexp_replace("text", "\r$", "")).withColumn("is_blank", F.col("line") == F.lit(""))
@@ -61,7 +53,7 @@ def field_count(line: Column) -> Column:
 
 def data_lines(file_lines: DataFrame) -> DataFrame:
     """Lines that carry a record: not the header line and not blank."""
-    return physical_lines(file_lines).where((F.col("line_no") > 1) & ~F.col("is_blank"))
+    return with_line(file_lines).where((F.col("line_no") > 1) & ~F.col("is_blank"))
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -155,7 +147,7 @@ def ledger_from_raw(raw: DataFrame) -> DataFrame:
 
 def tolerant_load_stats(landed_files: DataFrame, file_lines: DataFrame) -> DataFrame:
     """Per arrival: rows produced, short and long rows among them, and skipped blank lines."""
-    lines = physical_lines(file_lines).where(F.col("line_no") > 1)
+    lines = with_line(file_lines).where(F.col("line_no") > 1)
     n = field_count(F.col("line"))
     per_file = lines.groupBy("file_id").agg(
         F.count_if(~F.col("is_blank")).alias("data_rows"),
@@ -173,7 +165,7 @@ def tolerant_load_stats(landed_files: DataFrame, file_lines: DataFrame) -> DataF
 
 def landing_inventory(landed_files: DataFrame, file_lines: DataFrame, raw: DataFrame) -> DataFrame:
     """Every arrival with its date, line and record counts, and whether it is new, repeated or loaded."""
-    lines = physical_lines(file_lines)
+    lines = with_line(file_lines)
     sizes = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_if((F.col("line_no") > 1) & ~F.col("is_blank")).alias("data_rows"),

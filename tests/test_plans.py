@@ -36,3 +36,9 @@ def test_no_python_in_the_run_plans(spark):
 def test_raw_scan_reads_only_needed_columns(spark):
     text = plan_text(jobs.daily_feed_volume(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<trade_id:string,version:string,etl_date:date,source_file:string>" in text
+
+
+def test_a_landing_scan_moves_no_text(spark):
+    """The few arrivals are broadcast, and the lines are parsed where they are read."""
+    text = plan_text(jobs.csv_scan(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text

@@ -1,6 +1,7 @@
 """Losing and reusing data: stored state, absent tables, long records, dates that arrive in parts."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,3 +82,29 @@ def test_a_run_stores_its_status(spark, tmp_path):
     assert run_batch(store, params_for(DAY), rows=raw_rows(spark, "AAAA0001")).commit.status == "succeeded"
     run_batch(store, params_for(DAY), rows=raw_rows(spark, "AAAA0002").withColumn("currency", F.lit("XXX")))
     assert [r.status for r in store.commits().where("seq > 0").orderBy("seq").collect()] == ["succeeded", "failed"]
+
+
+def test_a_name_first_sent_empty_is_never_loaded(spark, tmp_path):
+    """All files are made up for the test."""
+    store, landing = empty_store(spark, tmp_path / "store"), tmp_path / "landing"
+
+    def send(folder, name, text, at):
+        file = landing / folder / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(text)
+        os.utime(file, (at, at))
+
+    def record(trade_id):
+        return f"TRADE_ID\n{trade_id},1,CPTY_0001,10.00,USD,2030-01-01,2026-09-01\n"
+
+    first, second, third = ("trades_2026-09-01.csv", "trades_2026-09-02 {a,b}[1].csv", "trades_2026-09-03.csv")
+    send("1", first, "", 1000)
+    send("2", second, "", 1000)
+    send("3", third, record("AAAA0003"), 1000)
+    sittings = [None, lambda: [send("4", first, record("AAAA0001"), 2000), send("5", second, record("AAAA0002"), 2000), send("6", third, "", 2000)]]
+    sittings.append(lambda: [send("7", first, record("AAAA0004"), 3000), send("8", "trades_2026-09-04.csv", record("AAAA0005"), 3000)])
+    for more in sittings:
+        if more:
+            more()
+        feed.ingest_stream(feed.read_landing_stream(spark, str(landing)), store, str(tmp_path / "checkpoint"), str(landing))
+    assert sorted(r.trade_id for r in store.raw(store.head()).collect()) == ["AAAA0003", "AAAA0005"]
