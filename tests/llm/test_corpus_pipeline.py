@@ -1,6 +1,10 @@
 """Stages of the corpus pipeline on rows with repeated and missing ids; all texts are made up for the tests."""
 
 import corpus_pipeline
+from ledgerloom.llm import queries
+from ledgerloom.llm.common import read
+from tests.conftest import data_dir
+
 from .test_operators import prose
 
 SCHEMA = "doc_id long, text string"
@@ -32,3 +36,16 @@ def test_columns_named_like_helpers_stay(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
     masked = "Write to <EMAIL> now"
     assert rows_of(docs) == [(*rows[0][:7], len(rows[0][1])), (2, masked, *rows[2][2:7], len(masked))]
+
+
+def test_the_whole_pipeline(spark):
+    root = data_dir("sf0.001")
+    documents = {r.doc_id: r for r in read(spark, root, "documents").collect()}
+    rows = corpus_pipeline.run(spark, root).collect()
+    kept = {r.doc_id for r in rows}
+    assert len(kept) == len(rows) and kept < set(documents) and len(kept) > len(documents) / 3
+    good = {r.doc_id: r.quality for r in read(spark, root, "labels").collect()}
+    assert sum(good.get(i) == 0 for i in kept) <= 0.05 * sum(q == 0 for q in good.values())
+    leaks = {r.doc_id for r in queries.benchmark_leaks(spark, root).collect()}
+    assert leaks and not leaks & kept
+    assert all(r.ids for r in rows if documents[r.doc_id].text)
