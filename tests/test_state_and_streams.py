@@ -108,3 +108,13 @@ def test_a_name_first_sent_empty_is_never_loaded(spark, tmp_path):
             more()
         feed.ingest_stream(feed.read_landing_stream(spark, str(landing)), store, str(tmp_path / "checkpoint"), str(landing))
     assert sorted(r.trade_id for r in store.raw(store.head()).collect()) == ["AAAA0003", "AAAA0005"]
+
+
+def test_a_run_writes_few_files_whatever_its_trades_mature(spark, tmp_path):
+    store = empty_store(spark, tmp_path / "store")
+    maturity = F.concat(F.lpad((F.lit(2030) + F.col("id")).cast("string"), 4, "0"), F.lit("-01-01"))
+    trades = spark.range(60).select(F.concat(F.lit("T"), "id").alias("trade_id"), maturity.alias("maturity_date"))
+    rows = raw_rows(spark, "any").drop("trade_id", "maturity_date").crossJoin(trades).select(*S.RAW_COLUMNS)
+    valid = store.valid(run_batch(store, params_for(DAY), rows=rows).commit)
+    assert valid.count() == 60
+    assert len(valid.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
