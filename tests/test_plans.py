@@ -42,3 +42,8 @@ def test_a_landing_scan_moves_no_text(spark):
     """The few arrivals are broadcast, and the lines are parsed where they are read."""
     text = plan_text(jobs.csv_scan(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+
+
+def test_records_are_counted_before_they_are_copied_for_distinct_counts(spark):
+    text = plan_text(jobs.daily_feed_volume(spark, data_dir("sf0.001")))
+    assert "Exchange" in text[text.index("Expand") :]
