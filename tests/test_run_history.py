@@ -13,7 +13,7 @@ from ledgerloom import schemas as S
 from ledgerloom.operators import history as hist
 from ledgerloom.operators.metrics import trade_metrics
 from ledgerloom.plans import jobs, runs
-from ledgerloom.plans.daily import MissingBatchFile, RunStopped, run_batch
+from ledgerloom.plans.daily import MissingBatchFile, RunStopped, run_batch, run_sequence
 from ledgerloom.plans.store import LayerStore
 from ledgerloom.sources.tables import TABLE_SCHEMAS, table_path
 from tests.test_daily_runs import landing, params
@@ -182,3 +182,43 @@ def test_files_sent_again_with_corrections(spark, tmp_path):
 
 def test_nothing_to_correct(spark, replayed):
     assert runs.corrected_resends(spark, replayed).count() == 0
+
+
+def test_a_run_writes_few_files_however_many_partitions_a_shuffle_has(spark, tmp_path):
+    """Each later run reads what the earlier ones wrote, so a file per partition slows all of them."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        store = LayerStore(spark, str(tmp_path))
+        store.initialize(raw=None, staged=None, valid=None, rejected=None)
+        commit = run_batch(store, params(14), landing(spark)).commit
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert all(len(layer.inputFiles()) < 20 for layer in (store.staged(commit), store.valid(commit), store.rejected(commit)))
+
+
+def test_no_run_is_committed_after_one_that_was_not(spark, tmp_path, monkeypatch):
+    """Runs are checked while the next one is written; a stopped sequence goes on where its commits end."""
+    store = LayerStore(spark, str(tmp_path))
+    store.initialize(raw=None, staged=None, valid=None, rejected=None)
+    days = [params(d) for d in (14, 15, 16)]
+    record = LayerStore.commit
+
+    def fail_at_second(self, commit):
+        if commit.seq == 2:
+            raise OSError("no space left")
+        return record(self, commit)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(LayerStore, "commit", fail_at_second)
+        with pytest.raises(OSError):
+            run_sequence(store, days, landing(spark))
+    again = LayerStore(spark, str(tmp_path))
+    assert again.head().seq == 1
+    run_sequence(again, days, landing(spark))
+    whole = LayerStore(spark, str(tmp_path / "whole"))
+    whole.initialize(raw=None, staged=None, valid=None, rejected=None)
+    for day in days:
+        run_batch(whole, day, landing(spark))
+    assert rows(again.valid(again.head())) == rows(whole.valid(whole.head()))
+    assert again.head().growth == whole.head().growth
