@@ -13,6 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: How many rows of a table one task takes where rows are dealt out by key.
+ROWS_PER_TASK = 200_000
+
+
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks should share a stored table's rows; counting them reads only Parquet footers.
+
+    Adaptive execution merges partitions by their compressed size.  A few narrow columns compress so
+    well that a task would sort or group many millions of rows, in gigabytes of memory.
+    """
+    return -(-table.count() // ROWS_PER_TASK) or 1
+
+
 def keyed_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace target rows whose key is in ``source``, insert the rest, delete nothing.
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgerloom.operators import merge
 from ledgerloom.plans import jobs
 from tests.conftest import data_dir
 
@@ -47,3 +48,13 @@ def test_a_landing_scan_moves_no_text(spark):
 def test_records_are_counted_before_they_are_copied_for_distinct_counts(spark):
     text = plan_text(jobs.daily_feed_volume(spark, data_dir("sf0.001")))
     assert "Exchange" in text[text.index("Expand") :]
+
+
+@pytest.mark.parametrize("name, table", [("state_diff", "valid_trades")])
+def test_tasks_group_and_sort_a_bounded_number_of_rows(spark, monkeypatch, name, table):
+    """The number of parts follows the number of rows, not their compressed size."""
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 100)
+    root = data_dir("sf0.001")
+    parts = -(-spark.read.parquet(f"{root}/{table}.parquet").count() // 100)
+    exchanges = [line for line in plan_text(getattr(jobs, name)(spark, root)).splitlines() if "REPARTITION_BY_NUM" in line]
+    assert exchanges and all(f", {parts})" in line for line in exchanges)
