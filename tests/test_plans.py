@@ -50,7 +50,7 @@ def test_records_are_counted_before_they_are_copied_for_distinct_counts(spark):
     assert "Exchange" in text[text.index("Expand") :]
 
 
-@pytest.mark.parametrize("name, table", [("state_diff", "valid_trades")])
+@pytest.mark.parametrize("name, table", [("amendment_activity", "raw_trades"), ("state_diff", "valid_trades")])
 def test_tasks_group_and_sort_a_bounded_number_of_rows(spark, monkeypatch, name, table):
     """The number of parts follows the number of rows, not their compressed size."""
     monkeypatch.setattr(merge, "ROWS_PER_TASK", 100)
