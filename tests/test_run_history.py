@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom import schemas as S
 from ledgerloom.operators import history as hist
 from ledgerloom.operators.metrics import trade_metrics
-from ledgerloom.plans import jobs, runs
+from ledgerloom.plans import daily, jobs, runs
 from ledgerloom.plans.daily import MissingBatchFile, RunStopped, run_batch, run_sequence
 from ledgerloom.plans.store import LayerStore
 from ledgerloom.sources.tables import TABLE_SCHEMAS, table_path
@@ -222,3 +222,21 @@ def test_no_run_is_committed_after_one_that_was_not(spark, tmp_path, monkeypatch
         run_batch(whole, day, landing(spark))
     assert rows(again.valid(again.head())) == rows(whole.valid(whole.head()))
     assert again.head().growth == whole.head().growth
+
+
+def test_runs_that_share_a_pass_leave_what_single_runs_leave(spark, tmp_path, monkeypatch):
+    """Dates out of order and a rerun, in two passes: one look at the feed serves several runs, and each keeps its tables, checks and counts."""
+    monkeypatch.setattr(daily, "RUNS_PER_PASS", 3)
+    days = [params(d) for d in (15, 14, 16, 16)]
+    together, single = (LayerStore(spark, str(tmp_path / name)) for name in ("together", "single"))
+    for store in (together, single):
+        store.initialize(raw=None, staged=None, valid=None, rejected=None)
+    run_sequence(together, days, landing(spark))
+    for day in days:
+        run_batch(single, day, landing(spark))
+    assert [c.pass_seq for c in together.known_commits()] == [None, 1, 1, 1, 4]
+    for a, b in zip(together.known_commits()[1:], single.known_commits()[1:], strict=True):
+        assert (a.checks, a.status, a.growth, a.layer_rows, a.total) == (b.checks, b.status, b.growth, b.layer_rows, b.total), a.seq
+        assert all(rows(x) == rows(y) for x, y in zip(together.layers(a).values(), single.layers(b).values(), strict=True)), a.seq
+    for told in ("valid_states", "rejections", "ledger"):
+        assert rows(getattr(together, told)(together.head())) == rows(getattr(single, told)(single.head())), told
