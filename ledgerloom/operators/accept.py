@@ -144,6 +144,13 @@ def valid_after(history: DataFrame, seq: int) -> DataFrame:
     return update_where(rows_after(history, seq), F.col("expired_by") <= seq, {"trade_status": F.lit(S.EXPIRED)})
 
 
+def swept_spans(history: DataFrame) -> DataFrame:
+    """The valid table's history with a row for each status: one that a sweep marks ends there and goes on as expired."""
+    before = history.where(F.col("expired_by").isNull() | (F.col("expired_by") > F.col("seq"))).withColumn("until", F.coalesce("expired_by", "until"))
+    after = history.where(F.col("expired_by").isNotNull()).withColumns({"seq": F.col("expired_by"), "trade_status": F.lit(S.EXPIRED)})
+    return before.unionByName(after)
+
+
 def accept_valid(
     annotated: DataFrame, valid: DataFrame | None, as_of: dt.date, now: dt.datetime
 ) -> DataFrame:

@@ -7,7 +7,7 @@ table), plus one grouped count for the uniqueness check.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,10 +84,13 @@ def accepted_value_offenders(valid: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def check_suite(tables: Mapping[str, DataFrame], in_order: bool = True) -> DataFrame:
+def check_suite(tables: Mapping[str, DataFrame], in_order: bool = True, per: Sequence[str] = (), undivided: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """One row per check with its number of offending rows; 0 when it passes.
 
     The rows come in the suite's order, unless ``in_order`` is off, which saves a sort.
+    ``per`` names columns that tell apart several states of the tables: each is checked by itself, and a
+    check that has nothing to count in a state has no row for it.  Where ``tables`` has several rows for one
+    stored row, ``undivided`` has the tables to look for repeated keys in.
 
     Not-null and accepted-value checks of one table share a single aggregate
     (one scan per table); the uniqueness check is one grouped count.
@@ -102,20 +105,22 @@ def check_suite(tables: Mapping[str, DataFrame], in_order: bool = True) -> DataF
             )
     parts = []
     for t, checks in per_table.items():
-        agg = tables[t].agg(*[e.cast("bigint").alias(f"c{i}") for i, _, _, e in checks])
+        agg = tables[t].groupBy(*per).agg(*[e.cast("bigint").alias(f"c{i}") for i, _, _, e in checks])
         stack = ", ".join(f"{i}, '{t}', '{c}', '{k}', c{i}" for i, c, k, _ in checks)
         parts.append(
             agg.selectExpr(
-                f"stack({len(checks)}, {stack}) as (ord, table_name, column_name, check_name, failures)"
+                *per,
+                f"stack({len(checks)}, {stack}) as (ord, table_name, column_name, check_name, failures)",
             )
         )
     for i, (t, c, kind, _) in enumerate(CHECKS):
         if kind == "unique":
-            dup = check_unique(tables[t], [c]).agg(
+            dup = check_unique((undivided or tables)[t], [*per, c]).groupBy(*per).agg(
                 F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("failures")
             )
             parts.append(
                 dup.select(
+                    *per,
                     F.lit(i).alias("ord"),
                     F.lit(t).alias("table_name"),
                     F.lit(c).alias("column_name"),

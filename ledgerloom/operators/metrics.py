@@ -27,27 +27,29 @@ def rejected_count(rejected: DataFrame) -> DataFrame:
     return rejected.agg(F.count(F.lit(1)).cast("bigint").alias("rejected"))
 
 
-def trade_metrics(valid: DataFrame, rejected: DataFrame) -> DataFrame:
+def trade_metrics(valid: DataFrame, rejected: DataFrame, *per: str) -> DataFrame:
     """One row: total, active, expired and rejected; total adds trades to rejected versions.
 
+    With ``per``, columns that tell apart several states of the tables, one row for each state that has rows.
     Both tables are reduced to three flags and aggregated together in one pass.
     """
     flags = valid.select(
+        *per,
         (F.col("trade_status") == S.ACTIVE).alias("is_active"),
         (F.col("trade_status") == S.EXPIRED).alias("is_expired"),
         F.lit(False).alias("is_rejected"),
     ).unionByName(
         rejected.select(
-            F.lit(False).alias("is_active"), F.lit(False).alias("is_expired"), F.lit(True).alias("is_rejected")
+            *per, F.lit(False).alias("is_active"), F.lit(False).alias("is_expired"), F.lit(True).alias("is_rejected")
         )
     )
-    counts = flags.agg(
+    counts = flags.groupBy(*per).agg(
         F.count_if("is_active").cast("bigint").alias("active"),
         F.count_if("is_expired").cast("bigint").alias("expired"),
         F.count_if("is_rejected").cast("bigint").alias("rejected"),
     )
     return counts.select(
-        (F.col("active") + F.col("expired") + F.col("rejected")).alias("total"), "active", "expired", "rejected"
+        *per, (F.col("active") + F.col("expired") + F.col("rejected")).alias("total"), "active", "expired", "rejected"
     )
 
 

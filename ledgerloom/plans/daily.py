@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom import schemas as S
-from ledgerloom.functions.cleaning import epoch_micros
+from ledgerloom.functions.cleaning import audit_stamp, epoch_micros
 from ledgerloom.functions.rules import is_rejected
 from ledgerloom.operators.accept import (
     annotate_batch,
@@ -45,13 +45,14 @@ from ledgerloom.operators.accept import (
     is_accepted,
     latest_version,
     rejections,
+    swept_spans,
     valid_after,
 )
 from ledgerloom.operators.checks import CHECKS, check_suite, enforce, failed_checks
 from ledgerloom.operators.cleanse import stage_batch, stage_batches
 from ledgerloom.operators.merge import keyed_upserts, later_runs, rows_after
 from ledgerloom.operators.metrics import trade_metrics
-from ledgerloom.plans.store import CHANGES_SCHEMA, LAYER_SCHEMAS, LEDGER_SCHEMA, STATE_COLUMNS, Commit, LayerStore
+from ledgerloom.plans.store import CHANGES_SCHEMA, LAYER_SCHEMAS, LEDGER_SCHEMA, STATE_COLUMNS, Commit, LayerStore, numbered
 from ledgerloom.sources.landing import batch_presence, scan_landing, select_loads, select_loads_of_runs, visible_arrivals
 from ledgerloom.sources.tables import empty_table, read_table
 
@@ -166,32 +167,49 @@ def upserted_rows(annotated: DataFrame, changes: DataFrame) -> DataFrame:
     return wrote.unionByName(changes.agg(F.count_if("only_expired").alias("failures")).withColumn("column_name", F.lit("expired")))
 
 
-def run_summary(written: dict[str, DataFrame], upserted: DataFrame | None = None) -> tuple[list[dict], dict, dict, dict]:
-    """Data-check results, dashboard counts and row counts of freshly written layers, and ``upserted``, in one query."""
-    metrics = trade_metrics(written[S.VALID_TABLE], written[S.REJECTED_TABLE]).selectExpr(
-        "stack(4, 'total', total, 'active', active, 'expired', expired, 'rejected', rejected)"
-        " as (column_name, failures)"
+def run_summaries(
+    written: dict[str, DataFrame], runs: Collection[int], upserted: DataFrame | None = None, undivided: dict[str, DataFrame] | None = None
+) -> dict[int, tuple[list[dict], dict, dict, dict]]:
+    """Data-check results, dashboard counts and row counts of freshly written layers, and ``upserted``, in one query.
+
+    Each of ``runs`` has its own results, over the whole tables as it left them.  A row is in the tables of the runs from
+    its ``seq`` to the one before its ``until``.  Rows are counted by these two first, so one look at a row serves all
+    of its runs.  ``undivided`` is that of ``check_suite``.
+    """
+    metrics = trade_metrics(written[S.VALID_TABLE], written[S.REJECTED_TABLE], *SPAN).selectExpr(
+        *SPAN, "stack(4, 'total', total, 'active', active, 'expired', expired, 'rejected', rejected) as (column_name, failures)"
     )
-    names = reduce(DataFrame.unionByName, (df.select(F.lit(name).alias("column_name")) for name, df in written.items()))
-    sizes = names.groupBy("column_name").agg(F.count(F.lit(1)).alias("failures"))
+    names = reduce(DataFrame.unionByName, (df.select(*SPAN, F.lit(name).alias("column_name")) for name, df in written.items()))
+    sizes = names.groupBy(*SPAN, "column_name").agg(F.count(F.lit(1)).alias("failures"))
 
     def told(counts: DataFrame, kind: str) -> DataFrame:
-        return counts.select(F.lit(SUMMARY_TABLE).alias("table_name"), "column_name", F.lit(kind).alias("check_name"), "failures")
+        return counts.select(*SPAN, F.lit(SUMMARY_TABLE).alias("table_name"), "column_name", F.lit(kind).alias("check_name"), "failures")
 
     counts = [told(metrics, "count"), told(sizes, "rows")] + ([] if upserted is None else [told(upserted, "upserted")])
-    rows = reduce(DataFrame.unionByName, counts, check_suite(written, in_order=False)).collect()
-    order = {(t, c, k): i for i, (t, c, k, _) in enumerate(CHECKS)}
-    checks = sorted(
-        (r.asDict() for r in rows if r["table_name"] != SUMMARY_TABLE),
-        key=lambda r: order[(r["table_name"], r["column_name"], r["check_name"])],
-    )
-    dashboard, sizes_of, new_rows = (
-        {r["column_name"]: r["failures"] for r in rows if r["table_name"] == SUMMARY_TABLE and r["check_name"] == kind} for kind in ("count", "rows", "upserted")
-    )
-    return checks, dashboard, {name: sizes_of.get(name, 0) for name in written}, new_rows
+    spans = reduce(DataFrame.unionByName, counts, check_suite(written, in_order=False, per=SPAN, undivided=undivided))
+    by_run = spans.withColumn("seq", F.explode(F.sequence("seq", F.col("until") - 1))).groupBy("seq", "table_name", "column_name", "check_name")
+    found = {tuple(r[:4]): r["failures"] for r in by_run.agg(F.sum("failures").alias("failures")).collect()}
+
+    def summary(seq: int) -> tuple[list[dict], dict, dict, dict]:
+        # What has nothing to count has no row.
+        checks = [{"table_name": t, "column_name": c, "check_name": k, "failures": found.get((seq, t, c, k), 0)} for t, c, k, _ in CHECKS]
+        dashboard, sizes_of, new_rows = (
+            {name: found.get((seq, SUMMARY_TABLE, name, kind), 0) for name in told_of}
+            for kind, told_of in (("count", ("total", "active", "expired", "rejected")), ("rows", written), ("upserted", (*LAYER_SCHEMAS, "expired")))
+        )
+        return checks, dashboard, sizes_of, new_rows
+
+    return {seq: summary(seq) for seq in runs}
 
 
 SUMMARY_TABLE = "_dashboard"
+SPAN = ("seq", "until")
+
+
+def spans_up_to(table: DataFrame, last: int) -> DataFrame:
+    """Rows of a table or its history with their ``seq`` and ``until``, where ``last`` is the last run to look at."""
+    until = F.lit(last + 1).cast("bigint")
+    return numbered(table, "seq", last).withColumn("until", F.coalesce("until", until) if "until" in table.columns else until)
 
 
 def ingest(store: LayerStore, params: RunParams, landing: Landing) -> Commit:
@@ -280,18 +298,15 @@ def run_batch(
         store.append("rejections", seq, rejected)
 
     draft = next_commit(head, seq, params, written_parts, has_load)
-    result = record_run(store, draft, run_summary(written_tables(store, written_parts), upserted_rows(annotated, changes)), full_refresh)
+    written = {f"{name}_trades": spans_up_to(store.layer(name, (None, parts)), seq) for name, parts in written_parts.items()}
+    summaries = run_summaries(written, [seq], spans_up_to(upserted_rows(annotated, changes), seq))
+    result = record_run(store, draft, summaries[seq], full_refresh)
     _step(on_step, "commit")
     if strict:
         enforce(result.checks)
     return result
 
 
-def written_tables(store: LayerStore, parts: dict[str, dict]) -> dict[str, DataFrame]:
-    """The keyed layers as a run wrote them, by table name."""
-    return {f"{name}_trades": store.layer(name, (None, parts[name])) for name in LAYER_SCHEMAS}
-
-
 def next_commit(head: Commit, seq: int, params: RunParams, parts: dict[str, dict], has_load: bool) -> Commit:
     """The commit of a run that wrote its layers to ``parts``, still without its checks and counts."""
     return head.carry(
@@ -311,7 +326,7 @@ def next_commit(head: Commit, seq: int, params: RunParams, parts: dict[str, dict
 
 
 def record_run(store: LayerStore, draft: Commit, summary: tuple[list[dict], dict, dict, dict], full_refresh: bool = False) -> RunResult:
-    """Commit a run with what ``run_summary`` tells about its written tables.
+    """Commit a run with what ``run_summaries`` tells about its written tables.
 
     A failed check still commits (it does not undo the writes).
     """
@@ -342,9 +357,8 @@ def record_run(store: LayerStore, draft: Commit, summary: tuple[list[dict], dict
 
 
 # -- several runs ------------------------------------------------------------
-#: How many runs share one pass over the feed, and how many of them write their tables at a time.
+#: How many runs share one pass over the feed.
 RUNS_PER_PASS = 32
-RUNS_AT_A_TIME = 8
 
 
 def changed_states_of_runs(history: DataFrame, start: int) -> DataFrame:
@@ -380,9 +394,9 @@ def run_together(
 ) -> list[RunResult]:
     """Run several batch dates in order, with the tables, checks and commits of ``run_batch`` for each.
 
-    What every run stages, accepts and rejects is worked out for all of them in one pass over the feed.  Then
-    each run's tables are written from that and checked, a few runs at a time.  Commits are recorded
-    in order: where a run fails to write, no later one is committed.
+    What every run stages, accepts and rejects is worked out for all of them in one pass over the feed.  The rows
+    that the runs write to a layer go into one history, from which every run's table is read and checked.
+    Commits are recorded in order: where one fails, no later run is committed.
 
     ``rows`` are raw rows to append without a file to record, each by the run of its batch date.
     The runs in ``missing`` have no daily file: they are recorded as failed and write nothing.
@@ -390,40 +404,42 @@ def run_together(
     head = store.latest()
     if head is None:
         raise ValueError(f"store {store.root} has no initial commit")
-    spark, first = store.spark, head.seq + 1
-    numbered = dict(enumerate(runs, first))
-    writing = {seq: p for seq, p in numbered.items() if p not in missing}
-    if writing:
-        write = write_pass(store, head, writing, landing, rows)
+    by_seq = dict(enumerate(runs, head.seq + 1))
+    writing = {seq: p for seq, p in by_seq.items() if p not in missing}
+    written = write_pass(store, head, writing, landing, rows) if writing else {}
     results = []
-    pool = ThreadPoolExecutor(RUNS_AT_A_TIME)
-    try:
-        written = {seq: pool.submit(inheritable_thread_target(spark)(partial(write, seq))) for seq in writing}
-        for seq, p in numbered.items():
-            if seq in written:
-                parts, summary = written[seq].result()
-                draft = next_commit(store.latest(), seq, p, parts, landing is not None or rows is not None)
-                results.append(record_run(store, replace(draft, pass_seq=min(writing)), summary))
-            else:
-                log.warning("run %s (%s): no daily file", seq, p.label or p.etl_date)
-                failed = store.latest().carry(seq=seq, label=p.label, etl_date=p.etl_date, as_of=p.as_of, now=p.now, status="failed")
-                results.append(RunResult(store.commit(failed)))
-    finally:
-        pool.shutdown(cancel_futures=True)
+    for seq, p in by_seq.items():
+        if seq in written:
+            parts, summary = written[seq]
+            draft = next_commit(store.latest(), seq, p, parts, landing is not None or rows is not None)
+            results.append(record_run(store, replace(draft, pass_seq=min(writing)), summary))
+        else:
+            log.warning("run %s (%s): no daily file", seq, p.label or p.etl_date)
+            failed = store.latest().carry(seq=seq, label=p.label, etl_date=p.etl_date, as_of=p.as_of, now=p.now, status="failed")
+            results.append(RunResult(store.commit(failed)))
     return results
 
 
 def write_pass(
     store: LayerStore, head: Commit, runs: dict[int, RunParams], landing: Landing | None, rows: DataFrame | None
-) -> Callable[[int], tuple[dict[str, dict], tuple]]:
-    """Work out what the given runs do to every layer; returns the step that writes and checks one run's tables."""
-    spark, first = store.spark, min(runs)
-    schedule = spark.createDataFrame(
-        [
-            (seq, [p.etl_date - dt.timedelta(days=i) for i in range(p.lookback + 1)], p.as_of, p.now, None if p.started_at is None else epoch_micros(p.started_at))
-            for seq, p in runs.items()
-        ],
-        "seq bigint, dates array<date>, as_of date, now timestamp_ntz, started_micros bigint",
+) -> dict[int, tuple[dict[str, dict], tuple]]:
+    """Write what the given runs do to every layer, and check every run's tables; returns each run's layers and summary."""
+    spark, first, last = store.spark, min(runs), max(runs)
+    schedule = spark.range(1).select(
+        F.inline(
+            F.array(
+                *(
+                    F.struct(
+                        F.lit(seq).cast("bigint").alias("seq"),
+                        F.array(*(F.lit(p.etl_date - dt.timedelta(days=i)) for i in range(p.lookback + 1))).alias("dates"),
+                        F.lit(p.as_of).alias("as_of"),
+                        audit_stamp(p.now).alias("now"),
+                        F.lit(None if p.started_at is None else epoch_micros(p.started_at)).cast("bigint").alias("started_micros"),
+                    )
+                    for seq, p in runs.items()
+                )
+            )
+        )
     )
     if landing is not None:
         files = store.write_ledger(first, select_loads_of_runs(landing.landed_files, store.ledger(head), schedule))
@@ -449,15 +465,18 @@ def write_pass(
         "rejected": keyed_upserts(store.rejected(head), rejected, S.REJECTED_KEY, head.seq),
     }
     histories = dict(zip(histories, side_by_side(spark, *(partial(store.append, f"{name}_history", first, df) for name, df in histories.items()))))
-    changes = store.append("valid_changes", first, changed_states_of_runs(histories["valid"], head.seq))
-    new_rows = rows_by_run(batches, changes)
-
-    def write(seq: int) -> tuple[dict[str, dict], tuple]:
-        parts = {name: store.write_layer(name, seq, (valid_after if name == "valid" else rows_after)(df, seq)) for name, df in histories.items()}
-        *summary, _ = run_summary(written_tables(store, parts))
-        return parts, (*summary, new_rows.get(seq, dict.fromkeys((*LAYER_SCHEMAS, "expired"), 0)))
-
-    return write
+    parts = {seq: {name: {str(seq): store.path(f"{name}_history", f"pass={first}")} for name in histories} for seq in runs}
+    # Later passes start from the last run's tables, so these are written whole.
+    whole = [partial(store.write_layer, name, last, store.layer(name, (None, parts[last][name]))) for name in histories]
+    spans = {f"{name}_trades": spans_up_to(df, last) for name, df in histories.items()}
+    swept = spans | {S.VALID_TABLE: swept_spans(spans[S.VALID_TABLE])}
+
+    def count_rows() -> dict[int, dict[str, int]]:
+        return rows_by_run(batches, store.append("valid_changes", first, changed_states_of_runs(histories["valid"], head.seq)))
+
+    new_rows, summaries, *folders = side_by_side(spark, count_rows, lambda: run_summaries(swept, runs, undivided=spans), *whole)
+    parts[last] = dict(zip(histories, folders))
+    return {seq: (parts[seq], (*summaries[seq][:-1], new_rows.get(seq, dict.fromkeys((*LAYER_SCHEMAS, "expired"), 0)))) for seq in runs}
 
 
 def run_sequence(store: LayerStore, runs: Iterable[RunParams], landing: Landing | None = None, missing: Collection[RunParams] = ()) -> list[RunResult]:

@@ -11,13 +11,14 @@ Layout under the store root::
 
     raw/pass=<n>/etl_date=<d>/           rows appended by the runs of pass n (raw is append-only)
     ledger/pass=<n>/                     names and ids of the files that they loaded; 0: those of the stored raw table
-    staged/seq=<n>/                      the staged layer as run n left it
+    staged/seq=<n>/                      the staged layer as run n left it, if n is the last run of its pass
     valid/seq=<n>/                       (likewise)
     rejected/seq=<n>/                    (likewise)
     batches/pass=<n>/                    the trade versions that the runs staged, with what decides on each
     valid_changes/pass=<n>/              the trades whose accepted state they changed
     rejections/pass=<n>/                 the trade versions that they rejected
-    <layer>_history/pass=<n>/            every row that the layer holds after any run of a pass of several
+    <layer>_history/pass=<n>/            the rows that each run of a pass of several wrote to the layer, and those before
+                                         them, with the run that replaced each: the layer as every one of them left it
     commits/seq=<n>/                     one JSON record per committed run
 
 A pass is one run or several that were worked out together, named by the first of them; rows of the
@@ -25,7 +26,8 @@ appended tables name their run.
 
 A run amends trades of every age, so parts by date would nearly all be
 rewritten by each run, as many small files.  A layer is one folder instead,
-and a commit names the folder that holds it.
+and a commit names the folder that holds it.  Runs of one pass share the rows that they did not
+change: each of their commits names the history and the run, and ``layer`` reads that run's table from it.
 A commit says whether its run loaded files and wrote layers.  Appended tables
 are read by the runs that commits name, so what a stopped run left behind is
 never seen, whatever runs next.  A commit record also carries the run's
@@ -49,7 +51,8 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ledgerloom import schemas as S
-from ledgerloom.operators.merge import keyed_upsert
+from ledgerloom.operators.accept import valid_after
+from ledgerloom.operators.merge import keyed_upsert, rows_after
 from ledgerloom.sources.tables import empty_table, read_table
 
 LEDGER_SCHEMA = T.StructType(
@@ -70,11 +73,17 @@ CHECK_RESULT_SCHEMA = T.StructType(
 
 LAYER_SCHEMAS = {"staged": S.STAGED_SCHEMA, "valid": S.VALID_SCHEMA, "rejected": S.REJECTED_SCHEMA}
 
+# A row's first run, the run that replaced it and, in valid, the one that expired it.
+HISTORY_SCHEMAS = {
+    name: T.StructType([*schema.fields, *(T.StructField(c, T.LongType()) for c in ("seq", "until", *(["expired_by"] if name == "valid" else [])))])
+    for name, schema in LAYER_SCHEMAS.items()
+}
+
 # What makes up a trade's accepted state, and the states that runs began.
 STATE_COLUMNS = ("version", "counterparty", "notional", "currency", "maturity_date", "execution_date", "trade_status")
 CHANGES_SCHEMA = T.StructType([S.VALID_SCHEMA[c] for c in ("trade_id", *STATE_COLUMNS)])
 
-# The one part of a layer that a run writes whole.
+# The one part of a layer that a run writes whole.  Any other part is a history, named by the run whose table to take.
 WHOLE = "all"
 
 
@@ -306,7 +315,11 @@ class LayerStore:
         schema = LAYER_SCHEMAS[name]
         path, parts = state
         if parts:
-            return self.spark.read.schema(schema).parquet(*sorted(parts.values())).select(*schema.fieldNames())
+            [(part, folder)] = parts.items()
+            if part == WHOLE:
+                return read_table(self.spark, folder, schema)
+            after = valid_after if name == "valid" else rows_after
+            return after(read_table(self.spark, folder, HISTORY_SCHEMAS[name]), int(part)).select(*schema.fieldNames())
         return self._layer(path if parts is None else None, schema)
 
     def staged(self, head: Commit) -> DataFrame:

@@ -240,3 +240,24 @@ def test_runs_that_share_a_pass_leave_what_single_runs_leave(spark, tmp_path, mo
         assert all(rows(x) == rows(y) for x, y in zip(together.layers(a).values(), single.layers(b).values(), strict=True)), a.seq
     for told in ("valid_states", "rejections", "ledger"):
         assert rows(getattr(together, told)(together.head())) == rows(getattr(single, told)(single.head())), told
+
+
+def test_runs_that_share_a_pass_store_the_rows_they_keep_once(spark, tmp_path):
+    """Runs without new records leave the tables as they are: storing and checking them takes no copy for each run."""
+    # Made up for the test: a trade is stored twice with an unknown status, and one of the two matures on the way.
+    stored = [("TWICE", 1, "C", Decimal(1), "USD", dt.date(2026, m, 15), DAY[14], "PENDING", DAY[14], dt.datetime(2026, 8, 1)) for m in (8, 12)]
+    valid = str(tmp_path / "valid")
+    spark.createDataFrame(stored, S.VALID_SCHEMA).write.parquet(valid)
+    days = [params(d) for d in (14, 15, 20, 21, 22, 23)]
+    together, single = (LayerStore(spark, str(tmp_path / name)) for name in ("together", "single"))
+    for store in (together, single):
+        store.initialize(raw=None, staged=None, valid=valid, rejected=None)
+    run_sequence(together, days, landing(spark))
+    for day in days:
+        run_batch(single, day, landing(spark))
+    for a, b in zip(together.known_commits()[1:], single.known_commits()[1:], strict=True):
+        assert (a.checks, a.growth, a.layer_rows, a.total) == (b.checks, b.growth, b.layer_rows, b.total), a.seq
+        assert rows(together.valid(a)) == rows(single.valid(b)), a.seq
+    assert {c["failures"] for c in a.checks if c["check_name"] == "unique"} == {2}
+    written = sum(spark.read.parquet(together.path(folder)).count() for folder in ("staged", "staged_history"))
+    assert written <= 3 * together.staged(together.head()).count()
